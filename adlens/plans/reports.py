@@ -293,3 +293,25 @@ def approx_daily_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated revenue quantiles of the attributed clicks per segment."""
     return approx.approx_revenue_quantiles(_impressions(spark, tables_dir), _clicks(spark, tables_dir))
+
+
+# Report files
+
+def write_summary_json(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the summary as one JSON array file and return the file's rows."""
+    from adlens.session import work_dir
+    from adlens.sources import export
+
+    path = path or f"{work_dir(spark, 'summary')}/summary.json"
+    export.write_summary(segment_summary(spark, tables_dir), path)
+    return export.read_json_array(spark, path, export.SUMMARY_SCHEMA)
+
+
+def write_recommendations_json(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the recommendations as one JSON array file and return the file's rows."""
+    from adlens.session import work_dir
+    from adlens.sources import export
+
+    path = path or f"{work_dir(spark, 'recommendations')}/recommendations.json"
+    export.write_recommendations(recommend_advertisers(spark, tables_dir), path)
+    return export.read_json_array(spark, path, export.RECOMMENDATIONS_SCHEMA)
