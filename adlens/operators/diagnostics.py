@@ -140,3 +140,48 @@ def segment_clicks(impressions: DataFrame, clicks: DataFrame, app: int | None =
     """Accepted clicks on any impression id of one segment, each click once."""
     ids = impressions.where(_segment_filter(app, country) & F.col("id").isNotNull()).select("id")
     return clicks.join(ids, clicks["impression_id"] == ids["id"], "left_semi")
+
+
+def hourly_click_revenue(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Attributed clicks and revenue per UTC click hour and segment.
+
+    A click counts once in every segment where its id occurs. Clicks are
+    first reduced to one row per (id, hour), so a hot id's clicks reach the
+    join as a few rows per hour rather than one row per click.
+    """
+    from adlens.functions.time import hour_start
+
+    per_hour = clicks.groupBy("impression_id", hour_start("landed_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue")
+    )
+    seg_ids = impressions.where(F.col("id").isNotNull()).select(*SEGMENT, "id").distinct()
+    joined = seg_ids.join(per_hour, seg_ids["id"] == per_hour["impression_id"], "inner")
+    return joined.groupBy("window_start", *SEGMENT).agg(
+        F.sum("clicks").alias("clicks"), F.sum("revenue").alias("revenue")
+    )
+
+
+def hourly_reject_rates(judged_clicks: DataFrame) -> DataFrame:
+    """Rows, rejects by reason and reject share per UTC landing hour."""
+    from adlens.functions.time import hour_start
+    from adlens.operators.clean import INVALID_IMPRESSION_ID, INVALID_REVENUE
+
+    hourly = judged_clicks.groupBy(hour_start("landed_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("reason") == INVALID_IMPRESSION_ID).alias("invalid_id"),
+        F.count_if(F.col("reason") == INVALID_REVENUE).alias("invalid_revenue"),
+    )
+    return hourly.withColumn("reject_share", (F.col("invalid_id") + F.col("invalid_revenue")) / F.col("rows"))
+
+
+def conflict_detection_times(impressions: DataFrame) -> DataFrame:
+    """Per conflicting id: its segment count and when a second segment first landed."""
+    firsts = impressions.where(F.col("id").isNotNull()).groupBy("id", *SEGMENT).agg(
+        F.min("landed_at").alias("first_seen")
+    )
+    w = Window.partitionBy("id").orderBy("first_seen")
+    ranked = firsts.select("id", "first_seen", F.row_number().over(w).alias("n"),
+                           F.count(F.lit(1)).over(Window.partitionBy("id")).alias("segments"))
+    return ranked.where((F.col("n") == 2) & (F.col("segments") > 1)).select(
+        "id", "segments", F.col("first_seen").alias("detected_at")
+    )

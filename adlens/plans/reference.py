@@ -11,15 +11,24 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Continuous jobs whose final result equals a batch job's result.
+SAME_RESULT_AS = {
+    "streaming_clean_clicks": "clean_clicks",
+    "streaming_segment_summary": "segment_summary",
+    "streaming_recommendations": "recommend_advertisers",
+    "streaming_deduplicate_impressions": "deduplicate_impression_log",
+    "streaming_conflict_alerts": "conflict_detection_times",
+}
+
 
 def reference_names() -> list[str]:
     """Jobs that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+    own = [p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_")]
+    return sorted(own + list(SAME_RESULT_AS))
 
 
 def reference_sql(name: str) -> str:
     """The complete reference query of one job."""
     prelude = (SQL_DIR / "_clean.sql").read_text()
-    body = (SQL_DIR / f"{name}.sql").read_text().strip()
-    joiner = "\n" if body.startswith(",") else "\n"
-    return prelude.rstrip() + joiner + body + "\n"
+    body = (SQL_DIR / f"{SAME_RESULT_AS.get(name, name)}.sql").read_text().strip()
+    return prelude.rstrip() + "\n" + body + "\n"

@@ -315,3 +315,20 @@ def write_recommendations_json(spark: SparkSession, tables_dir: str, path: str |
     path = path or f"{work_dir(spark, 'recommendations')}/recommendations.json"
     export.write_recommendations(recommend_advertisers(spark, tables_dir), path)
     return export.read_json_array(spark, path, export.RECOMMENDATIONS_SCHEMA)
+
+
+# Batch definitions of the continuous reports
+
+def hourly_click_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attributed clicks and revenue per click hour and segment."""
+    return diagnostics.hourly_click_revenue(_impressions(spark, tables_dir), _clicks(spark, tables_dir))
+
+
+def hourly_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click rows, rejects and reject share per landing hour."""
+    return diagnostics.hourly_reject_rates(clean.judge_clicks(click_log(spark, tables_dir)))
+
+
+def conflict_detection_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conflicting ids with their segment count and detection time."""
+    return diagnostics.conflict_detection_times(_impressions(spark, tables_dir))

@@ -40,7 +40,7 @@ def _watch(key, batches, state):
         yield pd.DataFrame({"id": [key[0]], "segments": [len(first_seen)], "detected_at": [detected]})
 
 
-def watch_conflicts(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1) -> None:
+def watch_conflicts(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None) -> None:
     """Append alerts (and later segment counts) to ``out_dir/alerts``."""
     ship_package(spark)
     imps = clean_impressions(landing_stream(spark, landing_dir, IMPRESSION_LOG_SCHEMA, max_files))

@@ -13,9 +13,10 @@ far (in total and per landing hour). Each micro-batch it emits only deltas:
 A streaming aggregation sums the deltas per (level, hour, segment,
 advertiser), so the result tables always equal the batch reports over what
 has landed, and nothing is dropped for lateness. State is one small record
-per id, spread over the cluster by id. Null ids never match a click; they
-skip the state and are spread over buckets by segment so that no single task
-receives all of them.
+per id, kept in hash buckets of ids spread over the cluster; a bucket's rows
+are pre-aggregated per id before any per-id work. Null ids never match a
+click; they skip the state and are spread over buckets by segment so that no
+single task receives all of them.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ HOURLY_LEVEL = "hourly"
 
 NULL_ID_BUCKETS = 64
 
+# Hash buckets of impression ids; each bucket keeps the state of its ids.
+STATE_BUCKETS = 1024
+
 DELTA_SCHEMA = (
     "level string, window_start long, app_id int, country_code string, advertiser_id int, "
     "d_impressions long, d_clicks long, d_revenue double"
@@ -93,103 +97,124 @@ class _Deltas:
         return out
 
 
-def _attribute(key, batches, state):
-    """Delta rows of one impression id for one micro-batch (see module doc)."""
-    has_id = key[0] is not None
-    impressions: dict[tuple, int] = {}
-    new_clicks, new_revenue = 0, 0.0
-    new_hours: dict[int, list] = {}
+def _bucket_rows(batches):
+    """Pre-aggregated impression triples and click hours of one bucket's batch."""
+    imp_parts, click_parts = [], []
     for pdf in batches:
         imps = pdf[pdf["kind"] == "i"]
         if len(imps):
-            grouped = imps.groupby(["app_id", "country_code", "advertiser_id"], dropna=False).size()
-            for (app, country, adv), n in grouped.items():
-                t = _triple(app, country, adv)
-                impressions[t] = impressions.get(t, 0) + int(n)
+            imp_parts.append(imps.groupby(["k", "app_id", "country_code", "advertiser_id"], dropna=False)
+                             .size().rename("n").reset_index())
         clicks = pdf[pdf["kind"] == "c"]
         if len(clicks):
-            new_clicks += len(clicks)
-            new_revenue += float(clicks["revenue"].sum())
-            for hour, g in clicks.groupby("hour"):
-                cur = new_hours.setdefault(int(hour), [0, 0.0])
-                cur[0] += len(g)
-                cur[1] += float(g["revenue"].sum())
+            click_parts.append(clicks.groupby(["k", "hour"]).agg(n=("revenue", "size"), r=("revenue", "sum"))
+                               .reset_index())
+    impressions: dict = {}
+    if imp_parts:
+        agg = pd.concat(imp_parts).groupby(["k", "app_id", "country_code", "advertiser_id"], dropna=False)["n"].sum()
+        for (k, app, country, adv), n in agg.items():
+            per_id = impressions.setdefault(k, {})
+            t = _triple(app, country, adv)
+            per_id[t] = per_id.get(t, 0) + int(n)
+    clicks: dict = {}
+    if click_parts:
+        agg = pd.concat(click_parts).groupby(["k", "hour"])[["n", "r"]].sum()
+        for (k, hour), row in agg.iterrows():
+            clicks.setdefault(k, {})[int(hour)] = [int(row["n"]), float(row["r"])]
+    return impressions, clicks
+
 
+def _attribute(key, batches, state):
+    """Delta rows of one state bucket for one micro-batch (see module doc)."""
+    impressions, new_clicks = _bucket_rows(batches)
     out = _Deltas()
-    for t, n in impressions.items():
-        out.add(ADVERTISER_LEVEL, None, t[:2], t[2], imps=n)
-        out.add(SEGMENT_LEVEL, None, t[:2], None, imps=n)
-    if not has_id:
+    for per_id in impressions.values():
+        for t, n in per_id.items():
+            out.add(ADVERTISER_LEVEL, None, t[:2], t[2], imps=n)
+            out.add(SEGMENT_LEVEL, None, t[:2], None, imps=n)
+    if key[0] >= STATE_BUCKETS:
         if out.rows:
             yield out.frame()
         return
 
-    saved = json.loads(state.get[0]) if state.exists else {"t": [], "n": 0, "r": 0.0, "h": {}}
-    old_triples = {tuple(t) for t in saved["t"]}
-    old_hours = {int(h): v for h, v in saved["h"].items()}
-    old_segments = {t[:2] for t in old_triples}
-    triples = old_triples | set(impressions)
-    segments = {t[:2] for t in triples}
-
-    if saved["n"]:
-        for t in triples - old_triples:
-            out.add(ADVERTISER_LEVEL, None, t[:2], t[2], clicks=saved["n"], revenue=saved["r"])
-        for seg in segments - old_segments:
-            out.add(SEGMENT_LEVEL, None, seg, None, clicks=saved["n"], revenue=saved["r"])
-            for hour, (n, r) in old_hours.items():
-                out.add(HOURLY_LEVEL, hour, seg, None, clicks=n, revenue=r)
-    if new_clicks:
-        for t in triples:
-            out.add(ADVERTISER_LEVEL, None, t[:2], t[2], clicks=new_clicks, revenue=new_revenue)
-        for seg in segments:
-            out.add(SEGMENT_LEVEL, None, seg, None, clicks=new_clicks, revenue=new_revenue)
-            for hour, (n, r) in new_hours.items():
-                out.add(HOURLY_LEVEL, hour, seg, None, clicks=n, revenue=r)
-
-    for hour, (n, r) in new_hours.items():
-        cur = old_hours.setdefault(hour, [0, 0.0])
-        cur[0] += n
-        cur[1] += r
-    state.update((json.dumps({
-        "t": [list(t) for t in sorted(triples, key=repr)],
-        "n": saved["n"] + new_clicks,
-        "r": saved["r"] + new_revenue,
-        "h": {str(h): v for h, v in old_hours.items()},
-    }),))
+    saved = json.loads(state.get[0]) if state.exists else {}
+    for k in set(impressions) | set(new_clicks):
+        entry = saved.get(k) or {"t": [], "n": 0, "r": 0.0, "h": {}}
+        old_triples = {tuple(t) for t in entry["t"]}
+        old_segments = {t[:2] for t in old_triples}
+        triples = old_triples | set(impressions.get(k, {}))
+        segments = {t[:2] for t in triples}
+        hours = new_clicks.get(k, {})
+        n_new = sum(v[0] for v in hours.values())
+        r_new = sum(v[1] for v in hours.values())
+        if entry["n"]:
+            for t in triples - old_triples:
+                out.add(ADVERTISER_LEVEL, None, t[:2], t[2], clicks=entry["n"], revenue=entry["r"])
+            for seg in segments - old_segments:
+                out.add(SEGMENT_LEVEL, None, seg, None, clicks=entry["n"], revenue=entry["r"])
+                for hour, (n, r) in entry["h"].items():
+                    out.add(HOURLY_LEVEL, int(hour), seg, None, clicks=n, revenue=r)
+        if n_new:
+            for t in triples:
+                out.add(ADVERTISER_LEVEL, None, t[:2], t[2], clicks=n_new, revenue=r_new)
+            for seg in segments:
+                out.add(SEGMENT_LEVEL, None, seg, None, clicks=n_new, revenue=r_new)
+                for hour, (n, r) in hours.items():
+                    out.add(HOURLY_LEVEL, hour, seg, None, clicks=n, revenue=r)
+        for hour, (n, r) in hours.items():
+            cur = entry["h"].setdefault(str(hour), [0, 0.0])
+            cur[0] += n
+            cur[1] += r
+        entry["t"] = [list(t) for t in sorted(triples, key=repr)]
+        entry["n"] += n_new
+        entry["r"] += r_new
+        saved[k] = entry
+    state.update((json.dumps(saved),))
     if out.rows:
         yield out.frame()
 
 
-def attribution_deltas(impression_log: DataFrame, click_log: DataFrame) -> DataFrame:
-    """Streaming delta rows from raw impression and click streams."""
+def attribution_deltas(impression_log: DataFrame, click_log: DataFrame,
+                       state_buckets: int | None = None) -> DataFrame:
+    """Streaming delta rows from raw impression and click streams.
+
+    Ids are grouped into ``state_buckets`` hash buckets, each holding the
+    state of its ids, so one Python call serves many ids; choose it so a
+    bucket holds a few hundred ids. Null ids use further buckets by segment.
+    """
+    buckets = state_buckets or STATE_BUCKETS
     imps = clean_impressions(impression_log)
-    null_bucket = F.pmod(F.hash(*SEGMENT, "advertiser_id"), F.lit(NULL_ID_BUCKETS))
+    id_bucket = F.pmod(F.xxhash64("id"), F.lit(buckets))
+    null_bucket = F.lit(buckets) + F.pmod(F.hash(*SEGMENT, "advertiser_id"), F.lit(NULL_ID_BUCKETS))
     imp_rows = imps.select(
         F.col("id").alias("k"),
-        F.when(F.col("id").isNull(), null_bucket).otherwise(F.lit(0)).alias("bucket"),
+        F.when(F.col("id").isNull(), null_bucket).otherwise(id_bucket).cast("int").alias("bucket"),
         F.lit("i").alias("kind"), "app_id", "country_code", "advertiser_id",
         F.lit(None).cast("double").alias("revenue"), F.lit(None).cast("long").alias("hour"),
     )
     clicks = clean_clicks(click_log)
     click_rows = clicks.select(
-        F.col("impression_id").alias("k"), F.lit(0).alias("bucket"), F.lit("c").alias("kind"),
+        F.col("impression_id").alias("k"),
+        F.pmod(F.xxhash64("impression_id"), F.lit(buckets)).cast("int").alias("bucket"),
+        F.lit("c").alias("kind"),
         F.lit(None).cast("int").alias("app_id"), F.lit(None).cast("string").alias("country_code"),
         F.lit(None).cast("int").alias("advertiser_id"), "revenue",
         F.unix_micros(hour_start("landed_at")).alias("hour"),
     )
     rows = imp_rows.unionByName(click_rows)
-    return rows.groupBy("k", "bucket").applyInPandasWithState(
+    return rows.groupBy("bucket").applyInPandasWithState(
         _attribute, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def attribute_continuously(spark: SparkSession, impressions_dir: str, clicks_dir: str, out_dir: str,
-                           max_files: int = 1) -> None:
+                           max_files: int | None = None, state_buckets: int | None = None) -> None:
     """Keep running totals per segment, advertiser and click hour in ``out_dir/totals``."""
     ship_package(spark)
     deltas = attribution_deltas(
         landing_stream(spark, impressions_dir, IMPRESSION_LOG_SCHEMA, max_files),
         landing_stream(spark, clicks_dir, CLICK_LOG_SCHEMA, max_files),
+        state_buckets,
     )
     totals = deltas.groupBy(*KEYS).agg(
         F.sum("d_impressions").alias("impressions"),

@@ -16,7 +16,7 @@ REJECTED_SCHEMA = (
 )
 
 
-def clean_clicks_continuously(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1) -> None:
+def clean_clicks_continuously(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None) -> None:
     """Append accepted clicks to ``out_dir/accepted`` and rejects to ``out_dir/rejected``.
 
     Each row is judged alone, so the job is stateless; the file sinks record
@@ -42,7 +42,7 @@ def read_rejected_clicks(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(REJECTED_SCHEMA).parquet(f"{out_dir}/rejected")
 
 
-def monitor_reject_rates(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1) -> None:
+def monitor_reject_rates(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None) -> None:
     """Keep rows and rejects per landing hour up to date in ``out_dir/hourly``.
 
     A streaming aggregation keyed by hour (one small state row per hour) emits

@@ -18,7 +18,7 @@ from adlens.streaming.sources import IMPRESSION_LOG_SCHEMA, landing_stream, run_
 KEY = ["source_file", "record_no", "landed_at"]
 
 
-def deduplicate_continuously(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1,
+def deduplicate_continuously(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None,
                              copy_delay: str = "1 day") -> None:
     """Append each distinct delivered element once to ``out_dir/elements``.
 

@@ -55,7 +55,7 @@ def _rejects(batch: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).distinct()
 
 
-def ingest_continuously(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int = 1) -> None:
+def ingest_continuously(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None) -> None:
     """Load every delivery landing in ``landing_dir`` into the tables under ``out_dir``."""
     feed.allow_duplicate_json_keys(spark)
     deliveries = landing_stream(spark, landing_dir, FEED_FILES_SCHEMA, max_files)

@@ -2,7 +2,7 @@
 
 A landing folder receives Parquet files as deliveries arrive. Reading it as a
 file stream processes each file once, in arrival order, with the offsets in
-the checkpoint; ``max_files`` bounds the work of one micro-batch.
+the checkpoint.
 """
 
 from __future__ import annotations
@@ -17,9 +17,17 @@ CLICK_LOG_SCHEMA = "impression_id string, revenue string, source_file string, re
 FEED_FILES_SCHEMA = "path string, kind string, landed_at timestamp, body string"
 
 
-def landing_stream(spark: SparkSession, folder: str, schema: str, max_files: int = 1) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    return reader.option("recursiveFileLookup", "true").parquet(folder)
+def landing_stream(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """Files of a landing folder (searched recursively) as a stream.
+
+    ``max_files`` caps the files of one micro-batch; by default a trigger
+    takes everything that has landed, which keeps the fixed cost per batch
+    (state commits, sink writes) low.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
 
 
 def run_until_caught_up(writer) -> None:
