@@ -332,3 +332,10 @@ def hourly_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conflict_detection_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conflicting ids with their segment count and detection time."""
     return diagnostics.conflict_detection_times(_impressions(spark, tables_dir))
+
+
+def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned click probability and expected revenue per app, country and advertiser."""
+    from adlens.operators import propensity
+
+    return propensity.click_propensity_model(_impressions(spark, tables_dir), _clicks(spark, tables_dir))
