@@ -3,8 +3,9 @@
 Loads the latest delivery of every landed impression and click file, checks
 that no impression id occurs in two segments (failing before anything is
 written), computes the summary and the recommendations, and writes both as
-JSON array files, replacing earlier ones. The loaded tables are checkpointed
-to the shared checkpoint folder: three stages read them, and a lost executor
+JSON array files, replacing earlier ones. The feed is parsed once into one
+table of judged elements, checkpointed to the shared checkpoint folder: the
+load counts, the conflict check and both reports read it, and a lost executor
 then costs a re-read of checkpoint files rather than a re-parse of the feed.
 """
 
@@ -36,18 +37,19 @@ def run_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """
     checkpoint_root(spark)
     out_dir = out_dir or work_dir(spark, "reports")
-    files = feed_files(spark, tables_dir)
-
-    impressions = feed.load_impression_files(files, strict).checkpoint()
-    clicks = feed.load_click_files(files, strict).checkpoint()
-    for row in feed.load_stats(files).collect():
+    elements = feed.parse_feed(feed_files(spark, tables_dir), strict).checkpoint()
+    for row in feed.stats_of(elements).collect():
         log.info("loaded %s: %d read, %d accepted, %d rejected", row.data_source, row.total_rows,
                  row.success_rows, row.rejected_rows)
+    accepted = elements.where(F.col("record_no").isNotNull() & F.col("reason").isNull())
+    impressions = accepted.where(F.col("kind") == feed.IMPRESSIONS).select("data_source", "record_no",
+                                                                          *feed.IMPRESSION_FIELDS)
+    clicks = accepted.where(F.col("kind") == feed.CLICKS).select("data_source", "record_no", *feed.CLICK_FIELDS)
 
     assert_no_segment_conflicts(impressions)
 
-    summary = segment_summary(impressions, clicks).checkpoint()
-    recs = recommend_advertisers(impressions, clicks, k).checkpoint()
+    summary = segment_summary(impressions, clicks).persist()
+    recs = recommend_advertisers(impressions, clicks, k).persist()
     export.write_summary(summary, f"{out_dir}/summary.json")
     export.write_recommendations(recs, f"{out_dir}/recommendations.json")
 
