@@ -1,10 +1,11 @@
 """Approximate distinct counts and quantiles for very large inputs.
 
-Exact distinct counts need every distinct value shuffled; HyperLogLog++
-sketches (``approx_count_distinct``) aggregate partially on the map side and
-merge a fixed-size register array per group instead. Quantiles use KLL
-sketches, which merge, so an id's clicks are sketched once and the sketch,
-not the clicks, is copied to each segment holding the id.
+Exact distinct counts need every distinct value shuffled; Theta sketches
+aggregate partially on the map side and merge bounded sketches per group
+instead. A Theta sketch keeps every hash until it reaches its nominal size,
+so small groups are counted exactly and only large ones are estimated.
+Quantiles use KLL sketches, which merge, so an id's clicks are sketched once
+and the sketch, not the clicks, is copied to each segment holding the id.
 """
 
 from __future__ import annotations
@@ -15,16 +16,18 @@ from pyspark.sql import functions as F
 from adlens import SEGMENT
 from adlens.functions.time import utc_day
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps every
-# estimate well inside a 5% error budget (five standard deviations).
-DISTINCT_RSD = 0.01
+# log2 of the Theta sketches' nominal entries: exact below 16,384 distinct
+# values, about 0.8% relative standard error above, which keeps estimates
+# well inside a 5% error budget.
+DISTINCT_LG_ENTRIES = 14
 
 # KLL accuracy parameter; rank error is about 0.2% of n at this size.
 QUANTILE_K = 2000
 
 
 def _estimate(col: str) -> F.Column:
-    return F.approx_count_distinct(col, DISTINCT_RSD).cast("double")
+    sketch = F.theta_sketch_agg(F.col(col), DISTINCT_LG_ENTRIES)
+    return F.coalesce(F.theta_sketch_estimate(sketch).cast("double"), F.lit(0.0))
 
 
 def approx_distinct_ids_per_segment(impressions: DataFrame) -> DataFrame:
