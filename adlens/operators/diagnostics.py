@@ -92,11 +92,16 @@ def first_impression_landing(impressions: DataFrame) -> DataFrame:
 
 
 def click_lag_distribution(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Click rows per whole hour between an id's first impression and the click."""
+    """Click rows per whole hour between an id's first impression and the click.
+
+    Clicks are first counted per (id, landing time), so the clicks of a hot id
+    that landed together reach the join as one row.
+    """
     first = first_impression_landing(impressions)
+    landed = clicks.groupBy("impression_id", "landed_at").agg(F.count(F.lit(1)).alias("n"))
     lag = floor_div_micros(F.unix_micros("landed_at") - F.unix_micros("first_impression_at"), _MICROS_PER_HOUR)
-    matched = clicks.join(first, clicks["impression_id"] == first["id"], "inner")
-    return matched.groupBy(lag.alias("lag_hours")).agg(F.count(F.lit(1)).alias("clicks"))
+    matched = landed.join(first, landed["impression_id"] == first["id"], "inner")
+    return matched.groupBy(lag.alias("lag_hours")).agg(F.sum("n").alias("clicks"))
 
 
 def clicks_before_impressions(impressions: DataFrame, clicks: DataFrame) -> DataFrame:

@@ -109,12 +109,14 @@ def deduplicate_log(log: DataFrame) -> DataFrame:
     """Each file element once, from the latest delivery of its file.
 
     Rows of a file's earlier deliveries are dropped; double loads within the
-    latest delivery are identical rows, one of which is kept. The window and
-    the de-duplication share one shuffle on source_file, and a file is bounded
-    in size, so no partition outgrows one delivery.
+    latest delivery are identical rows, one of which is kept. The latest
+    landing time per file is a map-side partially aggregated max (one row per
+    file), joined back on (file, landing time); de-duplication then shuffles
+    on (file, record), so even a file holding a large share of all rows is
+    spread over many tasks.
     """
-    latest = F.max("landed_at").over(Window.partitionBy("source_file"))
-    keep = log.withColumn("_latest", latest).where(F.col("landed_at") == F.col("_latest")).drop("_latest")
+    latest = log.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+    keep = log.join(latest, ["source_file", "landed_at"], "left_semi").select(*log.columns)
     return keep.dropDuplicates(["source_file", "record_no"])
 
 

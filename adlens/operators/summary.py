@@ -116,11 +116,13 @@ def reconcile_totals(impression_log: DataFrame, impressions: DataFrame, clicks:
     """One row of totals showing that the summary accounts for every input row.
 
     Each part is a global aggregate; the parts are stacked and summed, so the
-    totals come from one small final aggregation rather than a join.
+    totals come from one small final aggregation rather than a join. Clicks
+    are reduced to one row per id before they are matched to impressions.
     """
     known_ids = impressions.where(F.col("id").isNotNull()).select(F.col("id").alias("_id")).distinct()
-    matched = clicks.join(known_ids, clicks["impression_id"] == known_ids["_id"], "left").select(
-        "revenue", known_ids["_id"].isNotNull().alias("matched")
+    per_id = clicks_per_impression(clicks)
+    matched = per_id.join(known_ids, per_id["impression_id"] == known_ids["_id"], "left").select(
+        "clicks", "revenue", known_ids["_id"].isNotNull().alias("matched")
     )
     parts = [
         impression_log.agg(F.count(F.lit(1)).alias("impression_rows")),
@@ -130,9 +132,9 @@ def reconcile_totals(impression_log: DataFrame, impressions: DataFrame, clicks:
             F.sum("revenue").alias("summary_revenue"),
         ),
         matched.agg(
-            F.count(F.lit(1)).alias("accepted_clicks"),
-            F.count_if("matched").alias("matched_clicks"),
-            F.count_if(~F.col("matched")).alias("orphan_clicks"),
+            F.sum("clicks").alias("accepted_clicks"),
+            F.sum(F.when(F.col("matched"), F.col("clicks"))).alias("matched_clicks"),
+            F.sum(F.when(~F.col("matched"), F.col("clicks"))).alias("orphan_clicks"),
             F.sum("revenue").alias("accepted_revenue"),
             F.sum(F.when(F.col("matched"), F.col("revenue"))).alias("matched_revenue"),
             F.sum(F.when(~F.col("matched"), F.col("revenue"))).alias("orphan_revenue"),

@@ -31,16 +31,20 @@ def run_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                 k: int = DEFAULT_K) -> DataFrame:
     """Run the whole job; returns the summary beside the recommendations.
 
-    ``out_dir`` receives ``summary.json`` and ``recommendations.json``; by
-    default a new folder under the checkpoint root. ``strict`` fails the job
+    ``out_dir`` receives ``summary.json``, ``recommendations.json`` and the
+    per-file load counts as a ``load_stats`` table; by default a new folder
+    under the checkpoint root. ``strict`` fails the job
     on any landed file that is not a JSON array.
     """
     checkpoint_root(spark)
     out_dir = out_dir or work_dir(spark, "reports")
     elements = feed.parse_feed(feed_files(spark, tables_dir), strict).checkpoint()
-    for row in feed.stats_of(elements).collect():
-        log.info("loaded %s: %d read, %d accepted, %d rejected", row.data_source, row.total_rows,
-                 row.success_rows, row.rejected_rows)
+    stats = feed.stats_of(elements)
+    stats.write.mode("errorifexists").parquet(f"{out_dir}/load_stats")
+    totals = stats.agg(F.count(F.lit(1)).alias("files"), F.sum("total_rows").alias("read"),
+                       F.sum("success_rows").alias("accepted"), F.sum("rejected_rows").alias("rejected")).first()
+    log.info("loaded %s files: %s elements read, %s accepted, %s rejected (per file: %s/load_stats)",
+             totals["files"], totals["read"], totals["accepted"], totals["rejected"], out_dir)
     accepted = elements.where(F.col("record_no").isNotNull() & F.col("reason").isNull())
     impressions = accepted.where(F.col("kind") == feed.IMPRESSIONS).select("data_source", "record_no",
                                                                           *feed.IMPRESSION_FIELDS)

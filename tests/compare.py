@@ -29,9 +29,9 @@ def _norm(v):
             return "nan"
         return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        # Spark returns naive datetimes in the local time zone, DuckDB aware
+        # ones; both are compared as UTC instants.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
