@@ -29,7 +29,24 @@ log = logging.getLogger(__name__)
 
 def run_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None, strict: bool = False,
                 k: int = DEFAULT_K) -> DataFrame:
-    """Run the whole job; returns the summary beside the recommendations.
+    """Run the whole job over the ``feed_files`` table of a tables folder."""
+    return run_reports_on_feed(spark, feed_files(spark, tables_dir), out_dir, strict, k)
+
+
+def run_reports_from_files(spark: SparkSession, impression_paths, click_paths, out_dir: str | None = None,
+                           strict: bool = True, k: int = DEFAULT_K) -> DataFrame:
+    """Run the whole job over landed JSON-array files (paths, folders or globs).
+
+    Strict by default: a file that is not a JSON array fails the job.
+    """
+    landed = feed.read_landed_files(spark, impression_paths, feed.IMPRESSIONS).unionByName(
+        feed.read_landed_files(spark, click_paths, feed.CLICKS))
+    return run_reports_on_feed(spark, landed, out_dir, strict, k)
+
+
+def run_reports_on_feed(spark: SparkSession, deliveries: DataFrame, out_dir: str | None = None,
+                        strict: bool = False, k: int = DEFAULT_K) -> DataFrame:
+    """Run the whole job over feed rows; returns the summary beside the recommendations.
 
     ``out_dir`` receives ``summary.json``, ``recommendations.json`` and the
     per-file load counts as a ``load_stats`` table; by default a new folder
@@ -38,7 +55,7 @@ def run_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """
     checkpoint_root(spark)
     out_dir = out_dir or work_dir(spark, "reports")
-    elements = feed.parse_feed(feed_files(spark, tables_dir), strict).checkpoint()
+    elements = feed.parse_feed(deliveries, strict).checkpoint()
     stats = feed.stats_of(elements)
     stats.write.mode("errorifexists").parquet(f"{out_dir}/load_stats")
     totals = stats.agg(F.count(F.lit(1)).alias("files"), F.sum("total_rows").alias("read"),

@@ -56,3 +56,17 @@ def test_strict_mode_fails_on_invalid_file(spark, tmp_path):
         pipeline.run_reports(spark, str(tmp_path / "t"), str(tmp_path / "reports"), strict=True)
     rows = pipeline.run_reports(spark, str(tmp_path / "t"), str(tmp_path / "reports"), strict=False)
     assert rows.count() == 2
+
+
+def test_run_reports_from_files(spark, tmp_path):
+    imp_dir = tmp_path / "landing" / "impressions"
+    imp_dir.mkdir(parents=True)
+    (imp_dir / "a.json").write_text("﻿" + IMPRESSION_FILE, encoding="utf-8")
+    (imp_dir / "b.json").write_text("[]", encoding="utf-8")
+    click_file = tmp_path / "landing" / "clicks.json"
+    click_file.write_text(CLICK_FILE, encoding="utf-8")
+    rows = pipeline.run_reports_from_files(spark, str(imp_dir / "*.json"), [str(click_file)], str(tmp_path / "out"))
+    assert {(r.app_id, r.country_code): r.clicks for r in rows.collect()} == {(1, "US"): 1, (2, None): 1}
+    (imp_dir / "c.json").write_text("", encoding="utf-8")
+    with pytest.raises(InvalidFilesError):
+        pipeline.run_reports_from_files(spark, str(imp_dir), [str(click_file)], str(tmp_path / "out2"))
