@@ -42,10 +42,15 @@ def approx_distinct_advertisers_per_segment(impressions: DataFrame) -> DataFrame
     return impressions.groupBy(*SEGMENT).agg(_estimate("advertiser_id").alias("approx_advertisers"))
 
 
-def approx_daily_reach(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Estimated distinct impression ids and clicked ids per UTC landing day."""
+def approx_daily_reach(impressions: DataFrame, judged_clicks: DataFrame) -> DataFrame:
+    """Estimated distinct impression ids and clicked ids per UTC landing day.
+
+    ``judged_clicks`` holds every click log row with its verdict, so a day
+    whose clicks were all rejected still has a row (with 0 clicked ids).
+    """
     imp = impressions.groupBy(utc_day("landed_at").alias("day")).agg(_estimate("id").alias("approx_impression_ids"))
-    clk = clicks.groupBy(utc_day("landed_at").alias("day")).agg(_estimate("impression_id").alias("approx_clicked_ids"))
+    clicked = judged_clicks.select("landed_at", F.when(F.col("reason").isNull(), F.col("clean_id")).alias("clicked_id"))
+    clk = clicked.groupBy(utc_day("landed_at").alias("day")).agg(_estimate("clicked_id").alias("approx_clicked_ids"))
     return imp.join(clk, "day", "full_outer").select(
         "day",
         F.coalesce("approx_impression_ids", F.lit(0.0)).alias("approx_impression_ids"),

@@ -287,7 +287,7 @@ def approx_distinct_advertisers_per_segment(spark: SparkSession, tables_dir: str
 
 def approx_daily_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct impression and clicked ids per landing day."""
-    return approx.approx_daily_reach(_impressions(spark, tables_dir), _clicks(spark, tables_dir))
+    return approx.approx_daily_reach(_impressions(spark, tables_dir), clean.judge_clicks(click_log(spark, tables_dir)))
 
 
 def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,10 @@ def test_daily_reach(spark, medium_dir):
     exact_i = {r.day: r.n for r in imps.groupBy(utc_day("landed_at").alias("day")).agg(F.count_distinct("id").alias("n")).collect()}
     exact_c = {r.day: r.n for r in clicks.groupBy(utc_day("landed_at").alias("day")).agg(
         F.count_distinct("impression_id").alias("n")).collect()}
-    for r in reports.approx_daily_reach(spark, medium_dir).collect():
+    days = {r.day for r in reports.daily_landing_volumes(spark, medium_dir).collect()}
+    reach = reports.approx_daily_reach(spark, medium_dir).collect()
+    assert {r.day for r in reach} == days
+    for r in reach:
         assert _within(r.approx_impression_ids, exact_i.get(r.day, 0))
         assert _within(r.approx_clicked_ids, exact_c.get(r.day, 0))
 
