@@ -33,16 +33,24 @@ HOLDOUT_FRACTION = 0.2
 _EPS = 1e-9
 
 
-def labelled_impressions(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Impressions per (triple, id, landing time) with clicked rows and revenue.
+def holdout_cutoff(impressions: DataFrame) -> int | None:
+    """Epoch microseconds before which impressions are used for training."""
+    cut = impressions.select(F.unix_micros("landed_at").alias("t")).approxQuantile("t", [1 - HOLDOUT_FRACTION], 0.001)
+    return int(cut[0]) if cut else None
 
-    Revenue counts each clicked id once per triple, as the advertiser rates do.
+
+def labelled_impressions(impressions: DataFrame, clicks: DataFrame, cutoff: int | None = None) -> DataFrame:
+    """Impressions per (combination, id, held-out flag) with clicked rows and revenue.
+
+    Rows landed at or after ``cutoff`` are held out. Revenue counts each
+    clicked id once per combination, as the advertiser rates do.
     """
     per_id = clicks_per_impression(clicks)
-    rows = impressions.groupBy(*TRIPLE, "id", "landed_at").agg(F.count(F.lit(1)).alias("n"))
+    held = F.lit(False) if cutoff is None else F.unix_micros("landed_at") >= F.lit(cutoff)
+    rows = impressions.groupBy(*TRIPLE, "id", held.alias("held_out")).agg(F.count(F.lit(1)).alias("n"))
     joined = rows.join(per_id, rows["id"] == per_id["impression_id"], "left")
     return joined.select(
-        *TRIPLE, "id", "landed_at", "n",
+        *TRIPLE, "id", "held_out", "n",
         F.when(F.col("clicks") > 0, F.col("n")).otherwise(F.lit(0)).alias("k"),
         F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
     )
@@ -58,63 +66,98 @@ def triple_stats(labelled: DataFrame) -> DataFrame:
     )
 
 
-def fit(stats: DataFrame, prior: float) -> DataFrame:
-    """Shrunk click probability and revenue per impression for every combination."""
+def _with_level_sums(stats: DataFrame) -> tuple[DataFrame, float, float]:
+    """Stats with app and segment totals beside each combination, and global rates."""
     totals = stats.agg(F.sum("impressions").alias("n"), F.sum("clicked").alias("k"),
                        F.sum("revenue").alias("r")).first()
     n_all = totals["n"] or 0
     p_global = (totals["k"] or 0) / n_all if n_all else 0.0
     v_global = (totals["r"] or 0.0) / n_all if n_all else 0.0
-    m = F.lit(float(prior))
     app = Window.partitionBy("app_id")
     seg = Window.partitionBy(*SEGMENT)
+    sums = stats.select(
+        "*",
+        F.sum("impressions").over(app).alias("n_app"), F.sum("clicked").over(app).alias("k_app"),
+        F.sum("revenue").over(app).alias("r_app"),
+        F.sum("impressions").over(seg).alias("n_seg"), F.sum("clicked").over(seg).alias("k_seg"),
+        F.sum("revenue").over(seg).alias("r_seg"),
+    )
+    return sums, p_global, v_global
+
+
+def _shrunk(prior: float, p_global: float, v_global: float) -> tuple[F.Column, F.Column]:
+    """Click probability and revenue per impression of a combination for one prior."""
+    m = F.lit(float(prior))
 
     def shrink(count, total, parent):
         return (count + m * parent) / (total + m)
 
-    n_app, n_seg = F.sum("impressions").over(app), F.sum("impressions").over(seg)
-    p_app = shrink(F.sum("clicked").over(app), n_app, F.lit(p_global))
-    v_app = shrink(F.sum("revenue").over(app), n_app, F.lit(v_global))
-    staged = stats.select("*", p_app.alias("p_app"), v_app.alias("v_app"))
-    staged = staged.select(
-        "*",
-        shrink(F.sum("clicked").over(seg), n_seg, F.col("p_app")).alias("p_segment"),
-        shrink(F.sum("revenue").over(seg), n_seg, F.col("v_app")).alias("v_segment"),
-    )
-    return staged.select(
+    p_app = shrink(F.col("k_app"), F.col("n_app"), F.lit(p_global))
+    v_app = shrink(F.col("r_app"), F.col("n_app"), F.lit(v_global))
+    p_seg = shrink(F.col("k_seg"), F.col("n_seg"), p_app)
+    v_seg = shrink(F.col("r_seg"), F.col("n_seg"), v_app)
+    return shrink(F.col("clicked"), F.col("impressions"), p_seg), shrink(F.col("revenue"), F.col("impressions"), v_seg)
+
+
+def fit(stats: DataFrame, prior: float) -> DataFrame:
+    """Shrunk click probability and revenue per impression for every combination."""
+    sums, p_global, v_global = _with_level_sums(stats)
+    p, v = _shrunk(prior, p_global, v_global)
+    return sums.select(
         *TRIPLE, "impressions", "clicked", "revenue",
-        shrink(F.col("clicked"), F.col("impressions"), F.col("p_segment")).alias("click_probability"),
-        shrink(F.col("revenue"), F.col("impressions"), F.col("v_segment")).alias("expected_revenue"),
-        F.lit(float(prior)).alias("prior_strength"),
+        p.alias("click_probability"), v.alias("expected_revenue"), F.lit(float(prior)).alias("prior_strength"),
     )
 
 
+def _clamped_loss(p: F.Column, clicked: F.Column, impressions: F.Column) -> F.Column:
+    p = F.least(F.greatest(p, F.lit(_EPS)), F.lit(1 - _EPS))
+    return -(clicked * F.log(p) + (impressions - clicked) * F.log(1 - p))
+
+
 def log_loss(model: DataFrame, held_out: DataFrame, fallback: float) -> float:
     """Mean log loss of the model's probabilities on held-out combinations."""
     cond = [held_out[c].eqNullSafe(model[c]) for c in TRIPLE]
     p = F.coalesce(model["click_probability"], F.lit(fallback))
-    p = F.least(F.greatest(p, F.lit(_EPS)), F.lit(1 - _EPS))
     scored = held_out.join(model, cond, "left").select(
-        (-(held_out["clicked"] * F.log(p) + (held_out["impressions"] - held_out["clicked"]) * F.log(1 - p))).alias("loss"),
+        _clamped_loss(p, held_out["clicked"], held_out["impressions"]).alias("loss"),
         held_out["impressions"].alias("n"),
     )
     row = scored.agg(F.sum("loss").alias("loss"), F.sum("n").alias("n")).first()
     return (row["loss"] or 0.0) / row["n"] if row["n"] else math.nan
 
 
+def grid_log_loss(train: DataFrame, held_out: DataFrame, grid: Sequence[float]) -> dict[float, float]:
+    """Held-out log loss of every candidate prior, in one join and one aggregation.
+
+    Held-out combinations unseen in training are scored with the training
+    click rate.
+    """
+    sums, p_global, v_global = _with_level_sums(train)
+    cols = [_shrunk(m, p_global, v_global)[0].alias(f"p{i}") for i, m in enumerate(grid)]
+    model = sums.select(*TRIPLE, *cols)
+    cond = [held_out[c].eqNullSafe(model[c]) for c in TRIPLE]
+    joined = held_out.join(model, cond, "left")
+    aggs = [F.sum(_clamped_loss(F.coalesce(model[f"p{i}"], F.lit(p_global)), held_out["clicked"],
+                                held_out["impressions"])).alias(f"l{i}") for i in range(len(grid))]
+    row = joined.agg(F.sum(held_out["impressions"]).alias("n"), *aggs).first()
+    if not row["n"]:
+        return {}
+    return {m: row[f"l{i}"] / row["n"] for i, m in enumerate(grid)}
+
+
 def click_propensity_model(impressions: DataFrame, clicks: DataFrame,
                            grid: Sequence[float] = PRIOR_GRID) -> DataFrame:
     """Per combination: click probability and expected revenue per impression."""
-    labelled = labelled_impressions(impressions, clicks).persist()
-    micros = labelled.select(F.unix_micros("landed_at").alias("t"))
-    cut = micros.approxQuantile("t", [1 - HOLDOUT_FRACTION], 0.001)
+    cutoff = holdout_cutoff(impressions)
+    labelled = labelled_impressions(impressions, clicks, cutoff).persist()
     best = grid[0]
-    if cut:
-        t = F.unix_micros("landed_at")
-        train = triple_stats(labelled.where(t < F.lit(int(cut[0]))))
-        held = triple_stats(labelled.where(t >= F.lit(int(cut[0]))))
-        base = train.agg(F.sum("clicked") / F.sum("impressions")).first()[0] or 0.0
-        losses = {m: log_loss(fit(train, m), held, base) for m in grid}
+    if cutoff is not None:
+        # One row per combination on each side: small enough to keep while
+        # every candidate prior is scored.
+        train = triple_stats(labelled.where(~F.col("held_out"))).persist()
+        held = triple_stats(labelled.where(F.col("held_out")))
+        losses = grid_log_loss(train, held, grid)
+        train.unpersist()
         scored = {m: v for m, v in losses.items() if not math.isnan(v)}
         if scored:
             best = min(scored, key=scored.get)

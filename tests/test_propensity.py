@@ -28,13 +28,26 @@ def test_held_out_loss_not_worse_than_flat_rate(spark, medium_dir):
     from adlens.operators.clean import clean_clicks, clean_impressions
     from adlens.sources.tables import click_log, impression_log
 
-    labelled = propensity.labelled_impressions(clean_impressions(impression_log(spark, medium_dir)),
-                                               clean_clicks(click_log(spark, medium_dir)))
-    cut = labelled.select(F.unix_micros("landed_at").alias("t")).approxQuantile("t", [0.8], 0.001)[0]
-    t = F.unix_micros("landed_at")
-    train = propensity.triple_stats(labelled.where(t < F.lit(int(cut))))
-    held = propensity.triple_stats(labelled.where(t >= F.lit(int(cut))))
+    imps = clean_impressions(impression_log(spark, medium_dir))
+    cut = propensity.holdout_cutoff(imps)
+    labelled = propensity.labelled_impressions(imps, clean_clicks(click_log(spark, medium_dir)), cut)
+    train = propensity.triple_stats(labelled.where(~F.col("held_out")))
+    held = propensity.triple_stats(labelled.where(F.col("held_out")))
     base = train.agg(F.sum("clicked") / F.sum("impressions")).first()[0]
     flat = propensity.log_loss(train.select(*propensity.TRIPLE, F.lit(base).alias("click_probability")), held, base)
     model = propensity.log_loss(propensity.fit(train, 10.0), held, base)
     assert not math.isnan(model) and model <= flat
+
+
+def test_grid_scoring_equals_single_scoring(spark):
+    train = spark.createDataFrame(
+        [(1, "US", 10, 100, 10, 5.0), (1, None, 11, 5, 1, 2.0), (2, "US", None, 10, 0, 0.0)],
+        "app_id int, country_code string, advertiser_id int, impressions bigint, clicked bigint, revenue double",
+    )
+    held = spark.createDataFrame(
+        [(1, "US", 10, 20, 3, 1.0), (1, None, 11, 4, 0, 0.0), (3, "DE", 5, 7, 1, 1.0)], train.schema)
+    grid = (1.0, 10.0, 100.0)
+    losses = propensity.grid_log_loss(train, held, grid)
+    p_global = 11 / 115
+    for m in grid:
+        assert losses[m] == pytest.approx(propensity.log_loss(propensity.fit(train, m), held, p_global))
