@@ -1,7 +1,7 @@
 """Continuous alerts when an impression id appears in a second segment.
 
-A stateful operator keyed by id keeps, per segment the id occurred in, the
-first landing time. When a second segment appears the id is reported once,
+A stateful operator keeps, for each id and each segment the id occurred in,
+the first landing time; ids are grouped into hash buckets of state. When a second segment appears the id is reported once,
 with ``detected_at`` the landing time of that second segment; later segments
 only update the count. State is bounded by the segments each id occurs in.
 """
@@ -23,32 +23,48 @@ from adlens.streaming.sources import IMPRESSION_LOG_SCHEMA, landing_stream, run_
 ALERT_SCHEMA = "id string, segments long, detected_at long"
 
 
+def _segment_key(app, country) -> str:
+    return json.dumps([None if pd.isna(app) else int(app), None if pd.isna(country) else country])
+
+
 def _watch(key, batches, state):
-    first_seen = json.loads(state.get[0]) if state.exists else {}
-    before = len(first_seen)
-    for pdf in batches:
-        grouped = pdf.groupby(["app_id", "country_code"], dropna=False)["ts"].min()
-        for (app, country), ts in grouped.items():
-            app = None if pd.isna(app) else int(app)
-            country = None if pd.isna(country) else country
-            seg = json.dumps([app, country])
-            if seg not in first_seen or int(ts) < first_seen[seg]:
-                first_seen[seg] = int(ts)
-    state.update((json.dumps(first_seen),))
-    if len(first_seen) >= 2 and len(first_seen) != before:
-        detected = sorted(first_seen.values())[1]
-        yield pd.DataFrame({"id": [key[0]], "segments": [len(first_seen)], "detected_at": [detected]})
+    """Alerts of one state bucket of ids for one micro-batch."""
+    parts = [pdf.groupby(["id", "app_id", "country_code"], dropna=False)["ts"].min().reset_index()
+             for pdf in batches if len(pdf)]
+    if not parts:
+        return
+    firsts = pd.concat(parts).groupby(["id", "app_id", "country_code"], dropna=False)["ts"].min()
+    saved = json.loads(state.get[0]) if state.exists else {}
+    before = {}
+    for (ident, app, country), ts in firsts.items():
+        entry = saved.setdefault(ident, {})
+        before.setdefault(ident, len(entry))
+        seg = _segment_key(app, country)
+        if seg not in entry or int(ts) < entry[seg]:
+            entry[seg] = int(ts)
+    state.update((json.dumps(saved),))
+    alerts = [(ident, len(saved[ident]), sorted(saved[ident].values())[1])
+              for ident, n in before.items() if len(saved[ident]) >= 2 and len(saved[ident]) != n]
+    if alerts:
+        yield pd.DataFrame.from_records(alerts, columns=["id", "segments", "detected_at"])
+
 
+def watch_conflicts(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None,
+                    state_buckets: int = 1024) -> None:
+    """Append alerts (and later segment counts) to ``out_dir/alerts``.
 
-def watch_conflicts(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None) -> None:
-    """Append alerts (and later segment counts) to ``out_dir/alerts``."""
+    Ids are grouped into ``state_buckets`` hash buckets, each holding the
+    first landing per segment of its ids, so one Python call serves many ids;
+    choose it so a bucket holds a few hundred ids.
+    """
     ship_package(spark)
     imps = clean_impressions(landing_stream(spark, landing_dir, IMPRESSION_LOG_SCHEMA, max_files))
     rows = imps.where(F.col("id").isNotNull()).select(
-        "id", "app_id", "country_code", F.unix_micros("landed_at").alias("ts")
+        F.pmod(F.xxhash64("id"), F.lit(state_buckets)).alias("bucket"),
+        "id", "app_id", "country_code", F.unix_micros("landed_at").alias("ts"),
     )
-    alerts = rows.groupBy("id").applyInPandasWithState(
-        _watch, ALERT_SCHEMA, "first_seen string", "append", GroupStateTimeout.NoTimeout
+    alerts = rows.groupBy("bucket").applyInPandasWithState(
+        _watch, ALERT_SCHEMA, "ids string", "append", GroupStateTimeout.NoTimeout
     )
     writer = (
         alerts.writeStream.outputMode("append")
