@@ -4,9 +4,9 @@ Loads the latest delivery of every landed impression and click file, checks
 that no impression id occurs in two segments (failing before anything is
 written), computes the summary and the recommendations, and writes both as
 JSON array files, replacing earlier ones. The feed is parsed once into one
-table of judged elements, checkpointed to the shared checkpoint folder: the
+table of judged elements, written once to the shared checkpoint folder: the
 load counts, the conflict check and both reports read it, and a lost executor
-then costs a re-read of checkpoint files rather than a re-parse of the feed.
+then costs a re-read of that table rather than a re-parse of the feed.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from adlens import SEGMENT
 from adlens.operators.quality import assert_no_segment_conflicts
 from adlens.operators.recommend import DEFAULT_K, recommend_advertisers
 from adlens.operators.summary import segment_summary
-from adlens.session import checkpoint_root, work_dir
+from adlens.session import checkpoint_root, materialize, work_dir
 from adlens.sources import export, feed
 from adlens.sources.tables import feed_files
 
@@ -55,7 +55,7 @@ def run_reports_on_feed(spark: SparkSession, deliveries: DataFrame, out_dir: str
     """
     checkpoint_root(spark)
     out_dir = out_dir or work_dir(spark, "reports")
-    elements = feed.parse_feed(deliveries, strict).checkpoint()
+    elements = materialize(feed.parse_feed(deliveries, strict), "elements")
     stats = feed.stats_of(elements)
     stats.write.mode("errorifexists").parquet(f"{out_dir}/load_stats")
     totals = stats.agg(F.count(F.lit(1)).alias("files"), F.sum("total_rows").alias("read"),

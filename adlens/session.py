@@ -88,3 +88,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input only
+    once, and later readers get column pruning and predicate pushdown on the
+    written table. A lost executor then costs a re-read, not a recompute.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
