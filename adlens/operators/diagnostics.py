@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens import SEGMENT
-from adlens.functions.time import floor_div_micros, utc_day
+from adlens.functions.time import floor_div_micros, hour_start, utc_day
 from adlens.operators.attribution import clicks_per_impression
+from adlens.operators.clean import INVALID_IMPRESSION_ID, INVALID_REVENUE
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_SECOND = 1_000_000
@@ -154,8 +155,6 @@ def hourly_click_revenue(impressions: DataFrame, clicks: DataFrame) -> DataFrame
     first reduced to one row per (id, hour), so a hot id's clicks reach the
     join as a few rows per hour rather than one row per click.
     """
-    from adlens.functions.time import hour_start
-
     per_hour = clicks.groupBy("impression_id", hour_start("landed_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue")
     )
@@ -168,9 +167,6 @@ def hourly_click_revenue(impressions: DataFrame, clicks: DataFrame) -> DataFrame
 
 def hourly_reject_rates(judged_clicks: DataFrame) -> DataFrame:
     """Rows, rejects by reason and reject share per UTC landing hour."""
-    from adlens.functions.time import hour_start
-    from adlens.operators.clean import INVALID_IMPRESSION_ID, INVALID_REVENUE
-
     hourly = judged_clicks.groupBy(hour_start("landed_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("reason") == INVALID_IMPRESSION_ID).alias("invalid_id"),

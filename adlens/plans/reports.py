@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import approx, attribution, clean, diagnostics, quality, recommend, summary
+from adlens.operators import approx, attribution, clean, diagnostics, propensity, quality, recommend, summary
+from adlens.session import work_dir
+from adlens.sources import export
 from adlens.sources.tables import click_log, impression_log
 
 
@@ -299,9 +301,6 @@ def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_summary_json(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the summary as one JSON array file and return the file's rows."""
-    from adlens.session import work_dir
-    from adlens.sources import export
-
     path = path or f"{work_dir(spark, 'summary')}/summary.json"
     export.write_summary(segment_summary(spark, tables_dir), path)
     return export.read_json_array(spark, path, export.SUMMARY_SCHEMA)
@@ -309,9 +308,6 @@ def write_summary_json(spark: SparkSession, tables_dir: str, path: str | None =
 
 def write_recommendations_json(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the recommendations as one JSON array file and return the file's rows."""
-    from adlens.session import work_dir
-    from adlens.sources import export
-
     path = path or f"{work_dir(spark, 'recommendations')}/recommendations.json"
     export.write_recommendations(recommend_advertisers(spark, tables_dir), path)
     return export.read_json_array(spark, path, export.RECOMMENDATIONS_SCHEMA)
@@ -336,6 +332,4 @@ def conflict_detection_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned click probability and expected revenue per app, country and advertiser."""
-    from adlens.operators import propensity
-
     return propensity.click_propensity_model(_impressions(spark, tables_dir), _clicks(spark, tables_dir))

@@ -7,8 +7,10 @@ setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -71,9 +73,6 @@ def ship_package(spark: SparkSession) -> None:
     need the package on the executors; a zip of it is distributed with
     ``addPyFile`` unless the application already did so.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:

@@ -7,7 +7,6 @@ from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from adlens.functions.cleaning import null_if_marker, strict_decimal, strict_int
 from adlens.operators import attribution, recommend, summary
