@@ -207,9 +207,36 @@ def attribution_deltas(impression_log: DataFrame, click_log: DataFrame,
     )
 
 
+def _totals_and_recommendations(out_dir: str, k: int):
+    """``foreachBatch`` writer: running totals, then the lists of touched segments.
+
+    The batch's changed totals land in ``totals``; the recommendation lists of
+    every segment whose advertiser totals changed are recomputed from the
+    committed totals and land in ``recommendations``, a table keyed by
+    segment. Both writes skip a batch already committed, so a replayed batch
+    writes nothing twice.
+    """
+    write_totals = sinks.batch_folder_writer(f"{out_dir}/totals")
+    write_recs = sinks.batch_folder_writer(f"{out_dir}/recommendations")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_totals(batch, batch_id)
+        rows = sinks.read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA).where(
+            F.col(sinks.BATCH_COLUMN) <= batch_id)
+        current = sinks.latest_per_key(rows.where(F.col("level") == ADVERTISER_LEVEL), KEYS)
+        touched = batch.where(F.col("level") == ADVERTISER_LEVEL).select(*SEGMENT).distinct()
+        cond = [current[c].eqNullSafe(touched[c]) for c in SEGMENT]
+        write_recs(_recommend(current.join(touched, cond, "left_semi"), k), batch_id)
+
+    return write
+
+
 def attribute_continuously(spark: SparkSession, impressions_dir: str, clicks_dir: str, out_dir: str,
-                           max_files: int | None = None, state_buckets: int | None = None) -> None:
-    """Keep running totals per segment, advertiser and click hour in ``out_dir/totals``."""
+                           max_files: int | None = None, state_buckets: int | None = None,
+                           k: int = DEFAULT_K) -> None:
+    """Keep running totals per segment, advertiser and click hour in ``out_dir/totals``
+    and the recommendation list of every segment in ``out_dir/recommendations``."""
     ship_package(spark)
     deltas = attribution_deltas(
         landing_stream(spark, impressions_dir, IMPRESSION_LOG_SCHEMA, max_files),
@@ -223,12 +250,19 @@ def attribute_continuously(spark: SparkSession, impressions_dir: str, clicks_dir
     )
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(sinks.batch_folder_writer(f"{out_dir}/totals"))
+        .foreachBatch(_totals_and_recommendations(out_dir, k))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/totals")
     )
     run_until_caught_up(writer)
 
 
+def _recommend(advertiser_totals: DataFrame, k: int) -> DataFrame:
+    revenue = F.when(F.col("clicks") > 0, F.col("revenue"))
+    rates = advertiser_totals.select(*SEGMENT, "advertiser_id", "impressions", revenue.alias("revenue"),
+                                     (revenue / F.col("impressions")).alias("rate"))
+    return recommend_from_top(top_advertisers(rates, k))
+
+
 def _totals(spark: SparkSession, out_dir: str, level: str) -> DataFrame:
     rows = sinks.read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA).where(F.col("level") == level)
     return sinks.latest_per_key(rows, KEYS)
@@ -241,13 +275,11 @@ def read_segment_summary(spark: SparkSession, out_dir: str) -> DataFrame:
                     F.when(F.col("clicks") > 0, F.col("revenue")).otherwise(F.lit(0.0)).alias("revenue"))
 
 
-def read_recommendations(spark: SparkSession, out_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Recommendations derived from the running advertiser totals."""
-    t = _totals(spark, out_dir, ADVERTISER_LEVEL)
-    revenue = F.when(F.col("clicks") > 0, F.col("revenue"))
-    rates = t.select(*SEGMENT, "advertiser_id", "impressions", revenue.alias("revenue"),
-                     (revenue / F.col("impressions")).alias("rate"))
-    return recommend_from_top(top_advertisers(rates, k))
+def read_recommendations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The recommendation list of every segment as of the last committed batch."""
+    rows = sinks.read_batches(spark, f"{out_dir}/recommendations",
+                              "app_id int, country_code string, recommended_advertiser_ids array<int>")
+    return sinks.latest_per_key(rows, list(SEGMENT))
 
 
 def read_hourly_click_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
