@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens import SEGMENT
-from adlens.operators.attribution import attribute_clicks, clicks_per_impression, impressions_per_id
+from adlens.operators.attribution import attach_clicks, attribute_clicks, clicks_per_impression, impressions_per_id
 
 DEFAULT_K = 5
 
@@ -124,27 +124,49 @@ def multi_advertiser_ids(impressions: DataFrame) -> DataFrame:
     ).where(F.col("advertisers") > 1)
 
 
-def with_cutoffs(df: DataFrame, cutoffs: Sequence[int], column: str = "as_of") -> DataFrame:
-    """One copy of each row per cutoff later than its ``landed_at``.
+def _first_cutoff(cutoffs: Sequence[int]) -> F.Column:
+    """Index of the first cutoff later than ``landed_at`` (len(cutoffs) if none)."""
+    t = F.unix_micros("landed_at")
+    expr = F.lit(len(cutoffs))
+    for i in reversed(range(len(cutoffs))):
+        expr = F.when(t < F.lit(int(cutoffs[i])), F.lit(i)).otherwise(expr)
+    return expr
 
-    Cutoffs are epoch microseconds (UTC instants).
 
-    The cutoff list is a literal of a few values, so the expansion is a
-    map-side explode with no join; each row is copied at most len(cutoffs)
-    times.
-    """
-    arr = F.array(*[F.timestamp_micros(F.lit(int(c))) for c in cutoffs])
-    later = F.filter(arr, lambda c: F.col("landed_at") < c)
-    return df.select("*", F.explode(later).alias(column))
+def _spread(df: DataFrame, cutoffs: Sequence[int], column: str = "as_of") -> DataFrame:
+    """One copy of each row per cutoff at or after its first cutoff index ``first``."""
+    arr = F.array(*[F.struct(F.lit(i).alias("i"), F.timestamp_micros(F.lit(int(c))).alias("c"))
+                    for i, c in enumerate(cutoffs)])
+    later = F.filter(arr, lambda x: x["i"] >= F.col("first"))
+    exploded = df.select("*", F.explode(later).alias("_cutoff"))
+    return exploded.withColumn(column, F.col("_cutoff.c")).drop("first", "_cutoff")
 
 
 def recommendations_as_of(impressions: DataFrame, clicks: DataFrame, cutoffs: Sequence[int],
                           k: int = DEFAULT_K) -> DataFrame:
     """The recommendations as computed over rows landed before each cutoff.
 
-    All cutoffs run in one job: rows are tagged with the cutoffs they fall
-    under and ``as_of`` becomes part of every grouping and join key.
+    Cutoffs are epoch microseconds (UTC instants). All cutoffs run in one
+    job: rows are first aggregated by the first cutoff they fall under
+    (impressions per advertiser, segment and id; clicks per id), so hot ids
+    and repeats collapse before anything is copied; each aggregated row is
+    then copied to every later cutoff and ``as_of`` joins the grouping and
+    join keys.
     """
     scope = ["as_of"]
-    recs = recommend_advertisers(with_cutoffs(impressions, cutoffs), with_cutoffs(clicks, cutoffs), k, scope)
+    dims = [*SEGMENT, "advertiser_id"]
+    first = _first_cutoff(cutoffs)
+    imp = impressions.groupBy(*dims, "id", first.alias("first")).agg(F.count(F.lit(1)).alias("n"))
+    imp = imp.where(F.col("first") < len(cutoffs))
+    clk = clicks.groupBy("impression_id", first.alias("first")).agg(
+        F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue"))
+    clk = clk.where(F.col("first") < len(cutoffs))
+    per_id = _spread(imp, cutoffs).groupBy(*scope, *dims, "id").agg(F.sum("n").alias("impressions"))
+    per_click_id = _spread(clk, cutoffs).groupBy(*scope, "impression_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum("revenue").alias("revenue"))
+    facts = attach_clicks(per_id, per_click_id, scope)
+    rates = facts.groupBy(*scope, *dims).agg(
+        F.sum("impressions").alias("impressions"), F.sum("revenue").alias("revenue")
+    ).withColumn("rate", F.col("revenue") / F.col("impressions"))
+    recs = recommend_from_top(top_advertisers(rates, k, scope), scope)
     return recs.select("as_of", *SEGMENT, "recommended_advertiser_ids")
