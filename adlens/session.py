@@ -27,6 +27,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_settings(input_bytes: int, partition_bytes: int = 256 << 20, cores: int | None = None) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of landed data.
+
+    Shuffle partitions are sized so that each holds about ``partition_bytes``
+    of the largest shuffle (aggregated impressions are at most the size of the
+    input), never fewer than twice the cores; adaptive execution then
+    coalesces small partitions and splits skewed ones. Scans read splits of
+    the same size, and joins are broadcast only below 64 MB at runtime.
+    """
+    partitions = max(2 * (cores or 8), -(-input_bytes // partition_bytes))
+    size = f"{partition_bytes >> 20}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * (partition_bytes >> 20)}m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     builder = SparkSession.builder.master(master).appName("adlens")

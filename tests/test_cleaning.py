@@ -46,3 +46,13 @@ def test_impressions_never_dropped(spark):
     log = spark.createDataFrame(rows, "id string, app_id string, country_code string, advertiser_id string")
     out = [tuple(r) for r in clean.clean_impressions(log).collect()]
     assert out == [(None, None, None, None), (None, None, None, None), ("x", None, "us", 3), ("x", 4, None, None)]
+
+
+def test_cluster_settings_scale_with_input():
+    from adlens.session import cluster_settings
+
+    small = cluster_settings(1 << 30, cores=8)
+    big = cluster_settings(100 << 40, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert big["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
+    assert big["spark.sql.files.maxPartitionBytes"] == "256m"
