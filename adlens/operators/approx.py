@@ -63,14 +63,24 @@ def approx_revenue_quantiles(impressions: DataFrame, clicks: DataFrame,
     """Estimated revenue quantiles of the clicks attributed to each segment.
 
     The multiset of a segment is the revenue of every accepted click on an id
-    occurring in it, each click once per segment. ``clicks`` is exact.
+    occurring in it, each click once per segment. ``clicks`` is exact. Ids
+    found in one segment, nearly all of them, feed their clicks straight into
+    that segment's sketch; an id found in several segments is sketched once
+    and its sketch is merged into each of them, so no click is copied.
     """
-    per_id = clicks.groupBy("impression_id").agg(
-        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("revenue", QUANTILE_K).alias("sketch")
-    )
     seg_ids = impressions.where(F.col("id").isNotNull()).select(*SEGMENT, "id").distinct()
-    joined = seg_ids.join(per_id, seg_ids["id"] == per_id["impression_id"], "inner")
-    merged = joined.groupBy(*SEGMENT).agg(
+    spread = seg_ids.groupBy("id").agg(F.count(F.lit(1)).alias("segments"), F.min(F.struct(*SEGMENT)).alias("seg"))
+    single = spread.where(F.col("segments") == 1).select("id", "seg.app_id", "seg.country_code")
+    multi = spread.where(F.col("segments") > 1).select("id")
+
+    direct = clicks.join(single, clicks["impression_id"] == single["id"], "inner").groupBy(*SEGMENT).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("revenue", QUANTILE_K).alias("sketch"))
+    shared_clicks = clicks.join(multi, clicks["impression_id"] == multi["id"], "left_semi")
+    per_id = shared_clicks.groupBy("impression_id").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("revenue", QUANTILE_K).alias("sketch"))
+    shared = seg_ids.join(per_id, seg_ids["id"] == per_id["impression_id"], "inner").select(*SEGMENT, "n", "sketch")
+
+    merged = direct.unionByName(shared).groupBy(*SEGMENT).agg(
         F.sum("n").alias("clicks"), F.kll_merge_agg_double("sketch", QUANTILE_K).alias("sketch")
     )
     names = [f"p{round(q * 100)}" for q in quantiles]

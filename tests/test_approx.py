@@ -65,3 +65,15 @@ def test_revenue_quantiles_rank(spark, medium_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - target) for k in ranks) <= tolerance
+
+
+def test_revenue_quantiles_with_shared_ids(spark):
+    # Made-up rows for the test: "s" occurs in two segments, "u" in one.
+    imps = spark.createDataFrame(
+        [("s", 1, "US"), ("s", 2, "DE"), ("u", 1, "US"), ("u", 1, "US"), (None, 3, "IT")],
+        "id string, app_id int, country_code string")
+    clicks = spark.createDataFrame([("s", float(i)) for i in range(1, 6)] + [("u", 10.0), ("x", 99.0)],
+                                   "impression_id string, revenue double")
+    rows = {(r.app_id, r.country_code): (r.clicks, r.p50, r.p99)
+            for r in reports.approx.approx_revenue_quantiles(imps, clicks).collect()}
+    assert rows == {(1, "US"): (6, 3.0, 10.0), (2, "DE"): (5, 3.0, 5.0)}
