@@ -48,20 +48,20 @@ def run_reports_on_feed(spark: SparkSession, deliveries: DataFrame, out_dir: str
                         strict: bool = False, k: int = DEFAULT_K) -> DataFrame:
     """Run the whole job over feed rows; returns the summary beside the recommendations.
 
-    ``out_dir`` receives ``summary.json``, ``recommendations.json`` and the
-    per-file load counts as a ``load_stats`` table; by default a new folder
-    under the checkpoint root. ``strict`` fails the job
-    on any landed file that is not a JSON array.
+    ``out_dir`` receives ``summary.json`` and ``recommendations.json``
+    (replacing earlier ones); by default it is a new folder under the
+    checkpoint root. Per-file load counts are logged in total and written as
+    a table to a new folder under the checkpoint root. ``strict`` fails the
+    job on any landed file that is not a JSON array.
     """
     checkpoint_root(spark)
     out_dir = out_dir or work_dir(spark, "reports")
     elements = materialize(feed.parse_feed(deliveries, strict), "elements")
     stats = feed.stats_of(elements)
-    stats.write.mode("errorifexists").parquet(f"{out_dir}/load_stats")
     totals = stats.agg(F.count(F.lit(1)).alias("files"), F.sum("total_rows").alias("read"),
                        F.sum("success_rows").alias("accepted"), F.sum("rejected_rows").alias("rejected")).first()
-    log.info("loaded %s files: %s elements read, %s accepted, %s rejected (per file: %s/load_stats)",
-             totals["files"], totals["read"], totals["accepted"], totals["rejected"], out_dir)
+    log.info("loaded %s files: %s elements read, %s accepted, %s rejected",
+             totals["files"], totals["read"], totals["accepted"], totals["rejected"])
     accepted = elements.where(F.col("record_no").isNotNull() & F.col("reason").isNull())
     impressions = accepted.where(F.col("kind") == feed.IMPRESSIONS).select("data_source", "record_no",
                                                                           *feed.IMPRESSION_FIELDS)
@@ -69,6 +69,9 @@ def run_reports_on_feed(spark: SparkSession, deliveries: DataFrame, out_dir: str
 
     assert_no_segment_conflicts(impressions)
 
+    stats_dir = work_dir(spark, "load-stats")
+    stats.write.parquet(stats_dir)
+    log.info("per-file load counts: %s", stats_dir)
     summary = segment_summary(impressions, clicks).persist()
     recs = recommend_advertisers(impressions, clicks, k).persist()
     export.write_summary(summary, f"{out_dir}/summary.json")

@@ -70,3 +70,13 @@ def test_run_reports_from_files(spark, tmp_path):
     (imp_dir / "c.json").write_text("", encoding="utf-8")
     with pytest.raises(InvalidFilesError):
         pipeline.run_reports_from_files(spark, str(imp_dir), [str(click_file)], str(tmp_path / "out2"))
+
+
+def test_rerun_replaces_reports(spark, tmp_path):
+    _write_tables(spark, str(tmp_path / "t"), [("i/1.json", "impressions", IMPRESSION_FILE),
+                                               ("c/1.json", "clicks", CLICK_FILE)])
+    out = tmp_path / "reports"
+    for _ in range(2):
+        pipeline.run_reports(spark, str(tmp_path / "t"), str(out)).count()
+    assert sorted(p.name for p in out.iterdir() if not p.name.endswith(".crc")) == [
+        "recommendations.json", "summary.json"]
