@@ -68,7 +68,7 @@ def watch_conflicts(spark: SparkSession, landing_dir: str, out_dir: str, max_fil
     )
     writer = (
         alerts.writeStream.outputMode("append")
-        .foreachBatch(sinks.batch_folder_writer(f"{out_dir}/alerts"))
+        .foreachBatch(sinks.batch_folder_writer(f"{out_dir}/alerts", ALERT_SCHEMA, ["id"]))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/alerts")
     )
     run_until_caught_up(writer)

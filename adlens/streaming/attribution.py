@@ -56,6 +56,7 @@ TOTALS_SCHEMA = (
     "impressions long, clicks long, revenue double"
 )
 KEYS = ["level", "window_start", "app_id", "country_code", "advertiser_id"]
+RECOMMENDATIONS_SCHEMA = "app_id int, country_code string, recommended_advertiser_ids array<int>"
 
 
 def _value(v):
@@ -216,14 +217,13 @@ def _totals_and_recommendations(out_dir: str, k: int):
     segment. Both writes skip a batch already committed, so a replayed batch
     writes nothing twice.
     """
-    write_totals = sinks.batch_folder_writer(f"{out_dir}/totals")
-    write_recs = sinks.batch_folder_writer(f"{out_dir}/recommendations")
+    write_totals = sinks.batch_folder_writer(f"{out_dir}/totals", TOTALS_SCHEMA, KEYS)
+    write_recs = sinks.batch_folder_writer(f"{out_dir}/recommendations", RECOMMENDATIONS_SCHEMA, list(SEGMENT))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_totals(batch, batch_id)
-        rows = sinks.read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA).where(
-            F.col(sinks.BATCH_COLUMN) <= batch_id)
+        rows = sinks.read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA, upto=batch_id)
         current = sinks.latest_per_key(rows.where(F.col("level") == ADVERTISER_LEVEL), KEYS)
         touched = batch.where(F.col("level") == ADVERTISER_LEVEL).select(*SEGMENT).distinct()
         cond = [current[c].eqNullSafe(touched[c]) for c in SEGMENT]
@@ -277,8 +277,7 @@ def read_segment_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_recommendations(spark: SparkSession, out_dir: str) -> DataFrame:
     """The recommendation list of every segment as of the last committed batch."""
-    rows = sinks.read_batches(spark, f"{out_dir}/recommendations",
-                              "app_id int, country_code string, recommended_advertiser_ids array<int>")
+    rows = sinks.read_batches(spark, f"{out_dir}/recommendations", RECOMMENDATIONS_SCHEMA)
     return sinks.latest_per_key(rows, list(SEGMENT))
 
 

@@ -10,6 +10,7 @@ from adlens.operators.clean import INVALID_IMPRESSION_ID, INVALID_REVENUE, accep
 from adlens.streaming import sinks
 from adlens.streaming.sources import CLICK_LOG_SCHEMA, landing_stream, run_until_caught_up
 
+HOURLY_SCHEMA = "window_start timestamp, rows bigint, invalid_id bigint, invalid_revenue bigint"
 ACCEPTED_SCHEMA = "impression_id string, revenue double, source_file string, record_no bigint, landed_at timestamp"
 REJECTED_SCHEMA = (
     "impression_id string, revenue string, source_file string, record_no bigint, landed_at timestamp, reason string"
@@ -56,15 +57,14 @@ def monitor_reject_rates(spark: SparkSession, landing_dir: str, out_dir: str, ma
     )
     writer = (
         hourly.writeStream.outputMode("update")
-        .foreachBatch(sinks.batch_folder_writer(f"{out_dir}/hourly"))
+        .foreachBatch(sinks.batch_folder_writer(f"{out_dir}/hourly", HOURLY_SCHEMA, ["window_start"]))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/hourly")
     )
     run_until_caught_up(writer)
 
 
 def read_reject_rates(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = sinks.read_batches(spark, f"{out_dir}/hourly",
-                              "window_start timestamp, rows bigint, invalid_id bigint, invalid_revenue bigint")
+    rows = sinks.read_batches(spark, f"{out_dir}/hourly", HOURLY_SCHEMA)
     latest = sinks.latest_per_key(rows, ["window_start"])
     return latest.select(
         "window_start", "rows", "invalid_id", "invalid_revenue",

@@ -1,4 +1,12 @@
-"""Exactly-once sinks and readers for streaming result tables."""
+"""Exactly-once sinks and readers for streaming result tables.
+
+A result table is a folder of per-micro-batch folders ``batch_id=<n>``, each
+holding the rows that batch changed, plus periodic snapshots
+``snapshot=<n>`` holding the latest row of every key as of batch n. A reader
+takes the newest committed snapshot and the batch folders after it, so the
+read cost stays bounded however long the stream runs. Folders are written
+once and never removed.
+"""
 
 from __future__ import annotations
 
@@ -8,26 +16,84 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT_EVERY = 20
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, f"{path}/_SUCCESS")
+    return fs.exists(p)
+
+
+def _folders(spark: SparkSession, table_dir: str, prefix: str) -> list[int]:
+    """Numbers of the committed ``<prefix>=<n>`` folders of a table."""
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(prefix + "=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
 
 
-def batch_folder_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
+def read_batches(spark: SparkSession, table_dir: str, schema: str, upto: int | None = None) -> DataFrame:
+    """Rows of the newest snapshot and of the batches after it (up to ``upto``).
+
+    Every row carries the batch id it was written by (a snapshot's rows carry
+    the snapshot's batch id).
+    """
+    full = f"{schema}, {BATCH_COLUMN} bigint"
+    snapshots = [n for n in _folders(spark, table_dir, "snapshot") if upto is None or n <= upto]
+    start = snapshots[-1] if snapshots else -1
+    batches = [n for n in _folders(spark, table_dir, BATCH_COLUMN) if n > start and (upto is None or n <= upto)]
+    parts = []
+    if snapshots:
+        parts.append(spark.read.schema(full).parquet(f"{table_dir}/snapshot={start}"))
+    if batches:
+        paths = [f"{table_dir}/{BATCH_COLUMN}={n}" for n in batches]
+        parts.append(spark.read.schema(full).option("basePath", table_dir).parquet(*paths))
+    if not parts:
+        return spark.createDataFrame([], full)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the greatest batch id for every key (nulls are key values)."""
+    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
+    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", BATCH_COLUMN)
+
+
+def batch_folder_writer(table_dir: str, schema: str | None = None, keys: Sequence[str] | None = None,
+                        snapshot_every: int = SNAPSHOT_EVERY) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to its own folder.
 
     The folder ``batch_id=<n>`` is written once; a batch replayed after a
     restart finds it committed and is skipped, so no row is written twice.
+    With ``schema`` and ``keys`` given, every ``snapshot_every`` batches the
+    latest row per key is also written as ``snapshot=<n>``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         target = f"{table_dir}/{BATCH_COLUMN}={batch_id}"
-        if _committed(batch.sparkSession, target):
-            return
-        batch.write.mode("overwrite").parquet(target)
+        if not _committed(spark, target):
+            batch.write.mode("overwrite").parquet(target)
+        if keys is not None and schema is not None and batch_id > 0 and batch_id % snapshot_every == 0:
+            snapshot = f"{table_dir}/snapshot={batch_id}"
+            if not _committed(spark, snapshot):
+                latest = latest_per_key(read_batches(spark, table_dir, schema, upto=batch_id), keys)
+                latest.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+                    snapshot)
 
     return write
 
@@ -45,14 +111,3 @@ def multi_table_writer(writers: dict[str, Callable[[DataFrame], DataFrame]],
             batch.unpersist()
 
     return write
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """All rows written by :func:`batch_folder_writer`, with their batch id."""
-    return spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table_dir)
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row of the greatest batch id for every key (nulls are key values)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", BATCH_COLUMN)
