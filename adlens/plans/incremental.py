@@ -3,11 +3,10 @@
 For each UTC landing day, in order, only that day's rows are read. The day's
 new (segment, id) pairs pick up the clicks their id already had, and the
 day's clicks go to every segment their id occurs in, so the table after day D
-equals the summary over everything landed up to D. Each day writes its own
-folder once (its new pairs, its clicks per id and the full summary) and then
-a commit marker: a day already committed is skipped, so re-running changes
-nothing, and a restarted job continues with the first uncommitted day. State
-folders are append-only; nothing is rewritten.
+equals the summary over everything landed up to D. Each day's folder (its new
+pairs, its clicks per id and the full summary) appears in one atomic rename:
+a day already there is skipped, so re-running changes nothing, and a
+restarted job continues with the first missing day. Nothing is rewritten.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from adlens import SEGMENT
 from adlens.functions.time import utc_day
 from adlens.operators.clean import clean_clicks, clean_impressions
 from adlens.session import work_dir
+from adlens.sources.atomic import write_tables_once
 from adlens.sources.tables import click_log, impression_log
 
 PAIRS_SCHEMA = "app_id int, country_code string, id string"
@@ -41,7 +41,7 @@ def _committed_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
     days = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("day=") and fs.exists(status.getPath().suffix("/_COMMITTED")):
+        if name.startswith("day="):
             days.append(dt.date.fromisoformat(name[4:]))
     return sorted(days)
 
@@ -90,11 +90,7 @@ def _merge_day(spark: SparkSession, imps: DataFrame, clicks: DataFrame, table_di
         (F.coalesce(F.col("p.revenue"), F.lit(0.0)) + F.coalesce(F.col("d.d_rev"), F.lit(0.0))).alias("revenue"),
         F.when(changed, F.lit(day)).otherwise(F.col("p.updated_day")).alias("updated_day"),
     )
-    new_pairs.write.mode("overwrite").parquet(f"{folder}/pairs")
-    day_clicks.write.mode("overwrite").parquet(f"{folder}/clicks")
-    summary.write.mode("overwrite").parquet(f"{folder}/summary")
-    fs, marker = _fs(spark, f"{folder}/_COMMITTED")
-    fs.create(marker, True).close()
+    write_tables_once(spark, {"pairs": new_pairs, "clicks": day_clicks, "summary": summary}, folder)
 
 
 def landing_days(spark: SparkSession, tables_dir: str) -> list[dt.date]:

@@ -133,7 +133,7 @@ def _attribute(key, batches, state):
         for t, n in per_id.items():
             out.add(ADVERTISER_LEVEL, None, t[:2], t[2], imps=n)
             out.add(SEGMENT_LEVEL, None, t[:2], None, imps=n)
-    if key[0] >= STATE_BUCKETS:
+    if key[0] < 0:
         if out.rows:
             yield out.frame()
         return
@@ -181,12 +181,12 @@ def attribution_deltas(impression_log: DataFrame, click_log: DataFrame,
 
     Ids are grouped into ``state_buckets`` hash buckets, each holding the
     state of its ids, so one Python call serves many ids; choose it so a
-    bucket holds a few hundred ids. Null ids use further buckets by segment.
+    bucket holds a few hundred ids. Null ids use negative buckets by segment.
     """
     buckets = state_buckets or STATE_BUCKETS
     imps = clean_impressions(impression_log)
     id_bucket = F.pmod(F.xxhash64("id"), F.lit(buckets))
-    null_bucket = F.lit(buckets) + F.pmod(F.hash(*SEGMENT, "advertiser_id"), F.lit(NULL_ID_BUCKETS))
+    null_bucket = F.lit(-1) - F.pmod(F.hash(*SEGMENT, "advertiser_id"), F.lit(NULL_ID_BUCKETS))
     imp_rows = imps.select(
         F.col("id").alias("k"),
         F.when(F.col("id").isNull(), null_bucket).otherwise(id_bucket).cast("int").alias("bucket"),

@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adlens.sources.atomic import write_once
+
 BATCH_COLUMN = "batch_id"
 SNAPSHOT_EVERY = 20
 
@@ -77,23 +79,20 @@ def batch_folder_writer(table_dir: str, schema: str | None = None, keys: Sequenc
                         snapshot_every: int = SNAPSHOT_EVERY) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to its own folder.
 
-    The folder ``batch_id=<n>`` is written once; a batch replayed after a
-    restart finds it committed and is skipped, so no row is written twice.
+    The folder ``batch_id=<n>`` is written once, by an atomic rename; a batch
+    replayed after a restart finds it in place and is skipped, so no row is
+    written twice and nothing is overwritten.
     With ``schema`` and ``keys`` given, every ``snapshot_every`` batches the
     latest row per key is also written as ``snapshot=<n>``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{table_dir}/{BATCH_COLUMN}={batch_id}"
-        if not _committed(spark, target):
-            batch.write.mode("overwrite").parquet(target)
+        write_once(batch, f"{table_dir}/{BATCH_COLUMN}={batch_id}")
         if keys is not None and schema is not None and batch_id > 0 and batch_id % snapshot_every == 0:
-            snapshot = f"{table_dir}/snapshot={batch_id}"
-            if not _committed(spark, snapshot):
-                latest = latest_per_key(read_batches(spark, table_dir, schema, upto=batch_id), keys)
-                latest.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-                    snapshot)
+            latest = latest_per_key(read_batches(spark, table_dir, schema, upto=batch_id), keys)
+            write_once(latest.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")),
+                       f"{table_dir}/snapshot={batch_id}")
 
     return write
 
