@@ -163,3 +163,19 @@ def click_propensity_model(impressions: DataFrame, clicks: DataFrame,
             best = min(scored, key=scored.get)
     model = fit(triple_stats(labelled), best)
     return model
+
+
+def recommend_by_expected_revenue(model: DataFrame, k: int = 5) -> DataFrame:
+    """Per segment, the k advertisers with the highest expected revenue per impression.
+
+    Unlike the raw-rate recommendations, an advertiser with a handful of
+    impressions cannot top a segment on one lucky click: its rate is shrunk
+    toward the segment's. Ties go to the lower advertiser id; the null
+    advertiser is ranked but left out of the list.
+    """
+    w = Window.partitionBy(*SEGMENT).orderBy(F.col("expected_revenue").desc_nulls_last(),
+                                             F.col("advertiser_id").asc_nulls_last())
+    top = model.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ordered = F.array_sort(F.collect_list(F.struct("rank", "advertiser_id")))
+    ids = F.array_compact(F.transform(ordered, lambda s: s["advertiser_id"]))
+    return top.groupBy(*SEGMENT).agg(ids.alias("recommended_advertiser_ids"))

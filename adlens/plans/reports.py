@@ -333,3 +333,8 @@ def conflict_detection_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned click probability and expected revenue per app, country and advertiser."""
     return propensity.click_propensity_model(_impressions(spark, tables_dir), _clicks(spark, tables_dir))
+
+
+def propensity_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertisers per segment ranked by the propensity model's expected revenue."""
+    return propensity.recommend_by_expected_revenue(click_propensity_model(spark, tables_dir))

@@ -51,3 +51,12 @@ def test_grid_scoring_equals_single_scoring(spark):
     p_global = 11 / 115
     for m in grid:
         assert losses[m] == pytest.approx(propensity.log_loss(propensity.fit(train, m), held, p_global))
+
+
+def test_expected_revenue_recommendations(spark):
+    model = spark.createDataFrame(
+        [(1, "US", 10, 0.5), (1, "US", 11, 0.7), (1, "US", None, 0.9), (1, "US", 12, 0.7), (2, None, 13, None)],
+        "app_id int, country_code string, advertiser_id int, expected_revenue double")
+    rows = {(r.app_id, r.country_code): r.recommended_advertiser_ids
+            for r in propensity.recommend_by_expected_revenue(model, k=3).collect()}
+    assert rows == {(1, "US"): [11, 12], (2, None): [13]}
