@@ -62,8 +62,13 @@ def rejected_clicks(judged: DataFrame) -> DataFrame:
 
 
 def clean_clicks(log: DataFrame) -> DataFrame:
-    """Accepted clicks: a usable impression id and a finite revenue, typed."""
-    return accepted_clicks(judge_clicks(log))
+    """Accepted clicks: a usable impression id and a finite revenue, typed.
+
+    A null id or revenue is always rejected, so those rows are filtered on
+    the raw columns first, where the filter reaches the Parquet scan.
+    """
+    present = log.where(F.col("impression_id").isNotNull() & F.col("revenue").isNotNull())
+    return accepted_clicks(judge_clicks(present))
 
 
 def click_rejects(log: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.cleaning import NULL_MARKERS
 from adlens.operators import approx, attribution, clean, diagnostics, propensity, quality, recommend, summary
 from adlens.session import work_dir
 from adlens.sources import export
@@ -265,14 +266,30 @@ def clicks_before_impressions(spark: SparkSession, tables_dir: str) -> DataFrame
     return diagnostics.clicks_before_impressions(_impressions(spark, tables_dir), _clicks(spark, tables_dir))
 
 
+def _segment_rows(spark: SparkSession, tables_dir: str, app: int | None, country: str | None) -> DataFrame:
+    """Cleaned impressions, pre-filtered on raw columns where the segment allows.
+
+    A non-null app needs a non-null raw app_id, and a country that is not a
+    null marker equals the raw value exactly; both filters reach the scan.
+    """
+    log = impression_log(spark, tables_dir)
+    if app is not None:
+        log = log.where(F.col("app_id").isNotNull())
+    if country is not None and country.upper() not in NULL_MARKERS:
+        log = log.where(F.col("country_code") == F.lit(country))
+    return clean.clean_impressions(log)
+
+
 def segment_detail(spark: SparkSession, tables_dir: str, app: int | None = 17, country: str | None = "US") -> DataFrame:
     """One segment's impression rows beside the clicks on each."""
-    return diagnostics.segment_detail(_impressions(spark, tables_dir), _clicks(spark, tables_dir), app, country)
+    rows = _segment_rows(spark, tables_dir, app, country)
+    return diagnostics.segment_detail(rows, _clicks(spark, tables_dir), app, country)
 
 
 def segment_clicks(spark: SparkSession, tables_dir: str, app: int | None = 17, country: str | None = "US") -> DataFrame:
     """Accepted clicks on any impression of one segment."""
-    return diagnostics.segment_clicks(_impressions(spark, tables_dir), _clicks(spark, tables_dir), app, country)
+    rows = _segment_rows(spark, tables_dir, app, country)
+    return diagnostics.segment_clicks(rows, _clicks(spark, tables_dir), app, country)
 
 
 # Approximate

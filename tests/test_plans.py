@@ -26,6 +26,13 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<impression_id:string,revenue:string>" in scan
 
 
+def test_filters_reach_the_scan(spark, small_dir):
+    clicks = _plan(reports.clean_clicks(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(impression_id), IsNotNull(revenue)]" in clicks
+    detail = _plan(reports.segment_detail(spark, small_dir))
+    assert "EqualTo(country_code,US)" in detail
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
     plan = _plan(reports.top_advertisers(spark, small_dir))
     assert "WindowGroupLimit" in plan
