@@ -16,6 +16,15 @@ def _impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_impressions(impression_log(spark, tables_dir))
 
 
+def _impressions_with_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned impressions for jobs that only use non-null ids.
+
+    A null raw id stays null when cleaned, so those rows are dropped on the
+    raw column, where the filter reaches the Parquet scan.
+    """
+    return clean.clean_impressions(impression_log(spark, tables_dir).where(F.col("id").isNotNull()))
+
+
 def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_clicks(click_log(spark, tables_dir))
 
@@ -72,22 +81,22 @@ def daily_landing_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids occurring in more than one app and country."""
-    return quality.segment_conflicts(_impressions(spark, tables_dir))
+    return quality.segment_conflicts(_impressions_with_id(spark, tables_dir))
 
 
 def app_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids occurring under more than one app."""
-    return quality.app_conflicts(_impressions(spark, tables_dir))
+    return quality.app_conflicts(_impressions_with_id(spark, tables_dir))
 
 
 def segment_conflict_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every segment of each conflicting id."""
-    return quality.segment_conflict_detail(_impressions(spark, tables_dir))
+    return quality.segment_conflict_detail(_impressions_with_id(spark, tables_dir))
 
 
 def multi_advertiser_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids recorded under more than one advertiser."""
-    return recommend.multi_advertiser_ids(_impressions(spark, tables_dir))
+    return recommend.multi_advertiser_ids(_impressions_with_id(spark, tables_dir))
 
 
 # Attribution
@@ -243,7 +252,7 @@ def clicks_per_id_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impression_repeat_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids per number of impression rows."""
-    return diagnostics.impression_repeat_histogram(_impressions(spark, tables_dir))
+    return diagnostics.impression_repeat_histogram(_impressions_with_id(spark, tables_dir))
 
 
 def top_clicked_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,17 +262,17 @@ def top_clicked_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicked ids that match no impression."""
-    return diagnostics.orphan_clicks(_impressions(spark, tables_dir), _clicks(spark, tables_dir))
+    return diagnostics.orphan_clicks(_impressions_with_id(spark, tables_dir), _clicks(spark, tables_dir))
 
 
 def click_lag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per whole hour after the id's first impression landed."""
-    return diagnostics.click_lag_distribution(_impressions(spark, tables_dir), _clicks(spark, tables_dir))
+    return diagnostics.click_lag_distribution(_impressions_with_id(spark, tables_dir), _clicks(spark, tables_dir))
 
 
 def clicks_before_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks that landed before their impression."""
-    return diagnostics.clicks_before_impressions(_impressions(spark, tables_dir), _clicks(spark, tables_dir))
+    return diagnostics.clicks_before_impressions(_impressions_with_id(spark, tables_dir), _clicks(spark, tables_dir))
 
 
 def _segment_rows(spark: SparkSession, tables_dir: str, app: int | None, country: str | None) -> DataFrame:
@@ -344,7 +353,7 @@ def hourly_reject_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conflict_detection_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conflicting ids with their segment count and detection time."""
-    return diagnostics.conflict_detection_times(_impressions(spark, tables_dir))
+    return diagnostics.conflict_detection_times(_impressions_with_id(spark, tables_dir))
 
 
 def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
