@@ -72,8 +72,8 @@ def run_reports_on_feed(spark: SparkSession, deliveries: DataFrame, out_dir: str
     stats_dir = work_dir(spark, "load-stats")
     stats.write.parquet(stats_dir)
     log.info("per-file load counts: %s", stats_dir)
-    summary = segment_summary(impressions, clicks).persist()
-    recs = recommend_advertisers(impressions, clicks, k).persist()
+    summary = materialize(segment_summary(impressions, clicks), "summary")
+    recs = materialize(recommend_advertisers(impressions, clicks, k), "recommendations")
     export.write_summary(summary, f"{out_dir}/summary.json")
     export.write_recommendations(recs, f"{out_dir}/recommendations.json")
 

@@ -55,7 +55,8 @@ def watch_conflicts(spark: SparkSession, landing_dir: str, out_dir: str, max_fil
 
     Ids are grouped into ``state_buckets`` hash buckets, each holding the
     first landing per segment of its ids, so one Python call serves many ids;
-    choose it so a bucket holds a few hundred ids.
+    choose it so a bucket holds a few hundred ids, and keep it for the life of
+    the checkpoint.
     """
     ship_package(spark)
     imps = clean_impressions(landing_stream(spark, landing_dir, IMPRESSION_LOG_SCHEMA, max_files))

@@ -181,7 +181,8 @@ def attribution_deltas(impression_log: DataFrame, click_log: DataFrame,
 
     Ids are grouped into ``state_buckets`` hash buckets, each holding the
     state of its ids, so one Python call serves many ids; choose it so a
-    bucket holds a few hundred ids. Null ids use negative buckets by segment.
+    bucket holds a few hundred ids, and keep it for the life of the
+    checkpoint. Null ids use negative buckets by segment.
     """
     buckets = state_buckets or STATE_BUCKETS
     imps = clean_impressions(impression_log)
