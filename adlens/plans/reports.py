@@ -9,6 +9,7 @@ from adlens.functions.cleaning import NULL_MARKERS
 from adlens.operators import approx, attribution, clean, diagnostics, propensity, quality, recommend, summary
 from adlens.session import work_dir
 from adlens.sources import export
+from adlens.sources.atomic import write_once
 from adlens.sources.tables import click_log, impression_log
 
 
@@ -41,9 +42,15 @@ def clean_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clicks(spark, tables_dir)
 
 
-def click_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected click rows with raw values and the reason."""
-    return clean.click_rejects(click_log(spark, tables_dir))
+def click_rejects(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Rejected click rows with raw values and the reason, written to a quarantine table.
+
+    The table is written once at ``quarantine_dir`` (by default a new folder
+    under the checkpoint root) and its rows are returned.
+    """
+    path = quarantine_dir or work_dir(spark, "click-quarantine")
+    write_once(clean.click_rejects(click_log(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def click_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
