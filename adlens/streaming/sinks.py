@@ -27,11 +27,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, f"{path}/_SUCCESS")
-    return fs.exists(p)
-
-
 def _folders(spark: SparkSession, table_dir: str, prefix: str) -> list[int]:
     """Numbers of the committed ``<prefix>=<n>`` folders of a table."""
     fs, root = _fs(spark, table_dir)
