@@ -50,18 +50,19 @@ def _watch(key, batches, state):
 
 
 def watch_conflicts(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None,
-                    state_buckets: int = 1024) -> None:
+                    state_buckets: int | None = None) -> None:
     """Append alerts (and later segment counts) to ``out_dir/alerts``.
 
     Ids are grouped into ``state_buckets`` hash buckets, each holding the
     first landing per segment of its ids, so one Python call serves many ids;
-    choose it so a bucket holds a few hundred ids, and keep it for the life of
-    the checkpoint.
+    choose it so a bucket holds a few hundred ids. The first run records it
+    beside the checkpoint and later runs reuse it.
     """
     ship_package(spark)
+    buckets = sinks.pinned_setting(spark, f"{out_dir}/_checkpoints/state_buckets", state_buckets, 1024)
     imps = clean_impressions(landing_stream(spark, landing_dir, IMPRESSION_LOG_SCHEMA, max_files))
     rows = imps.where(F.col("id").isNotNull()).select(
-        F.pmod(F.xxhash64("id"), F.lit(state_buckets)).alias("bucket"),
+        F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket"),
         "id", "app_id", "country_code", F.unix_micros("landed_at").alias("ts"),
     )
     alerts = rows.groupBy("bucket").applyInPandasWithState(

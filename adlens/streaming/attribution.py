@@ -181,8 +181,9 @@ def attribution_deltas(impression_log: DataFrame, click_log: DataFrame,
 
     Ids are grouped into ``state_buckets`` hash buckets, each holding the
     state of its ids, so one Python call serves many ids; choose it so a
-    bucket holds a few hundred ids, and keep it for the life of the
-    checkpoint. Null ids use negative buckets by segment.
+    bucket holds a few hundred ids; ``attribute_continuously`` records it
+    beside the checkpoint on the first run and reuses it. Null ids use
+    negative buckets by segment.
     """
     buckets = state_buckets or STATE_BUCKETS
     imps = clean_impressions(impression_log)
@@ -239,10 +240,11 @@ def attribute_continuously(spark: SparkSession, impressions_dir: str, clicks_dir
     """Keep running totals per segment, advertiser and click hour in ``out_dir/totals``
     and the recommendation list of every segment in ``out_dir/recommendations``."""
     ship_package(spark)
+    buckets = sinks.pinned_setting(spark, f"{out_dir}/_checkpoints/state_buckets", state_buckets, STATE_BUCKETS)
     deltas = attribution_deltas(
         landing_stream(spark, impressions_dir, IMPRESSION_LOG_SCHEMA, max_files),
         landing_stream(spark, clicks_dir, CLICK_LOG_SCHEMA, max_files),
-        state_buckets,
+        buckets,
     )
     totals = deltas.groupBy(*KEYS).agg(
         F.sum("d_impressions").alias("impressions"),

@@ -17,3 +17,14 @@ def test_batch_folders_snapshots_and_replays(spark, tmp_path):
     assert "snapshot=2" in names and "snapshot=4" in names
     as_of_3 = {r.k: r.v for r in sinks.latest_per_key(sinks.read_batches(spark, table, SCHEMA, upto=3), ["k"]).collect()}
     assert as_of_3 == {"a": 3, "b": 2, "c": 4, None: 1}
+
+
+def test_pinned_setting(spark, tmp_path):
+    import pytest
+
+    path = str(tmp_path / "setting")
+    assert sinks.pinned_setting(spark, path, None, 64) == 64
+    assert sinks.pinned_setting(spark, path, None, 128) == 64
+    assert sinks.pinned_setting(spark, path, 64, 128) == 64
+    with pytest.raises(ValueError):
+        sinks.pinned_setting(spark, path, 32, 128)
