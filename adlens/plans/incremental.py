@@ -46,6 +46,18 @@ def _committed_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
     return sorted(days)
 
 
+def _landed_on(day: dt.date):
+    """Rows landed on a UTC day, as a range on landed_at with constant bounds.
+
+    Unlike a filter on a computed date, the range reaches the Parquet scan,
+    so row groups (or date partitions) of other days are skipped.
+    """
+    start = int((dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000)
+    end = start + 86_400_000_000
+    return (F.col("landed_at") >= F.timestamp_micros(F.lit(start))) & (
+        F.col("landed_at") < F.timestamp_micros(F.lit(end)))
+
+
 def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
@@ -60,8 +72,8 @@ def _merge_day(spark: SparkSession, imps: DataFrame, clicks: DataFrame, table_di
         "impression_id").agg(F.sum("clicks").alias("clicks"), F.sum("revenue").alias("revenue"))
     prev_summary = _read(spark, [f"{table_dir}/day={done[-1].isoformat()}/summary"] if done else [], SUMMARY_SCHEMA)
 
-    day_imps = imps.where(utc_day("landed_at") == F.lit(day))
-    day_clicks = clicks.where(utc_day("landed_at") == F.lit(day)).groupBy("impression_id").agg(
+    day_imps = imps.where(_landed_on(day))
+    day_clicks = clicks.where(_landed_on(day)).groupBy("impression_id").agg(
         F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue"))
     day_pairs = day_imps.where(F.col("id").isNotNull()).select(*SEGMENT, "id").distinct()
     pair_key = [day_pairs[c].eqNullSafe(old_pairs[c]) for c in SEGMENT] + [day_pairs["id"] == old_pairs["id"]]
