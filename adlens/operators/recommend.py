@@ -155,6 +155,12 @@ def recommendations_as_of(impressions: DataFrame, clicks: DataFrame, cutoffs: Se
     """
     scope = ["as_of"]
     dims = [*SEGMENT, "advertiser_id"]
+    if not cutoffs:
+        return impressions.sparkSession.createDataFrame(
+            [], "as_of timestamp, app_id int, country_code string, recommended_advertiser_ids array<int>")
+    # Rows landed after the last cutoff count nowhere; a constant bound reaches the scan.
+    before_last = F.col("landed_at") < F.timestamp_micros(F.lit(int(max(cutoffs))))
+    impressions, clicks = impressions.where(before_last), clicks.where(before_last)
     first = _first_cutoff(cutoffs)
     imp = impressions.groupBy(*dims, "id", first.alias("first")).agg(F.count(F.lit(1)).alias("n"))
     imp = imp.where(F.col("first") < len(cutoffs))
