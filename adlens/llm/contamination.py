@@ -23,7 +23,7 @@ UNITS = (
 ).split()
 MARK = "\x01"  # starts a slot: mark, type letter, value
 NAME = r"\p{Lu}(?<=[^.!?:|\s]\s\p{Lu})\p{Ll}+"
-NUMBER = r"(?<![\p{L}\p{N}])\d[\d.,]*(?<=\d)"
+NUMBER = r"\d(?<![\p{L}\p{N}]\d)[\d.,]*(?<=\d)"
 UNIT = rf"({MARK}n[\d.,]+\s*)({'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])"
 GAP = rf"(?:[^\p{{L}}\p{{N}}{MARK}.,]|[.,](?!\p{{N}}))+"
 
@@ -32,7 +32,7 @@ def template_words(text: Column) -> Column:
     """The words of ``text`` without case and punctuation; a slot is a mark, the letter of its type and its value."""
     marked = F.regexp_replace(F.translate(text, MARK, " "), NAME, f"{MARK}p$0")
     marked = F.regexp_replace(F.lower(marked), NUMBER, f"{MARK}n$0")
-    marked = F.when(marked.contains(f"{MARK}n"), F.regexp_replace(marked, UNIT, f"$1 {MARK}u$2")).otherwise(marked)
+    marked = F.regexp_replace(marked, UNIT, f"$1 {MARK}u$2")
     return F.filter(F.split(marked, GAP), lambda word: word != "")
 
 
@@ -42,16 +42,18 @@ def template_runs(texts: DataFrame, key: str, window: int, slots: int) -> DataFr
     ``run`` is the hash of the template words, ``slots`` the values in the slots.
     """
     is_slot = lambda word: word.startswith(MARK)
-    words = texts.select(key, template_words(F.coalesce("text", F.lit(""))).alias("words")).where(F.size("words") >= window)
+    # filters on the arrays, and those that a plain explode adds, would compute the words again for each use
+    words = texts.select(key, template_words(F.coalesce("text", F.lit(""))).alias("words"))
     hashed = words.select(
         key, "words",
         F.transform("words", lambda w: F.xxhash64(F.when(is_slot(w), F.substring(w, 1, 2)).otherwise(w))).alias("hashes"),
         F.exists("words", is_slot).alias("any"),
     )
-    held = F.when(F.col("any"), F.transform(F.sequence(F.lit(1), F.size("words") - window + 1), lambda i: F.filter(F.slice("words", i, window), is_slot)))
-    runs = F.transform(F.sequence(F.lit(1), F.size("hashes") - window + 1), lambda i: F.xxhash64(F.slice("hashes", i, window)))
-    zipped = hashed.select(key, F.posexplode(F.arrays_zip(runs.alias("run"), F.coalesce(held, F.array().cast("array<array<string>>")).alias("slots"))).alias("place", "at"))
-    return zipped.select(key, "place", "at.run", F.coalesce("at.slots", F.array().cast("array<string>")).alias("slots")).where(F.size("slots") <= slots)
+    starts = F.sequence(F.lit(1), F.size("words") - window + 1)
+    held = lambda i: F.when(F.col("any"), F.filter(F.slice("words", i, window), is_slot)).otherwise(F.array().cast("array<string>"))
+    runs = F.when(F.size("words") >= window, F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice("hashes", i, window)).alias("run"), held(i).alias("slots"))))
+    placed = hashed.select(key, F.posexplode_outer(runs).alias("place", "at"))
+    return placed.select(key, "place", "at.run", "at.slots").where(F.size("slots") <= slots).where("run is not null")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slots: int = SLOTS) -> DataFrame:

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding, with work shared between words that begin alike.
 
-A text is cut into marked words: white space becomes a mark at the start of
-the next word, and no piece reaches across such a start. The distinct words of
+A text is cut into marked words: blanks become marks at the start of the next
+word, and no piece reaches from one word into another. The distinct words of
 a batch are sorted, which lines them up as a depth-first walk through a trie.
 Each step of the forward pass keeps, for every prefix, the piece that its
 segmentation ends with; a word reuses all steps of the prefix it shares with
@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 from adlens.session import ship_package
 
 SPACE = "▁"  # stands for a blank in pieces
-KNOWN_WORDS = 300_000  # encoded words that a task remembers
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"  # of the Latin script, as ranges
+KNOWN_WORDS = 600_000  # encoded words that a task remembers
 CHARACTERS = 4_000_000  # of texts whose words are sorted together
 
 
@@ -51,9 +52,12 @@ class PieceModel:
             self.text_of[i] = bytes([value])
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
-        # no piece holds a mark after another character; where none holds a line break either, words end there too
-        line = "" if any("\n" in piece for piece in self.scores) else "\n"
-        self.words = re.compile(f"{SPACE}*[^{SPACE}{line}]+|{SPACE}+|\n")
+        # merging stops where no piece reaches across: at a mark, and mostly at line breaks and beside runs of letters
+        inner = f"[^{SPACE}\n{LETTERS}]"
+        if any(re.search(f"\n|[{LETTERS}]{inner}|{inner}[{LETTERS}]", piece) for piece in self.scores):
+            self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        else:
+            self.words = re.compile(f"{SPACE}*(?:[{LETTERS}]+|{inner}+)|{SPACE}+|\n")
 
     def merged(self, text: str) -> list[str]:
         """Pieces of ``text`` by merging: always the two neighbours whose union scores highest, from the left."""
@@ -80,16 +84,19 @@ class PieceModel:
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each of the distinct ``words`` with its ids as 32-bit integers, in sorted order."""
+        scores, apart, longest = self.scores, self.apart, self.longest
         last = [""]  # for each prefix of the current word, the piece it ends with
         before = ""
         for word in sorted(words):
             del last[len(commonprefix((before, word))) + 1 :]
             for end in range(len(last), len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(max(0, end - longest), end):
                     piece = word[start:end]
-                    if (piece in self.scores or end - start == 1) and self.stay_apart(last[start], piece):
-                        last.append(piece)
-                        break
+                    if piece in scores or start == end - 1:
+                        fits = apart.get((last[start], piece))
+                        if self.stay_apart(last[start], piece) if fits is None else fits:
+                            last.append(piece)
+                            break
             found, end = [], len(word)
             while end:
                 found.append(self._ids_of(last[end]))

@@ -131,7 +131,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     found, _ = save(texts.select(*here, "text").mapInArrow(path_rows, "doc long, sum int, place long, anchor long, body long"), "paths")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("body").alias("low"), F.max("body").alias("high")).where("n > 1")
-    shared, _ = save(found.select("doc", "sum", "place", "anchor").join(anchors.selectExpr("anchor", "low <> high as branches"), "anchor").drop("anchor"), "shared")
+    # dealt out anew, a counted side lets adaptive joins split a very common anchor or edge
+    anchors = anchors.selectExpr("anchor", "low <> high as branches").repartition("branches", "anchor")
+    shared, _ = save(found.select("doc", "sum", "place", "anchor").join(anchors, "anchor").drop("anchor"), "shared")
 
     def edge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +153,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = texts.withColumns({"doc": here[0], "sum": here[1]})
     opened = shared.where("branches").groupBy("doc", "sum").agg(F.collect_list("place").alias("places"))
     edges = texts.join(opened, ["doc", "sum"], "left").mapInArrow(edge_rows, "doc long, sum int, start long, first long, second long")
-    repeated = edges.groupBy("first", "second").count().where("count > 1").select("first", "second")
+    repeated = edges.groupBy("first", "second").count().where("count > 1").select("first", "second").repartition("second")
     single = edges.join(repeated, ["first", "second"]).select("doc", "sum", (F.col("start") * (1 << SIZE_BITS) + 1).alias("place"))
     covered = shared.where("not branches").select("doc", "sum", "place").union(single).groupBy("doc", "sum").agg(F.collect_list("place").alias("places"))
 

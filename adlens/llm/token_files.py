@@ -13,6 +13,7 @@ has succeeded, and they can live in any store that Spark writes to.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,36 +28,53 @@ from adlens.session import ship_package
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20  # a chunk is closed once it has so many; one document is never divided
 PLANES = 4  # bytes of an id
-KNOWN_WORDS = 400_000  # encoded words that a task remembers
+KNOWN_WORDS = 600_000  # encoded words that a task remembers
+TEXTS = 500  # texts whose words are looked up together
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
 CHUNKS = "shard int, chunk int, first long, doc_ids array<long>, sizes array<int>, index array<int>, data binary"
 
 
-class WordEncoder(dict):
-    """Ids of words, as little-endian 32-bit integers, encoded when first asked for.
+class WordEncoder:
+    """Ids of texts, as little-endian 32-bit integers; each distinct word is encoded once.
 
-    Holds for tokenizers that never join text across white space, such as
-    ``word_bpe_49k.json``, and that ignore the case of A-Z.
+    Holds for tokenizers that never join text across white space or between a
+    letter and punctuation, such as ``word_bpe_49k.json``, and that ignore the
+    case of A-Z.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def __missing__(self, word: bytes) -> bytes:
-        return self.setdefault(word, self._encode(word.decode()))
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: bytes) -> bytes:
-        """Ids of UTF-8 ``text``; texts that spell out a special token go to the tokenizer whole."""
-        if any(token in text for token in self.special):
-            return self._encode(text.decode())
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.lower().split()))
+        self.known: dict[bytes, bytes] = {}
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of ``words``; a word with punctuation behind its last letter is put together from both."""
+        joined = {}
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if stem and stem != word and stem.decode()[-1].isalpha():
+                joined[word] = stem, word[len(stem) :]
+        plain = list((words - joined.keys()).union(*joined.values()) - self.known.keys())
+        self.known.update(zip(plain, self._encode(plain)))
+        self.known.update({word: self.known[stem] + self.known[rest] for word, (stem, rest) in joined.items()})
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of each UTF-8 text; texts that spell out a special token go to the tokenizer whole."""
+        for start in range(0, len(texts), TEXTS):
+            portion = texts[start : start + TEXTS]
+            words = [None if any(token in text for token in self.special) else text.lower().split() for text in portion]
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
+            self._learn({word for own in words if own for word in own} - self.known.keys())
+            for text, own in zip(portion, words):
+                yield self._encode([text])[0] if own is None else b"".join(map(self.known.__getitem__, own))
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -112,9 +130,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
             return pa.RecordBatch.from_pylist([row], SCHEMA)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(texts)):
                 doc_ids.append(doc_id)
-                parts.append(encode(text or b"") + end)
+                parts.append(ids + end)
                 held += len(parts[-1]) // PLANES
                 if held >= CHUNK_IDS:
                     yield close()
