@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.llm.scratch import small_side
+
 WINDOW = 8  # template words in a run
 SLOTS = 3  # of them, slots at most: more would match by chance
 BROADCAST_ROWS = 2_000_000  # benchmark runs up to here (at 8 bytes each) are sent to every executor
@@ -67,9 +69,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, sl
     """
     items = template_runs(benchmark.where("item_id is not null").select("item_id", "text").distinct(), "item_id", window, slots)
     items = items.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-    keys = items.select("run").distinct()
-    if keys.count() <= BROADCAST_ROWS:
-        keys = F.broadcast(keys)
+    keys = small_side(items.select("run").distinct(), BROADCAST_ROWS)
     found = template_runs(docs.where("doc_id is not null").select("doc_id", "text"), "doc_id", window, slots).join(keys, "run", "left_semi")
     pairs = found.join(items, "run").select(
         "doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "place",

@@ -117,16 +117,6 @@ class PieceModel:
         return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-_MODELS: dict[str, PieceModel] = {}
-
-
-def piece_model(path: str) -> PieceModel:
-    """The model in a file, kept by the Python process between tasks."""
-    if path not in _MODELS:
-        _MODELS[path] = PieceModel(path)
-    return _MODELS[path]
-
-
 def _portions(texts: list[str | None]) -> Iterator[list[str]]:
     """``texts`` in groups of about CHARACTERS, null ones as empty."""
     held, size = [], 0
@@ -150,7 +140,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     schema = T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_model(model)
+        encoder = PieceModel(model)
         for batch in batches:
             done = 0
             for texts in _portions(batch.column("text").to_pylist()):
@@ -175,7 +165,7 @@ def decode(tokens: DataFrame, model: str) -> DataFrame:
     schema = T.StructType([*tokens.schema.fields, T.StructField("decoded", T.StringType())])
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = piece_model(model)
+        decoder = PieceModel(model)
         for batch in batches:
             texts = [decoder.decode(ids.values.to_pylist()) if ids.is_valid else "" for ids in batch.column("ids")]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], schema.names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.session import work_dir
 
@@ -18,3 +19,8 @@ def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``save`` returned, once nothing reads it any more."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def small_side(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcasting if it has at most ``rows`` rows; otherwise as it is, for a shuffled join."""
+    return F.broadcast(df) if df.count() <= rows else df

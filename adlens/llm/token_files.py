@@ -77,16 +77,6 @@ class WordEncoder:
                 yield self._encode([text])[0] if own is None else b"".join(map(self.known.__getitem__, own))
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file, kept by the Python process between tasks."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
-
-
 def pack(ids: np.ndarray) -> tuple[list[int], bytes]:
     """The size of each compressed plane, block by block, and the planes."""
     packer = zstandard.ZstdCompressor(level=3)
@@ -119,7 +109,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, chunk, first = TaskContext.get().partitionId(), 0, 0
-        encode = encoder(tokenizer).encode
+        encode = WordEncoder(tokenizer).encode
         doc_ids, parts, held = [], [], 0
 
         def close() -> pa.RecordBatch:
