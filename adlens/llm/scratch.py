@@ -15,6 +15,12 @@ def save(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder in any store that Spark writes to."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``save`` returned, once nothing reads it any more."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

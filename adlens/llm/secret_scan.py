@@ -91,7 +91,8 @@ def find_secrets(versions: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: D
 
     Findings come from this scan and from ``ledger``, if given, for the rule
     versions in ``rules``. Every row of ``versions`` is returned, with an
-    empty list if its text holds nothing.
+    empty list if its text holds nothing; older columns of these two names are
+    replaced.
     """
     held, fresh = scan(versions, rules, ledger)
     known = fresh if ledger is None else fresh.unionByName(ledger.select(fresh.columns)).dropDuplicates(["blob", "kind", "version"])
@@ -100,7 +101,7 @@ def find_secrets(versions: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: D
     rows = rows.select("blob", "kind", "order", F.inline("spans")).groupBy("blob").agg(
         F.array_sort(F.collect_list(F.struct("start", "order", "kind", "end"))).alias("found")
     )
-    return held.join(rows, "blob", "left").withColumn("found", F.coalesce("found", F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")))
+    return held.drop("found").join(rows, "blob", "left").withColumn("found", F.coalesce("found", F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")))
 
 
 def redact(text: Column, found: Column, mark: str = "[secret]") -> Column:

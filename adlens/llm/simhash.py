@@ -123,9 +123,8 @@ def _links(distinct: DataFrame, max_bits: int, bucket_rows: int) -> DataFrame:
         ready = small if ready is None else ready.union(small)
         finer = [(_signed(m), _signed(m | block)) for m in masks for block in _blocks(full & ~m, max_bits + 1)]
         masks = sorted({fine & full for _, fine in finer})
-        pending = pending.join(crowded, ["mask", "shared"], "left_semi").join(
-            F.broadcast(spark.createDataFrame(finer, "mask long, finer long")), "mask"
-        ).select("bits", F.col("finer").alias("mask")).distinct()
+        divided = pending.join(crowded, ["mask", "shared"], "left_semi").join(spark.createDataFrame(finer, "mask long, finer long"), "mask")
+        pending, _ = save(divided.select("bits", F.col("finer").alias("mask")).distinct(), "buckets")
     placed = ready.select("mask", "shared", "bits").repartition("mask", "shared").sortWithinPartitions("mask", "shared")
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.scratch import make_folder
 from adlens.session import ship_package
 
 ARCHIVE_BYTES = 32 << 20  # an archive is closed once it has so many
@@ -64,6 +65,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_by
     archives under the same names, each in one move.
     """
     ship_package(pages.sparkSession)
+    make_folder(pages.sparkSession, path)
     payload = F.coalesce("html", F.lit(""))
     size, key = F.octet_length(payload), F.sha2(payload, 256)
     marked = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("html"), key.alias("key"))
@@ -74,7 +76,6 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archive_by
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         task = TaskContext.get()
-        store.create_dir(root, recursive=True)
         parts, held, number, records, last = [], 0, 0, 0, None
 
         def close() -> None:
