@@ -3,17 +3,20 @@
 For each UTC landing day, in order, only that day's rows are read. The day's
 new (segment, id) pairs pick up the clicks their id already had, and the
 day's clicks go to every segment their id occurs in, so the table after day D
-equals the summary over everything landed up to D. Each day's folder (its new
-pairs, its clicks per id and the full summary) appears in one atomic rename:
-a day already there is skipped, so re-running changes nothing, and a
-restarted job continues with the first missing day. Nothing is rewritten.
+equals the summary over everything landed up to D. Each merge's folder (its
+new pairs, its clicks per id, the full summary and a note of the rows merged)
+appears in one atomic rename, and nothing is rewritten.
+
+A day may still be open when it is merged. The note tells how many of its
+rows were there and when the last one landed; the next run merges the rows
+that landed since as a further part of the day, and skips days without any.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens import SEGMENT
@@ -26,6 +29,7 @@ from adlens.sources.tables import click_log, impression_log
 PAIRS_SCHEMA = "app_id int, country_code string, id string"
 CLICKS_SCHEMA = "impression_id string, clicks bigint, revenue double"
 SUMMARY_SCHEMA = "app_id int, country_code string, impressions bigint, clicks bigint, revenue double, updated_day date"
+NOTE_SCHEMA = "day date, n bigint, last bigint"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,28 +38,28 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _committed_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
+def _merges(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of the committed merges, in order."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
-    days = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("day="):
-            days.append(dt.date.fromisoformat(name[4:]))
-    return sorted(days)
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    return [f"{table_dir}/{name}" for name in sorted(names) if name.startswith("merge=")]
 
 
-def _landed_on(day: dt.date):
-    """Rows landed on a UTC day, as a range on landed_at with constant bounds.
+def _landed(after: int | None, upto: int, day: dt.date) -> Column:
+    """Rows landed on a UTC day after one moment and up to another, as a range on landed_at with constant bounds.
 
     Unlike a filter on a computed date, the range reaches the Parquet scan,
     so row groups (or date partitions) of other days are skipped.
     """
-    start = int((dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000)
-    end = start + 86_400_000_000
-    return (F.col("landed_at") >= F.timestamp_micros(F.lit(start))) & (
-        F.col("landed_at") < F.timestamp_micros(F.lit(end)))
+    start = F.timestamp_micros(F.lit(_micros(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))))
+    later = F.col("landed_at") >= start if after is None else F.col("landed_at") > F.timestamp_micros(F.lit(after))
+    return later & (F.col("landed_at") <= F.timestamp_micros(F.lit(upto)))
+
+
+def _micros(moment: dt.datetime) -> int:
+    return (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
 
 
 def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
@@ -65,15 +69,17 @@ def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
 
 
 def _merge_day(spark: SparkSession, imps: DataFrame, clicks: DataFrame, table_dir: str, day: dt.date,
-               done: list[dt.date]) -> None:
-    folder = f"{table_dir}/day={day.isoformat()}"
-    old_pairs = _read(spark, [f"{table_dir}/day={d.isoformat()}/pairs" for d in done], PAIRS_SCHEMA)
-    old_clicks = _read(spark, [f"{table_dir}/day={d.isoformat()}/clicks" for d in done], CLICKS_SCHEMA).groupBy(
+               note: DataFrame) -> None:
+    """Merge the rows ``imps`` and ``clicks``, all landed on ``day``."""
+    done = _merges(spark, table_dir)
+    folder = f"{table_dir}/merge={len(done):06d}"
+    old_pairs = _read(spark, [f"{merge}/pairs" for merge in done], PAIRS_SCHEMA)
+    old_clicks = _read(spark, [f"{merge}/clicks" for merge in done], CLICKS_SCHEMA).groupBy(
         "impression_id").agg(F.sum("clicks").alias("clicks"), F.sum("revenue").alias("revenue"))
-    prev_summary = _read(spark, [f"{table_dir}/day={done[-1].isoformat()}/summary"] if done else [], SUMMARY_SCHEMA)
+    prev_summary = _read(spark, [f"{merge}/summary" for merge in done[-1:]], SUMMARY_SCHEMA)
 
-    day_imps = imps.where(_landed_on(day))
-    day_clicks = clicks.where(_landed_on(day)).groupBy("impression_id").agg(
+    day_imps = imps
+    day_clicks = clicks.groupBy("impression_id").agg(
         F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue"))
     day_pairs = day_imps.where(F.col("id").isNotNull()).select(*SEGMENT, "id").distinct()
     pair_key = [day_pairs[c].eqNullSafe(old_pairs[c]) for c in SEGMENT] + [day_pairs["id"] == old_pairs["id"]]
@@ -102,32 +108,51 @@ def _merge_day(spark: SparkSession, imps: DataFrame, clicks: DataFrame, table_di
         (F.coalesce(F.col("p.revenue"), F.lit(0.0)) + F.coalesce(F.col("d.d_rev"), F.lit(0.0))).alias("revenue"),
         F.when(changed, F.lit(day)).otherwise(F.col("p.updated_day")).alias("updated_day"),
     )
-    write_tables_once(spark, {"pairs": new_pairs, "clicks": day_clicks, "summary": summary}, folder)
+    write_tables_once(spark, {"pairs": new_pairs, "clicks": day_clicks, "summary": summary, "note": note}, folder)
+
+
+def _landings(spark: SparkSession, tables_dir: str) -> dict[dt.date, tuple[int, int]]:
+    """For each UTC landing day of both logs, in order: its rows, and when the last one landed (one small aggregation)."""
+    rows = impression_log(spark, tables_dir).select("landed_at").unionByName(click_log(spark, tables_dir).select("landed_at"))
+    days = rows.groupBy(utc_day("landed_at").alias("day")).agg(F.count("*").alias("n"), F.unix_micros(F.max("landed_at")).alias("last"))
+    return {r.day: (r.n, r["last"]) for r in days.orderBy("day").collect()}
 
 
 def landing_days(spark: SparkSession, tables_dir: str) -> list[dt.date]:
-    """UTC landing days of both logs, in order (one small aggregation)."""
-    days = impression_log(spark, tables_dir).select(utc_day("landed_at").alias("day")).unionByName(
-        click_log(spark, tables_dir).select(utc_day("landed_at").alias("day"))).distinct()
-    return sorted(r.day for r in days.collect())
+    """UTC landing days of both logs, in order."""
+    return list(_landings(spark, tables_dir))
+
+
+def merged_days(spark: SparkSession, table_dir: str) -> dict[dt.date, tuple[int, int]]:
+    """For each merged day: the rows merged so far, and when the last of them landed."""
+    notes = _read(spark, [f"{merge}/note" for merge in _merges(spark, table_dir)], NOTE_SCHEMA)
+    days = notes.groupBy("day").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
+    return {r.day: (r.n, r["last"]) for r in days.orderBy("day").collect()}
 
 
 def merge_days(spark: SparkSession, tables_dir: str, table_dir: str, until: dt.date | None = None) -> None:
-    """Merge every landing day not yet in the table, up to ``until`` inclusive."""
-    imps = clean_impressions(impression_log(spark, tables_dir))
-    clicks = clean_clicks(click_log(spark, tables_dir))
-    done = _committed_days(spark, table_dir)
-    for day in landing_days(spark, tables_dir):
-        if (until is not None and day > until) or day in done:
+    """Merge all rows not yet in the table that landed up to the day ``until``, inclusive.
+
+    Raises ``ValueError`` if a day's rows changed other than by later
+    landings, as the table could not be brought in line any more.
+    """
+    logs = impression_log(spark, tables_dir), click_log(spark, tables_dir)
+    merged = merged_days(spark, table_dir)
+    for day, (rows, last) in _landings(spark, tables_dir).items():
+        known, after = merged.get(day, (0, None))
+        if (until is not None and day > until) or rows == known:
             continue
-        _merge_day(spark, imps, clicks, table_dir, day, [d for d in done if d < day])
-        done = sorted(done + [day])
+        imps, clicks = (log.where(_landed(after, last, day)) for log in logs)
+        if known and imps.count() + clicks.count() != rows - known:
+            raise ValueError(f"rows landed on {day} before its last merge have been added or removed since")
+        note = spark.createDataFrame([(day, rows - known, last)], NOTE_SCHEMA)
+        _merge_day(spark, clean_impressions(imps), clean_clicks(clicks), table_dir, day, note)
 
 
 def read_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table as of its last committed day."""
-    done = _committed_days(spark, table_dir)
-    return _read(spark, [f"{table_dir}/day={done[-1].isoformat()}/summary"] if done else [], SUMMARY_SCHEMA)
+    """The table as of its last merge."""
+    done = _merges(spark, table_dir)
+    return _read(spark, [f"{merge}/summary" for merge in done[-1:]], SUMMARY_SCHEMA)
 
 
 def incremental_summary_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -28,14 +28,14 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _folders(spark: SparkSession, table_dir: str, prefix: str) -> list[int]:
-    """Numbers of the committed ``<prefix>=<n>`` folders of a table."""
+    """Numbers of the ``<prefix>=<n>`` folders of a table; the rename that makes one appear commits it."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith(prefix + "="):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 

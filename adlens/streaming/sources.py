@@ -7,8 +7,13 @@ the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 IMPRESSION_LOG_SCHEMA = (
     "id string, app_id string, advertiser_id string, country_code string, "
     "source_file string, record_no bigint, landed_at timestamp"
@@ -36,3 +41,14 @@ def run_until_caught_up(writer) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB rather than in executor memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)

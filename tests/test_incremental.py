@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from adlens.plans import incremental, reports
 from tests.compare import _close, normalise
 
@@ -8,7 +10,7 @@ def test_restart_and_rerun(spark, small_dir, tmp_path):
     table = str(tmp_path / "summary")
     days = incremental.landing_days(spark, small_dir)
     incremental.merge_days(spark, small_dir, table, until=days[len(days) // 2])
-    assert incremental._committed_days(spark, table) == days[: len(days) // 2 + 1]
+    assert list(incremental.merged_days(spark, table)) == days[: len(days) // 2 + 1]
     incremental.merge_days(spark, small_dir, table)
     first = normalise([tuple(r) for r in incremental.read_summary(spark, table).collect()])
     incremental.merge_days(spark, small_dir, table)
@@ -18,3 +20,30 @@ def test_restart_and_rerun(spark, small_dir, tmp_path):
     assert len(first) == len(batch)
     assert all(_close(a[:5], b) for a, b in zip(first, batch))
     assert all(isinstance(r[5], dt.date) for r in first)
+
+
+def test_rows_landing_after_a_days_merge_are_counted(spark, tmp_path):
+    utc = dt.timezone.utc
+    imps, clicks = [], []
+
+    def land(rows, name, schema):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(str(tmp_path / f"{name}.parquet"))
+
+    def merge():
+        land(imps, "impression_log", "id string, app_id string, advertiser_id string, country_code string, source_file string, record_no bigint, landed_at timestamp")
+        land(clicks, "click_log", "impression_id string, revenue string, source_file string, record_no bigint, landed_at timestamp")
+        incremental.merge_days(spark, str(tmp_path), str(tmp_path / "table"))
+        return {(r.app_id, r.country_code): (r.impressions, r.clicks, r.revenue, r.updated_day) for r in incremental.read_summary(spark, str(tmp_path / "table")).collect()}
+
+    first, second = dt.date(2026, 3, 5), dt.date(2026, 3, 6)
+    at = lambda day, hour: dt.datetime(day.year, day.month, day.day, hour, tzinfo=utc)
+    imps += [("a", "1", "7", "DE", "f", 1, at(first, 8)), ("b", "2", "7", "DE", "f", 2, at(first, 8))]
+    assert merge() == {(1, "DE"): (1, 0, 0.0, first), (2, "DE"): (1, 0, 0.0, first)}
+    imps.append(("a", "1", "7", "DE", "g", 1, at(first, 15)))
+    clicks.append(("a", "0.5", "c", 1, at(second, 1)))
+    expected = {(1, "DE"): (2, 1, 0.5, second), (2, "DE"): (1, 0, 0.0, first)}
+    assert merge() == expected
+    assert merge() == expected  # nothing landed since
+    imps.append(("b", "2", "7", "DE", "late", 1, at(first, 3)))
+    with pytest.raises(ValueError):
+        merge()

@@ -19,6 +19,16 @@ def test_batch_folders_snapshots_and_replays(spark, tmp_path):
     assert as_of_3 == {"a": 3, "b": 2, "c": 4, None: 1}
 
 
+def test_batches_without_success_files_are_read(spark, tmp_path):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        sinks.batch_folder_writer(str(tmp_path / "table"))(spark.createDataFrame([("a", 1)], SCHEMA), 0)
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert sinks.read_batches(spark, str(tmp_path / "table"), SCHEMA).count() == 1
+
+
 def test_pinned_setting(spark, tmp_path):
     import pytest
 
