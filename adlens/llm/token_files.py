@@ -28,7 +28,7 @@ from adlens.session import ship_package
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20  # a chunk is closed once it has so many; one document is never divided
 PLANES = 4  # bytes of an id
-KNOWN_WORDS = 600_000  # encoded words that a task remembers
+KNOWN_WORDS = 900_000  # encoded words that a process remembers
 TEXTS = 500  # texts whose words are looked up together
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
 CHUNKS = "shard int, chunk int, first long, doc_ids array<long>, sizes array<int>, index array<int>, data binary"
@@ -77,6 +77,14 @@ class WordEncoder:
                 yield self._encode([text])[0] if own is None else b"".join(map(self.known.__getitem__, own))
 
 
+_ENCODERS: dict[str, WordEncoder] = {}
+
+
+def encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file; a Python process keeps it, and the words it knows, for its next tasks."""
+    return _ENCODERS.get(path) or _ENCODERS.setdefault(path, WordEncoder(path))
+
+
 def pack(ids: np.ndarray) -> tuple[list[int], bytes]:
     """The size of each compressed plane, block by block, and the planes."""
     packer = zstandard.ZstdCompressor(level=3)
@@ -109,7 +117,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, chunk, first = TaskContext.get().partitionId(), 0, 0
-        encode = WordEncoder(tokenizer).encode
+        encode = encoder(tokenizer).encode
         doc_ids, parts, held = [], [], 0
 
         def close() -> pa.RecordBatch:
