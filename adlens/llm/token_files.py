@@ -14,6 +14,7 @@ has succeeded, and they can live in any store that Spark writes to.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,14 +53,14 @@ class WordEncoder:
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (encoding.ids for encoding in found)]
 
     def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of ``words``; a word with punctuation behind its last letter is put together from both."""
         joined = {}
         for word in words:
             stem = word.rstrip(PUNCTUATION)
-            if stem and stem != word and stem.decode()[-1].isalpha():
+            if stem and stem != word and (97 <= stem[-1] <= 122 or stem.decode()[-1].isalpha()):  # a to z first
                 joined[word] = stem, word[len(stem) :]
         plain = list((words - joined.keys()).union(*joined.values()) - self.known.keys())
         self.known.update(zip(plain, self._encode(plain)))
@@ -72,7 +73,7 @@ class WordEncoder:
             words = [None if any(token in text for token in self.special) else text.lower().split() for text in portion]
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-            self._learn({word for own in words if own for word in own} - self.known.keys())
+            self._learn(set().union(*filter(None, words)) - self.known.keys())
             for text, own in zip(portion, words):
                 yield self._encode([text])[0] if own is None else b"".join(map(self.known.__getitem__, own))
 
