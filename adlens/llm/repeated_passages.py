@@ -18,7 +18,6 @@ and words are removed there.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
