@@ -22,6 +22,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -47,9 +48,10 @@ class PieceModel:
         self.longest = max(map(len, self.scores))
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if model.is_byte(i)}
         self.ids = {self.pieces[i]: (i,) for i in plain}
-        self.text_of = [piece.replace(SPACE, " ").encode() if piece in self.scores else b"" for piece in self.pieces]
+        text_of = [piece.replace(SPACE, " ").encode() if piece in self.scores else b"" for piece in self.pieces]
         for value, i in self.bytes.items():
-            self.text_of[i] = bytes([value])
+            text_of[i] = bytes([value])
+        self.text_of = pa.array(text_of, pa.binary())
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         # merging stops where no piece reaches across: at a mark, and mostly at line breaks and beside runs of letters
@@ -112,9 +114,14 @@ class PieceModel:
         self.known.update(self.encode_words(set(chain.from_iterable(marked)).difference(self.known)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in marked]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``encode`` was given; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that ``encode`` was given; bytes that are no UTF-8 become replacement characters."""
+        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.text_of.take(ids.values)), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
+        return pc.if_else(ids.is_valid(), pc.utf8_slice_codeunits(texts, 1), "")
 
 
 def _portions(texts: list[str | None]) -> Iterator[list[str]]:
@@ -167,7 +174,6 @@ def decode(tokens: DataFrame, model: str) -> DataFrame:
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = PieceModel(model)
         for batch in batches:
-            texts = [decoder.decode(ids.values.to_pylist()) if ids.is_valid else "" for ids in batch.column("ids")]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], schema.names)
+            yield pa.record_batch([*batch.columns, decoder.decode(batch.column("ids"))], schema.names)
 
     return tokens.mapInArrow(of, schema)
