@@ -62,7 +62,7 @@ class WordEncoder:
             stem = word.rstrip(PUNCTUATION)
             if stem and stem != word and (97 <= stem[-1] <= 122 or stem.decode()[-1].isalpha()):  # a to z first
                 joined[word] = stem, word[len(stem) :]
-        plain = list((words - joined.keys()).union(*joined.values()) - self.known.keys())
+        plain = list(words.difference(joined).union(*joined.values()).difference(self.known))
         self.known.update(zip(plain, self._encode(plain)))
         self.known.update({word: self.known[stem] + self.known[rest] for word, (stem, rest) in joined.items()})
 
@@ -73,7 +73,7 @@ class WordEncoder:
             words = [None if any(token in text for token in self.special) else text.lower().split() for text in portion]
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-            self._learn(set().union(*filter(None, words)) - self.known.keys())
+            self._learn(set().union(*filter(None, words)).difference(self.known))
             for text, own in zip(portion, words):
                 yield self._encode([text])[0] if own is None else b"".join(map(self.known.__getitem__, own))
 
