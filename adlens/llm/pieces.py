@@ -30,8 +30,9 @@ from adlens.session import ship_package
 
 SPACE = "▁"  # stands for a blank in pieces
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"  # of the Latin script, as ranges
-KNOWN_WORDS = 600_000  # encoded words that a task remembers
+KNOWN_WORDS = 300_000  # encoded words that a task remembers
 CHARACTERS = 4_000_000  # of texts whose words are sorted together
+ROWS = 500  # decoded together
 
 
 class PieceModel:
@@ -45,7 +46,10 @@ class PieceModel:
         self.pieces = [model.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.scores = {self.pieces[i]: model.get_score(i) for i in plain}
-        self.longest = max(map(len, self.scores))
+        lengths: dict[str, set[int]] = {}
+        for piece in self.scores:
+            lengths.setdefault(piece[-3:], {1, 2}).add(len(piece))
+        self.lengths = {ending: sorted(found, reverse=True) for ending, found in lengths.items()}  # of pieces, by their last characters
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if model.is_byte(i)}
         self.ids = {self.pieces[i]: (i,) for i in plain}
         text_of = [piece.replace(SPACE, " ").encode() if piece in self.scores else b"" for piece in self.pieces]
@@ -86,15 +90,18 @@ class PieceModel:
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each of the distinct ``words`` with its ids as 32-bit integers, in sorted order."""
-        scores, apart, longest = self.scores, self.apart, self.longest
+        scores, apart, lengths = self.scores, self.apart, self.lengths
         last = [""]  # for each prefix of the current word, the piece it ends with
         before = ""
         for word in sorted(words):
             del last[len(commonprefix((before, word))) + 1 :]
             for end in range(len(last), len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                for length in lengths.get(word[max(0, end - 3) : end], (2, 1)):
+                    start = end - length
+                    if start < 0:
+                        continue
                     piece = word[start:end]
-                    if piece in scores or start == end - 1:
+                    if piece in scores or length == 1:
                         fits = apart.get((last[start], piece))
                         if self.stay_apart(last[start], piece) if fits is None else fits:
                             last.append(piece)
@@ -116,7 +123,9 @@ class PieceModel:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts that ``encode`` was given; bytes that are no UTF-8 become replacement characters."""
-        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.text_of.take(ids.values)), b"")
+        first = ids.offsets[0]  # of a slice, only its own ids
+        own = ids.values.slice(first.as_py(), ids.offsets[-1].as_py() - first.as_py())
+        joined = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, first), self.text_of.take(own)), b"")
         try:
             texts = joined.cast(pa.string())
         except pa.ArrowInvalid:
@@ -174,6 +183,8 @@ def decode(tokens: DataFrame, model: str) -> DataFrame:
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = PieceModel(model)
         for batch in batches:
-            yield pa.record_batch([*batch.columns, decoder.decode(batch.column("ids"))], schema.names)
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                yield pa.record_batch([*rows.columns, decoder.decode(rows.column("ids"))], schema.names)
 
     return tokens.mapInArrow(of, schema)
