@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from adlens import SEGMENT
 from adlens.operators.attribution import clicks_per_impression
+from adlens.session import materialize
 
 TRIPLE = [*SEGMENT, "advertiser_id"]
 PRIOR_GRID = (1.0, 10.0, 100.0, 1000.0)
@@ -73,15 +74,13 @@ def _with_level_sums(stats: DataFrame) -> tuple[DataFrame, float, float]:
     n_all = totals["n"] or 0
     p_global = (totals["k"] or 0) / n_all if n_all else 0.0
     v_global = (totals["r"] or 0.0) / n_all if n_all else 0.0
-    app = Window.partitionBy("app_id")
-    seg = Window.partitionBy(*SEGMENT)
-    sums = stats.select(
-        "*",
-        F.sum("impressions").over(app).alias("n_app"), F.sum("clicked").over(app).alias("k_app"),
-        F.sum("revenue").over(app).alias("r_app"),
-        F.sum("impressions").over(seg).alias("n_seg"), F.sum("clicked").over(seg).alias("k_seg"),
-        F.sum("revenue").over(seg).alias("r_seg"),
-    )
+    sums = stats
+    for keys, level in (SEGMENT, "seg"), (["app_id"], "app"):
+        # aggregated and joined back, so that a busy app is not one task
+        above = stats.groupBy(*[F.col(c).alias(f"{c}_{level}") for c in keys]).agg(
+            F.sum("impressions").alias(f"n_{level}"), F.sum("clicked").alias(f"k_{level}"),
+            F.sum("revenue").alias(f"r_{level}"))
+        sums = sums.join(above, [F.col(c).eqNullSafe(F.col(f"{c}_{level}")) for c in keys])
     return sums, p_global, v_global
 
 
@@ -149,15 +148,12 @@ def click_propensity_model(impressions: DataFrame, clicks: DataFrame,
                            grid: Sequence[float] = PRIOR_GRID) -> DataFrame:
     """Per combination: click probability and expected revenue per impression."""
     cutoff = holdout_cutoff(impressions)
-    labelled = labelled_impressions(impressions, clicks, cutoff).persist()
+    labelled = materialize(labelled_impressions(impressions, clicks, cutoff), "labelled")
     best = grid[0]
     if cutoff is not None:
-        # One row per combination on each side: small enough to keep while
-        # every candidate prior is scored.
-        train = triple_stats(labelled.where(~F.col("held_out"))).persist()
+        train = triple_stats(labelled.where(~F.col("held_out")))
         held = triple_stats(labelled.where(F.col("held_out")))
         losses = grid_log_loss(train, held, grid)
-        train.unpersist()
         scored = {m: v for m, v in losses.items() if not math.isnan(v)}
         if scored:
             best = min(scored, key=scored.get)

@@ -60,3 +60,16 @@ def test_expected_revenue_recommendations(spark):
     rows = {(r.app_id, r.country_code): r.recommended_advertiser_ids
             for r in propensity.recommend_by_expected_revenue(model, k=3).collect()}
     assert rows == {(1, "US"): [11, 12], (2, None): [13]}
+
+
+def test_registered_jobs_run_end_to_end(spark, small_dir):
+    from adlens.plans import reports
+
+    model = reports.click_propensity_model(spark, small_dir)
+    rows = model.collect()
+    assert len(rows) == reports.advertiser_rates(spark, small_dir).count()
+    assert len({r.prior_strength for r in rows}) == 1 and rows[0].prior_strength in propensity.PRIOR_GRID
+    assert all(0 <= r.click_probability <= 1 for r in rows)
+    lists = reports.propensity_recommendations(spark, small_dir).collect()
+    assert len(lists) == len({(r.app_id, r.country_code) for r in rows})
+    assert max(len(r.recommended_advertiser_ids) for r in lists) <= 5
