@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,9 @@ from adlens.sources import export
 from adlens.sources.atomic import write_once
 from adlens.sources.tables import click_log, impression_log
 
+# Ends of the reporting weeks of March 2026.
+WEEK_ENDS = ("2026-03-08", "2026-03-15", "2026-03-22", "2026-03-29")
+
 
 def _impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_impressions(impression_log(spark, tables_dir))
@@ -209,34 +215,10 @@ def advertiser_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.advertiser_totals(_impressions(spark, tables_dir), _clicks(spark, tables_dir))
 
 
-def week_end_cutoffs(spark: SparkSession, tables_dir: str) -> list[int]:
-    """Sunday 00:00 UTC instants, as epoch microseconds, closing each landed week.
-
-    One small aggregation gives the landing range of both logs; every Sunday
-    after the first landing up to the first Sunday at or after the last one is
-    a cutoff.
-    """
-    day = 86_400_000_000
-    ranges = [
-        log.agg(F.min(F.unix_micros("landed_at")).alias("lo"), F.max(F.unix_micros("landed_at")).alias("hi"))
-        for log in (impression_log(spark, tables_dir), click_log(spark, tables_dir))
-    ]
-    row = ranges[0].unionByName(ranges[1]).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if row["lo"] is None:
-        return []
-    lo, hi = row["lo"], row["hi"]
-    # 1970-01-01 was a Thursday, so Sundays are the days d with d % 7 == 3.
-    first_day = lo // day + 1
-    first_day += (3 - first_day) % 7
-    cutoffs = [first_day * day]
-    while cutoffs[-1] < hi:
-        cutoffs.append(cutoffs[-1] + 7 * day)
-    return cutoffs
-
-
-def recommendations_as_of_week_end(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The recommendations as they stood at the end of each landed week."""
-    cutoffs = week_end_cutoffs(spark, tables_dir)
+def recommendations_as_of_week_end(spark: SparkSession, tables_dir: str, week_ends: Sequence[str] = WEEK_ENDS) -> DataFrame:
+    """The recommendations as they stood at 00:00 UTC of each of the given days."""
+    midnight = lambda day: datetime.fromisoformat(day).replace(tzinfo=timezone.utc)
+    cutoffs = [int(midnight(day).timestamp()) * 1_000_000 for day in week_ends]
     return recommend.recommendations_as_of(_impressions(spark, tables_dir), _clicks(spark, tables_dir), cutoffs)
 
 

@@ -1,13 +1,6 @@
-, bounds AS (
-  SELECT min(landed_at) AS lo, max(landed_at) AS hi
-  FROM (SELECT landed_at FROM impression_log UNION ALL SELECT landed_at FROM click_log)
-), sundays AS (
-  SELECT unnest(generate_series(date_trunc('week', lo AT TIME ZONE 'UTC') + INTERVAL 6 DAY,
-                                hi AT TIME ZONE 'UTC' + INTERVAL 7 DAY, INTERVAL 7 DAY)) AS sunday
-  FROM bounds
-), cutoffs AS (
-  SELECT sunday AT TIME ZONE 'UTC' AS as_of FROM sundays, bounds
-  WHERE sunday AT TIME ZONE 'UTC' > lo AND sunday AT TIME ZONE 'UTC' - INTERVAL 7 DAY < hi
+, cutoffs AS (
+  SELECT unnest(['2026-03-08 00:00:00+00', '2026-03-15 00:00:00+00',
+                 '2026-03-22 00:00:00+00', '2026-03-29 00:00:00+00'])::TIMESTAMPTZ AS as_of
 ), ci AS (
   SELECT k.as_of, i.* FROM clean_impressions i JOIN cutoffs k ON i.landed_at < k.as_of
 ), cpi AS (

@@ -3,6 +3,7 @@
 import pytest
 
 from adlens.operators import attribution, recommend, summary
+from adlens.plans import reports
 
 IMPRESSIONS = [
     ("a1", 1, "US", 10, 1), ("a1", 1, "US", 10, 2), ("a2", 1, "US", 11, 3), ("a3", 1, "US", 12, 4),
@@ -83,3 +84,14 @@ def test_orphan_clicks_count_nowhere(frames):
     imps, clicks = frames
     facts = attribution.attribute_clicks(imps, clicks).collect()
     assert all(r.id != "zz" for r in facts)
+
+
+def test_week_ends_are_the_given_days(spark, tmp_path):
+    # Made-up log for the test: it covers one week only, and each week end still has its list.
+    spark.sql("""select 'a' id, '1' app_id, '10' advertiser_id, 'US' country_code, 'f' source_file, 1L record_no,
+        timestamp'2026-03-03T00:00:00Z' landed_at""").write.parquet(f"{tmp_path}/impression_log.parquet")
+    spark.sql("""select 'a' impression_id, '2.5' revenue, 'f' source_file, 1L record_no,
+        timestamp'2026-03-04T00:00:00Z' landed_at""").write.parquet(f"{tmp_path}/click_log.parquet")
+    rows = reports.recommendations_as_of_week_end(spark, str(tmp_path)).selectExpr(
+        "date_format(as_of, 'dd') day", "recommended_advertiser_ids ids").collect()
+    assert sorted((r.day, r.ids) for r in rows) == [(day, [10]) for day in ("08", "15", "22", "29")]
