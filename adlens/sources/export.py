@@ -1,10 +1,10 @@
 """JSON report files: one UTF-8 file holding one JSON array of objects.
 
 Rows are encoded by ``to_json`` (always valid JSON, strings escaped, nulls
-kept) and joined into one array text by a global aggregation, written by one
-task to a staging folder beside the target, then renamed over the target in
-one step, so readers see either the old report or the new one. Reports hold
-one row per segment; a result too large for one task belongs in
+kept) and written one to a line by one task, which sorts on disk if need be and
+never holds the whole array. The file is written to a staging folder beside the
+target, then renamed over the target in one step, so readers see either the old
+report or the new one. Results that many tasks should write belong in
 ``DataFrame.write.json`` (JSON Lines) instead.
 """
 
@@ -40,15 +40,18 @@ def write_json_array(df: DataFrame, path: str, columns: Sequence[str] | None = N
     """Write the rows of ``df`` as one JSON array file at ``path``, replacing it."""
     spark = df.sparkSession
     cols = list(columns or df.columns)
-    encoded = df.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("j"))
-    text = encoded.agg(F.concat(F.lit("["), F.array_join(F.collect_list("j"), ",\n"), F.lit("]\n")).alias("value"))
+    encoded = df.select(F.lit(False).alias("end"), F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("j"))
+    lines = encoded.union(spark.createDataFrame([(True, "]")], "end boolean, j string"))
+    lines = lines.repartition(1).sortWithinPartitions("end", "j").withColumn("n", F.monotonically_increasing_id())
+    before = F.when(F.col("n") == 0, "[").when(~F.col("end"), ",").otherwise("")
+    text = lines.select(F.concat(before, "j").alias("value"))
 
     jvm, conf = _hadoop(spark)
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(conf)
     fs.mkdirs(target.getParent())
     staging = f"{target.getParent().toString()}/.{target.getName()}.staging-{uuid.uuid4().hex}"
-    text.coalesce(1).write.mode("errorifexists").text(staging)
+    text.write.mode("errorifexists").text(staging)
     parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/part-*"))
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")

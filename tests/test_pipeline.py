@@ -37,6 +37,16 @@ def test_run_reports_writes_both_files(spark, tmp_path):
     assert {"app_id": 2, "country_code": "null", "recommended_advertiser_ids": [20]} in recs
 
 
+def test_rejected_elements_are_set_aside(spark, tmp_path):
+    _write_tables(spark, str(tmp_path / "t"), [("i/1.json", "impressions", IMPRESSION_FILE),
+                                               ("c/1.json", "clicks", '[{"impression_id": "a2"}]')])
+    rejects = str(tmp_path / "rejects")
+    pipeline.run_reports(spark, str(tmp_path / "t"), str(tmp_path / "out"), rejects_dir=rejects)
+    assert {tuple(r) for r in spark.read.parquet(rejects).collect()} == {
+        ("impressions", "i/1.json", 5, "not_object", '"junk"'),
+        ("clicks", "c/1.json", 1, "missing_field", '{"impression_id":"a2"}')}
+
+
 def test_conflict_fails_before_writing(spark, tmp_path):
     conflicting = json.dumps([{"id": "a1", "app_id": 1, "country_code": "US"},
                               {"id": "a1", "app_id": 1, "country_code": "DE"}])
