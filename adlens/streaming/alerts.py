@@ -3,7 +3,7 @@
 A stateful operator keeps, for each id and each segment the id occurred in,
 the first landing time; ids are grouped into hash buckets of state. When a second segment appears the id is reported once,
 with ``detected_at`` the landing time of that second segment; later segments
-only update the count. State is bounded by the segments each id occurs in.
+update the count, and an earlier landing that arrives late corrects the time. State is bounded by the segments each id occurs in.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ def _segment_key(app, country) -> str:
     return json.dumps([None if pd.isna(app) else int(app), None if pd.isna(country) else country])
 
 
+def _alert(landings: dict) -> tuple | None:
+    """Segment count and second landing time of an id, once it has two segments."""
+    return (len(landings), sorted(landings.values())[1]) if len(landings) > 1 else None
+
+
 def _watch(key, batches, state):
     """Alerts of one state bucket of ids for one micro-batch."""
     parts = [pdf.groupby(["id", "app_id", "country_code"], dropna=False)["ts"].min().reset_index()
@@ -38,13 +43,12 @@ def _watch(key, batches, state):
     before = {}
     for (ident, app, country), ts in firsts.items():
         entry = saved.setdefault(ident, {})
-        before.setdefault(ident, len(entry))
+        before.setdefault(ident, _alert(entry))
         seg = _segment_key(app, country)
         if seg not in entry or int(ts) < entry[seg]:
             entry[seg] = int(ts)
     state.update((json.dumps(saved),))
-    alerts = [(ident, len(saved[ident]), sorted(saved[ident].values())[1])
-              for ident, n in before.items() if len(saved[ident]) >= 2 and len(saved[ident]) != n]
+    alerts = [(ident, *now) for ident, old in before.items() if (now := _alert(saved[ident])) and now != old]
     if alerts:
         yield pd.DataFrame.from_records(alerts, columns=["id", "segments", "detected_at"])
 
