@@ -3,8 +3,10 @@
 Each ordering projects the vectors to a few dimensions, shifts them, and sorts
 them along a Hilbert curve, on which close points are mostly close together.
 Spark sorts by ranges and cuts each ordering into blocks of equal size. A query
-is compared with its own block and the two next to it; the results of all
-orderings are merged.
+is compared with its own block and those around it; the results of all
+orderings are merged. The more vectors there are, the farther apart neighbours
+lie in each ordering, so how many blocks to look at is measured on a sample of
+the queries, whose true neighbours are found among all vectors.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ ORDERINGS = 16
 AXES = 12  # dimensions after projection
 AXIS_BITS = 5
 BLOCK = 1500  # vectors in a block
+SAMPLE = 400  # queries that are compared with all vectors
+RECALL = 0.95  # share of the sample's neighbours that must be within reach
+SIDES = 32  # blocks whose queries meet a block in one task
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -83,8 +88,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, orderings: i
     asked = queries.select(F.col("vec_id").cast("long").alias("query_id")).where("query_id is not null").distinct()
     asked = asked.join(ids, asked.query_id == ids.vec_id).select("query_id", "embedding")
     asked, _ = save(asked.join(classes, "embedding").select("query_id", "class"), "queries")
-    placed = _blocks(classes, asked.select("class").distinct(), width, orderings, block)
-    found = placed.groupBy("block").applyInPandas(lambda rows: _nearest_in_block(rows, count), "asked long, class long, score double")
+    own, searched = _blocks(classes, width, orderings, block), asked.select("class").distinct()
+    placed = _meetings(own, classes, searched, _reach(own, classes, searched, count))
+    found = placed.groupBy("block", "side").applyInPandas(lambda rows: _nearest_in_block(rows, count), "asked long, class long, score double")
     found = found.groupBy("asked", "class").agg(F.max("score").alias("score"))
     # copies of the query's own vector are neighbours like others
     near = found.join(classes.select("class", F.explode("copies").alias("vec_id")), "class").select(F.col("asked").alias("class"), "vec_id", "score")
@@ -97,8 +103,8 @@ def _by(key: str, *order: str | Column) -> WindowSpec:
     return Window.partitionBy(key).orderBy(*order)
 
 
-def _blocks(classes: DataFrame, asked: DataFrame, width: int, orderings: int, block: int) -> DataFrame:
-    """(block, class, embedding, asks): every vector once in each ordering, and each query in three blocks of it.
+def _blocks(classes: DataFrame, width: int, orderings: int, block: int) -> DataFrame:
+    """(class, block): the block of every vector in each ordering.
 
     The orderings follow one another in a single long sequence; where two of
     them meet in a block, a query just sees some vectors from afar.
@@ -122,9 +128,50 @@ def _blocks(classes: DataFrame, asked: DataFrame, width: int, orderings: int, bl
     placed, _ = save(keys.repartitionByRange(*order).sortWithinPartitions(*order).select("class", F.spark_partition_id().alias("part"), in_part.alias("row")), "orderings")
     # one row for each sorting task
     before = placed.groupBy("part").count().selectExpr("part", "sum(count) over (order by part) - count as before")
-    own = placed.join(F.broadcast(before), "part").select("class", F.floor((F.col("before") + F.col("row")) / block).alias("block"))
-    near = own.join(asked, "class").select("class", F.explode(F.array(*[F.col("block") + i for i in (-1, 0, 1)])).alias("block"))
-    both = own.withColumn("asks", F.lit(False)).unionByName(near.withColumn("asks", F.lit(True)))
+    return placed.join(F.broadcast(before), "part").select("class", F.floor((F.col("before") + F.col("row")) / block).alias("block"))
+
+
+def _reach(own: DataFrame, classes: DataFrame, asked: DataFrame, count: int) -> int:
+    """How many blocks to each side must be searched to find ``RECALL`` of the nearest vectors; at least one."""
+    sample = asked.orderBy(F.xxhash64("class"), "class").limit(SAMPLE)
+    rows = classes.join(F.broadcast(sample), "class").select("class", "embedding").collect()
+    if not rows:
+        return 1
+    names = np.array([row[0] for row in rows])
+    units = np.array([row[1] for row in rows])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        near, best = np.zeros((len(names), 0), np.int64), np.zeros((len(names), 0))
+        for batch in batches:
+            vectors = batch.column(1).flatten().to_numpy().reshape(-1, units.shape[1])
+            scores = units @ (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).T
+            others = np.broadcast_to(batch.column(0).to_numpy(), scores.shape)
+            best, near = np.hstack([best, scores]), np.hstack([near, others])
+            kept = np.argsort(-best, axis=1)[:, : count + 1]
+            best, near = np.take_along_axis(best, kept, 1), np.take_along_axis(near, kept, 1)
+        yield pa.record_batch([pa.array(np.repeat(names, near.shape[1])), pa.array(near.ravel()), pa.array(best.ravel())], ["asked", "class", "score"])
+
+    near = classes.select("class", "embedding").mapInArrow(compare, "asked long, class long, score double").where("asked <> class")
+    pairs = near.withColumn("place", F.row_number().over(_by("asked", F.desc("score"), "class"))).where(F.col("place") <= count).select("asked", "class").collect()
+    wanted = own.sparkSession.createDataFrame([(int(name),) for name in {*names.tolist(), *(pair[1] for pair in pairs)}], "class long")
+    blocks: dict[int, list[int]] = {}
+    for name, number in own.join(F.broadcast(wanted), "class").select("class", "block").collect():
+        blocks.setdefault(name, []).append(number)
+    apart = [np.abs(np.subtract.outer(blocks[query], blocks[other])).min() for query, other in pairs]
+    return max(1, int(np.quantile(apart, RECALL, method="higher"))) if apart else 1
+
+
+def _meetings(own: DataFrame, classes: DataFrame, asked: DataFrame, reach: int) -> DataFrame:
+    """(block, side, class, embedding, asks): the vectors of each block, and the queries from up to ``reach`` blocks away.
+
+    With a long reach a block meets its queries in several portions, the
+    sides, so that what one task holds does not grow with it.
+    """
+    step = F.explode(F.sequence(F.lit(0), F.lit(2 * reach))).alias("step")
+    near = own.join(asked, "class").select("class", "block", step).select("class", (F.col("block") + F.col("step") - reach).alias("block"), F.expr(f"step div {SIDES}").alias("side"))
+    there = own.select("class", "block", F.explode(F.sequence(F.lit(0), F.lit(2 * reach // SIDES))).alias("side"))
+    both = there.withColumn("asks", F.lit(False)).unionByName(near.withColumn("asks", F.lit(True)))
     return both.join(classes.select("class", "embedding"), "class")
 
 

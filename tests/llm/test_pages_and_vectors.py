@@ -75,3 +75,12 @@ def test_nearest_against_brute_force(spark):
             assert found[query] == wanted
     assert set(found) == set(range(0, 3000, 50)) and hits >= 0.9 * 300
     assert nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_search_widens_until_neighbours_are_found(spark):
+    vectors = np.random.default_rng(5).standard_normal((3000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest(table, table.where("vec_id % 50 = 0"), 5, orderings=2, block=30).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = {(query, int(i)) for query in range(0, 3000, 50) for i in np.argsort(-(unit @ unit[query]))[1:6]}
+    assert len(found & wanted) >= 0.9 * len(wanted)
