@@ -28,21 +28,31 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, ADDRESS, 2), F.lit(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps carried out; none leads above the host."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.concat(done, F.array(step)))
+    return F.array_join(F.aggregate(F.slice(steps, 2, F.size(steps)), F.array(F.lit("")), kept), "/")
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(a, b): each page's url and the address its html redirects to or names as canonical.
 
-    Targets starting with a slash are taken from the page's own host; other
-    relative targets are left out, as they cannot leave the page's own folder.
+    Relative targets are taken from the page's own host and folder. Targets
+    that are no web addresses, such as mail addresses, are left out.
     """
     target = F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1)))
-    found = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select("url", target.alias("target"))
-    scheme = F.regexp_extract("url", "^([^:/?#]*:)//", 1)
+    found = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select("url", target.alias("target")).where("target <> ''")
+    scheme, host = F.regexp_extract("url", "^([^:/?#]*:)//", 1), F.regexp_extract("url", "^([^:/?#]*://[^/?#]*)", 1)
+    own, path, rest = path_of(F.col("url")), F.regexp_extract("target", "^[^?#]*", 0), F.regexp_extract("target", "[?#].*$", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(own, "(?s)^/(.*/)", 1))
     whole = (
-        F.when(F.col("target").startswith("//"), F.concat(scheme, "target"))
-        .when(F.col("target").startswith("/"), F.concat(F.regexp_extract("url", "^([^:/?#]*://[^/?#]*)", 1), "target"))
-        .otherwise(F.col("target"))
+        F.when(F.col("target").rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.col("target"))
+        .when(F.col("target").startswith("//"), F.concat(scheme, "target"))
+        .when(path == "", F.concat(host, own, rest))
+        .otherwise(F.concat(host, _without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))), rest))
     )
-    return found.select(F.col("url").alias("a"), whole.alias("b")).where("b like '%://%'")
+    return found.select(F.col("url").alias("a"), whole.alias("b")).where(F.col("b").rlike("^[^/?#]*://"))
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

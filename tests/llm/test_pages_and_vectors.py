@@ -1,7 +1,7 @@
 import numpy as np
 
 from adlens.llm.neighbours import hilbert_keys, nearest
-from adlens.llm.url_filter import judge_pages
+from adlens.llm.url_filter import judge_pages, page_links
 from adlens.llm.warc import read_archives, record, salvage, write_archives
 from adlens.session import work_dir
 
@@ -49,6 +49,23 @@ def test_blocks_reach_aliases_unless_allowed(spark):
     }
 
 
+def test_relative_links_join_addresses(spark):
+    refresh = '<meta http-equiv=refresh content="0; url={}">'
+    rows = [
+        (1, "http://copy.org/en/a/1.html?x=/y/", refresh.format("2.html")), (2, "http://copy.org/en/a/2.html", refresh.format("../.././es/x.html")),
+        (3, "http://copy.org", refresh.format("es/x.html")), (4, "http://copy.org/fr/", refresh.format("../../es/./y/../x.html")), (5, "http://copy.org/en/5", refresh.format("?to=http://copy.org/es/x.html")),
+        (6, "http://copy.org/en/6", refresh.format("mailto:x")), (7, "http://copy.org/es", refresh.format("es/..")), (8, "http://copy.org/", "<meta http-equiv=refresh content=5>"),
+    ]
+    links = {(r.a, r.b) for r in page_links(spark.createDataFrame([(*r, "clash") for r in rows], PAGES)).collect()}
+    assert links == {
+        (rows[0][1], rows[1][1]), *[(rows[i][1], "http://copy.org/es/x.html") for i in (1, 2, 3)],
+        (rows[4][1], "http://copy.org/en/5?to=http://copy.org/es/x.html"), (rows[6][1], "http://copy.org/"),
+    }
+    rules = spark.createDataFrame([("copy.org", "/es/", "block")], "host string, path string, verdict string")
+    verdicts = {r.page_id: r.verdict for r in judge_pages(spark.createDataFrame([(*r, "clash") for r in rows], PAGES), rules).collect()}
+    assert {page for page, verdict in verdicts.items() if verdict == "block"} == {1, 2, 3, 4}
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = hilbert_keys(cells.copy(), 3)
