@@ -3,9 +3,10 @@
 Texts are brought to a template: numbers, units after numbers, and names
 inside sentences become typed slots. A document and a question share a passage
 where they have a run of template words in common. Runs that are mostly slots
-would match by chance, so they must agree word for word. What stands in the
-slots must then correspond: over the whole passage, one value in the question
-always has the same counterpart in the document.
+would match by chance, so they must agree word for word. Where values differ,
+one name or unit in the question always has the same counterpart in the
+passage; runs that contradict this do not count. Numbers are free, as one
+number can play several roles.
 """
 
 from __future__ import annotations
@@ -96,14 +97,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, sl
         F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("given")).alias("values"),
     ).distinct()
     # every run gives one row at least, so that passages without slots are counted too
-    values = pairs.select("doc_id", "item_id", "shift", "place", F.explode_outer("values").alias("value"))
+    differs = F.exists("values", lambda value: value.asked != value.given)
+    values = pairs.select("doc_id", "item_id", "shift", "place", differs.alias("differs"), F.explode_outer("values").alias("value"))
+    use = F.when(F.col("differs") & ~F.col("value.asked").startswith(f"{MARK}n"), F.struct("place", "value.given"))
     by_value = values.groupBy("doc_id", "item_id", "shift", "value.asked").agg(
-        F.min("value.given").alias("low"), F.max("value.given").alias("high"), F.collect_set("place").alias("places")
+        F.collect_set("place").alias("places"), F.collect_set(F.when(F.col("differs"), F.col("place"))).alias("changed"),
+        F.min(use).alias("first"), F.collect_set(use).alias("uses"),
     )
-    passages = by_value.groupBy("doc_id", "item_id", "shift").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_runs"),
-        F.bool_and(F.col("low").eqNullSafe(F.col("high"))).alias("consistent"),
-        F.bool_or(F.coalesce(F.col("low") != F.col("asked"), F.lit(False))).alias("changed"),
+    against = F.transform(F.filter("uses", lambda use: use.given != F.col("first.given")), lambda use: use.place)
+    all_of = lambda places: F.flatten(F.collect_list(places))
+    passages = by_value.groupBy("doc_id", "item_id", "shift").agg(all_of("places").alias("places"), all_of("changed").alias("changed"), all_of(against).alias("against"))
+    passages = passages.select(
+        "doc_id", "item_id", F.size(F.array_except("places", "against")).alias("n_runs"), (F.size(F.array_except("changed", "against")) > 0).alias("changed")
     )
     best = F.max(F.struct("n_runs", "changed")).alias("best")
-    return passages.where("consistent").groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.n_runs", "best.changed")
+    return passages.where("n_runs > 0").groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.n_runs", "best.changed")
