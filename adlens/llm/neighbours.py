@@ -29,6 +29,7 @@ BLOCK = 1500  # vectors in a block
 SAMPLE = 400  # queries that are compared with all vectors
 RECALL = 0.95  # share of the sample's neighbours that must be within reach
 SIDES = 32  # blocks whose queries meet a block in one task
+APART = 1 << 32  # from the first block of an ordering to that of the next
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -106,8 +107,8 @@ def _by(key: str, *order: str | Column) -> WindowSpec:
 def _blocks(classes: DataFrame, width: int, orderings: int, block: int) -> DataFrame:
     """(class, block): the block of every vector in each ordering.
 
-    The orderings follow one another in a single long sequence; where two of
-    them meet in a block, a query just sees some vectors from afar.
+    Blocks of an ordering are of about equal size and numbered in a row; the
+    numbers of two orderings lie far apart, so a block holds a vector once.
     """
     axes = min(AXES, width)
 
@@ -128,7 +129,10 @@ def _blocks(classes: DataFrame, width: int, orderings: int, block: int) -> DataF
     placed, _ = save(keys.repartitionByRange(*order).sortWithinPartitions(*order).select("class", F.spark_partition_id().alias("part"), in_part.alias("row")), "orderings")
     # one row for each sorting task
     before = placed.groupBy("part").count().selectExpr("part", "sum(count) over (order by part) - count as before")
-    return placed.join(F.broadcast(before), "part").select("class", F.floor((F.col("before") + F.col("row")) / block).alias("block"))
+    each = max(1, placed.count() // orderings)  # vectors in an ordering
+    place, blocks = F.col("before") + F.col("row"), -(-each // block)
+    number = F.expr(f"place div {each} * {APART} + place % {each} * {blocks} div {each}")
+    return placed.join(F.broadcast(before), "part").select("class", place.alias("place")).select("class", number.alias("block"))
 
 
 def _reach(own: DataFrame, classes: DataFrame, asked: DataFrame, count: int) -> int:

@@ -31,6 +31,7 @@ CHUNK_IDS = 1 << 20  # a chunk is closed once it has so many; one document is ne
 PLANES = 4  # bytes of an id
 KNOWN_WORDS = 900_000  # encoded words that a process remembers
 TEXTS = 500  # texts whose words are looked up together
+ACCENTS = (b"\xcc", b"\xcd")  # first bytes of the accents that can join a letter of A-Z (U+0300 to U+037F)
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
 CHUNKS = "shard int, chunk int, first long, doc_ids array<long>, sizes array<int>, index array<int>, data binary"
 
@@ -40,7 +41,9 @@ class WordEncoder:
 
     Holds for tokenizers that never join text across white space or between a
     letter and punctuation, such as ``word_bpe_49k.json``, and that ignore the
-    case of A-Z.
+    case of A-Z. Such a tokenizer composes accents before it lower-cases, so
+    texts with separate accents, like those that spell out a special token,
+    go to it whole.
     """
 
     def __init__(self, path: str):
@@ -48,7 +51,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        tokens = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [*tokens, *ACCENTS]
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
@@ -60,14 +64,14 @@ class WordEncoder:
         joined = {}
         for word in words:
             stem = word.rstrip(PUNCTUATION)
-            if stem and stem != word and (97 <= stem[-1] <= 122 or stem.decode()[-1].isalpha()):  # a to z first
+            if stem and stem != word and 97 <= stem[-1] <= 122:  # a to z; other letters can end in an accent once lower-cased
                 joined[word] = stem, word[len(stem) :]
         plain = list(words.difference(joined).union(*joined.values()).difference(self.known))
         self.known.update(zip(plain, self._encode(plain)))
         self.known.update({word: self.known[stem] + self.known[rest] for word, (stem, rest) in joined.items()})
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Ids of each UTF-8 text; texts that spell out a special token go to the tokenizer whole."""
+        """Ids of each UTF-8 text."""
         for start in range(0, len(texts), TEXTS):
             portion = texts[start : start + TEXTS]
             words = [None if any(token in text for token in self.special) else text.lower().split() for text in portion]

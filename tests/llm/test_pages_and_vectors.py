@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from adlens.llm.neighbours import hilbert_keys, nearest
 from adlens.llm.url_filter import judge_pages, page_links
@@ -101,3 +102,14 @@ def test_search_widens_until_neighbours_are_found(spark):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     wanted = {(query, int(i)) for query in range(0, 3000, 50) for i in np.argsort(-(unit @ unit[query]))[1:6]}
     assert len(found & wanted) >= 0.9 * len(wanted)
+
+
+@pytest.mark.parametrize("size", [1, 4, 20, 492, 1600])
+def test_small_tables_find_every_neighbour(spark, size):
+    vectors = np.random.default_rng(size).standard_normal((size, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    queries = table.where(f"vec_id % {max(1, size // 20)} = 0")
+    found = {(r.query_id, r.vec_id) for r in nearest(table, queries, 5).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = {(query, int(i)) for query in range(0, size, max(1, size // 20)) for i in [j for j in np.argsort(-(unit @ unit[query])) if j != query][:5]}
+    assert len(found) == len(wanted) and len(found & wanted) >= (0.9 if size > 1500 else 1) * len(wanted)
