@@ -7,12 +7,14 @@ DataFrame. Tokenizer files come from the folder in ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import contamination, neighbours, perplexity, pieces, repeated_passages, secret_scan, simhash, token_files, url_filter, warc
+from adlens.llm import centroids, contamination, exact_copies, neighbours, perplexity, pieces, repeated_passages, secret_scan, simhash, token_files, url_filter, warc
+from adlens.llm.scratch import save
 from adlens.session import work_dir
 
 # Hosts and paths that a crawl may or may not use; the longest fitting rule wins.
@@ -100,3 +102,23 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block each page by the longest rule that fits its url, or else by what holds for its other addresses."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_pages(_table(spark, tables_dir, "pages"), rules).drop("url")
+
+
+def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document with the one that stays of those with equal texts; the older half is remembered, the newer half looked up."""
+    seen, _ = save(exact_copies.digests(_table(spark, tables_dir, "documents")), "digests")
+    middle = F.lit(seen.agg(F.percentile_approx("doc_id", 0.5)).first()[0])
+    older = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    marked = exact_copies.mark_copies(seen.where(older), seen.where(~older))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster after five rounds with 40 centroids, and how tight the clusters are."""
+    vectors = centroids.whole_vectors(_table(spark, tables_dir, "embeddings"), width=64, scale=256)
+    assigned, last = centroids.cluster(vectors, centroids.draw_centroids(vectors, count=40, seed=2), rounds=5)
+    digests = [(number, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()) for number, centroid in enumerate(last.tolist())]
+    # a row for each centroid
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    sums = sums.withColumn("inertia", F.expr("sum(cluster_inertia) over ()"))
+    return assigned.join(F.broadcast(sums), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
