@@ -4,9 +4,10 @@ Comparing all words with all others does not scale, so words meet through
 their rare pairs of letters, the grams. A word's prefix is its three rarest
 grams. Three grams always hold two that do not overlap; the rarest such two
 are the word's pivots. One edit spoils at most one pivot, and of two near words
-one has an unspoiled pivot in the other's prefix. The text on one side of that
-pivot is the same in both words, and their lengths differ by one at most: these
-limits form the key on which pivots and prefixes are joined.
+one has an unspoiled pivot in the other's prefix. There the pivot has the same
+place, counted from the side where nothing was edited, and most of the text
+around it is the same: these limits form the key on which pivots and prefixes
+are joined.
 """
 
 from __future__ import annotations
@@ -68,8 +69,22 @@ def _pivots(prefix: Column) -> Column:
     return F.aggregate(prefix, start, step, lambda state: state["pair"])
 
 
-def _side(text: str, start: bool) -> Column:
-    return F.struct(F.lit(start).alias("start"), F.expr(text).alias("text"))
+def _view(at: str, backwards: bool = False) -> Column:
+    """A word and the place of one of its grams, both as they are or both counted from the end."""
+    text, place = ("reverse(word)", f"length - {at}") if backwards else ("word", at)
+    return F.struct(F.lit(backwards).alias("backwards"), F.expr(text).alias("text"), F.expr(place).alias("at"))
+
+
+def _keys(longer: str) -> Column:
+    """Two keys of a view, one of which it shares with every word that one edit behind its gram leads to.
+
+    Either the edit is more than two letters behind the gram, so the text up to
+    there is the same; or the text up to the gram and all behind those letters
+    is. The latter starts earlier by as much as the other word is ``longer``.
+    """
+    far = F.expr("left(view.text, view.at + 3)")
+    near = F.expr(f"concat(left(view.text, view.at + 1), ' ', substring(view.text, view.at + 4 - {longer}))")
+    return F.explode(F.transform(F.array(far, near), lambda text: F.struct(F.col("view.backwards").alias("backwards"), text.alias("text")))).alias("key")
 
 
 def _near_words(counts: DataFrame) -> DataFrame:
@@ -84,14 +99,12 @@ def _near_words(counts: DataFrame) -> DataFrame:
     prefix = F.filter("grams", lambda g: F.struct(g["n"], g["gram"]) <= F.struct(last["n"], last["gram"]))
     ranked, path = save(ranked.select("word", "n", F.char_length("word").alias("length"), _pivots(F.transform(by_place, lambda g: g["gram"])).alias("pivots"), F.transform(prefix, lambda g: g["at"]).alias("places")), "grams")
 
-    # an edit behind the first pivot leaves the text up to it, one before the second pivot the text from it on
-    same = lambda first, second: F.explode(F.array(_side(f"left(word, {first} + 1)", True), _side(f"substring(word, {second})", False))).alias("same")
-    asked = ranked.select("word", "n", same("pivots.first.at", "pivots.second.at"), "length")
-    asked = asked.select("word", "n", "same", F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length"))
-    held = ranked.select("word", "n", "length", F.explode("places").alias("at"))
-    held = held.select(F.col("word").alias("other"), F.col("n").alias("n_other"), "length", same("at", "at"))
-    # the other side of the pivot can still differ in more than one place
-    found = asked.join(held, ["same", "length"]).where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1))
+    # what follows the first pivot can differ, or what precedes the second, which follows it in the reversed word
+    asked = ranked.select("word", "n", "length", F.explode(F.array(_view("pivots.first.at"), _view("pivots.second.at", True))).alias("view"))
+    asked = asked.select("*", F.explode(F.expr("sequence(-1, 1)")).alias("longer")).select("word", "n", (F.col("length") + F.col("longer")).alias("length"), _keys("longer"))
+    held = ranked.select("word", "n", "length", F.explode("places").alias("at")).select("*", F.explode(F.array(_view("at"), _view("at", True))).alias("view"))
+    held = held.select(F.col("word").alias("other"), F.col("n").alias("n_other"), "length", _keys("0"))
+    found = asked.join(held, ["key", "length"]).where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1))
     both = found.select("word", "other", "n_other").union(found.select("other", "word", "n"))
     pairs, _ = save(both.distinct(), "near-words")
     remove(counts.sparkSession, path)
