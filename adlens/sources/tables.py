@@ -9,6 +9,7 @@ Explicit column lists keep scans pruned to what a job needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 IMPRESSION_LOG_COLUMNS = ("id", "app_id", "advertiser_id", "country_code", "source_file", "record_no", "landed_at")
 CLICK_LOG_COLUMNS = ("impression_id", "revenue", "source_file", "record_no", "landed_at")
@@ -29,4 +30,6 @@ def click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_files").select(*FEED_FILES_COLUMNS)
+    """Deliveries of raw files, each with its place in the table, which tells copies apart."""
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return read_table(spark, tables_dir, "feed_files").select(*FEED_FILES_COLUMNS, place.alias("delivery"))

@@ -37,7 +37,7 @@ def _deliveries(batch: DataFrame) -> DataFrame:
 
 def _rows(kind: str, fields: tuple[str, ...]):
     def derive(batch: DataFrame) -> DataFrame:
-        elements = feed.parse_elements(feed.classify_files(batch.where(F.col("kind") == kind)), kind)
+        elements = feed.parse_elements(feed.classify_files(batch.where(F.col("kind") == kind)), feed.RECORDS[kind])
         ok = elements.where(F.col("record_no").isNotNull() & F.col("reason").isNull())
         stamp = F.date_format(F.current_timestamp(), "yyyyMMdd_HHmmss").alias("processing_time")
         return ok.select("data_source", "landed_at", "record_no", *fields, stamp).distinct()
@@ -47,7 +47,7 @@ def _rows(kind: str, fields: tuple[str, ...]):
 
 def _rejects(batch: DataFrame) -> DataFrame:
     parts = [
-        feed.parse_elements(feed.classify_files(batch.where(F.col("kind") == kind)), kind)
+        feed.parse_elements(feed.classify_files(batch.where(F.col("kind") == kind)), feed.RECORDS[kind])
         .where(F.col("reason").isNotNull())
         .select("kind", "data_source", "landed_at", "record_no", "reason", "raw")
         for kind in (feed.IMPRESSIONS, feed.CLICKS)
