@@ -40,6 +40,12 @@ def _folders(spark: SparkSession, table_dir: str, prefix: str) -> list[int]:
     return sorted(found)
 
 
+def last_batch(spark: SparkSession, table_dir: str) -> int | None:
+    """The newest micro-batch written to a table, if any."""
+    batches = _folders(spark, table_dir, BATCH_COLUMN)
+    return batches[-1] if batches else None
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: str, upto: int | None = None) -> DataFrame:
     """Rows of the newest snapshot and of the batches after it (up to ``upto``).
 
