@@ -155,6 +155,44 @@ def read_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     return _read(spark, [f"{merge}/summary" for merge in done[-1:]], SUMMARY_SCHEMA)
 
 
+def read_summary_as_of(spark: SparkSession, table_dir: str, day: dt.date) -> DataFrame:
+    """The table as it stood once all rows landed up to ``day`` were merged.
+
+    Every merge left a full summary, so this is the last one of a day up to
+    ``day``. Raises ``ValueError`` if rows of such a day were only merged
+    after those of a later one, as no merge holds that state.
+    """
+    notes = [(merge, _read(spark, [f"{merge}/note"], NOTE_SCHEMA).first()["day"]) for merge in _merges(spark, table_dir)]
+    upto = [merge for merge, merged in notes if merged <= day]
+    if upto != [merge for merge, _ in notes[: len(upto)]]:
+        raise ValueError(f"rows landed up to {day} were merged after later ones")
+    return _read(spark, [f"{merge}/summary" for merge in upto[-1:]], SUMMARY_SCHEMA)
+
+
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Segments whose impressions or clicks differ between two states of the summary."""
+    b, a = before.alias("b"), after.alias("a")
+    same = [F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}")) for c in SEGMENT]
+    value = lambda side, name: F.coalesce(F.col(f"{side}.{name}"), F.lit(0.0 if name == "revenue" else 0))
+    changed = (value("b", "impressions") != value("a", "impressions")) | (value("b", "clicks") != value("a", "clicks"))
+    # segments never disappear, so the later state has them all
+    return a.join(b, same, "left").where(changed).select(
+        *[F.col(f"a.{c}") for c in SEGMENT],
+        *[value(side, name).alias(f"{name}_{label}") for name in ("impressions", "clicks", "revenue")
+          for side, label in (("b", "before"), ("a", "after"))])
+
+
+def summary_snapshot_diff(spark: SparkSession, tables_dir: str, from_day: dt.date = dt.date(2026, 3, 14),
+                          to_day: dt.date = dt.date(2026, 3, 21), table_dir: str | None = None) -> DataFrame:
+    """Segments whose figures changed between two landing days, from the persistent summary table.
+
+    Days up to ``to_day`` that the table does not have yet are merged first.
+    """
+    table_dir = table_dir or work_dir(spark, "summary-table")
+    merge_days(spark, tables_dir, table_dir, until=to_day)
+    return summary_changes(read_summary_as_of(spark, table_dir, from_day), read_summary_as_of(spark, table_dir, to_day))
+
+
 def incremental_summary_merge(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge all landing days into the summary table and return it."""
     table_dir = table_dir or work_dir(spark, "summary-table")

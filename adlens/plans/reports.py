@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.cleaning import NULL_MARKERS
-from adlens.operators import approx, attribution, clean, diagnostics, propensity, quality, recommend, summary
+from adlens.operators import approx, attribution, billing, clean, diagnostics, opportunities, propensity, quality, recommend, recovery, summary
 from adlens.session import work_dir
 from adlens.sources import export
-from adlens.sources.atomic import write_once
+from adlens.sources.atomic import write_once, write_tables_once
 from adlens.sources.tables import click_log, impression_log
 
 # Ends of the reporting weeks of March 2026.
@@ -217,9 +217,46 @@ def advertiser_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommendations_as_of_week_end(spark: SparkSession, tables_dir: str, week_ends: Sequence[str] = WEEK_ENDS) -> DataFrame:
     """The recommendations as they stood at 00:00 UTC of each of the given days."""
-    midnight = lambda day: datetime.fromisoformat(day).replace(tzinfo=timezone.utc)
-    cutoffs = [int(midnight(day).timestamp()) * 1_000_000 for day in week_ends]
-    return recommend.recommendations_as_of(_impressions(spark, tables_dir), _clicks(spark, tables_dir), cutoffs)
+    return recommend.recommendations_as_of(_impressions(spark, tables_dir), _clicks(spark, tables_dir), _midnights(week_ends))
+
+
+def _midnights(days: Sequence[str]) -> list[int]:
+    """00:00 UTC of each day, in epoch microseconds."""
+    return [int(datetime.fromisoformat(day).replace(tzinfo=timezone.utc).timestamp()) * 1_000_000 for day in days]
+
+
+def backtest_recommendations(spark: SparkSession, tables_dir: str, week_ends: Sequence[str] = WEEK_ENDS[:3]) -> DataFrame:
+    """Revenue per impression of recommended and other advertisers in the week after each of the given days."""
+    return opportunities.backtest_recommendations(_impressions(spark, tables_dir), _clicks(spark, tables_dir), _midnights(week_ends))
+
+
+def new_advertiser_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertisers that never ran in a segment but pay well in the country's other apps."""
+    return opportunities.new_advertiser_opportunities(_impressions(spark, tables_dir), _clicks(spark, tables_dir))
+
+
+def advertiser_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every click charged once to one advertiser, or counted under the reason why not."""
+    impressions = clean.clean_impressions(quality.deduplicate_log(impression_log(spark, tables_dir)))
+    return billing.advertiser_billing(impressions, clean.clean_clicks(quality.deduplicate_log(click_log(spark, tables_dir))))
+
+
+def recover_lost_clicks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clicks with badly written ids or revenues, repaired.
+
+    ``out_dir`` (by default a new folder under the checkpoint root) gets two
+    tables in one step: ``clicks``, the accepted clicks with the saved ones
+    added, and ``quarantine``, those that stay lost, with the reason. A second
+    run finds them there and adds nothing.
+    """
+    path = out_dir or work_dir(spark, "recovered-clicks")
+    lost = recovery.lost_clicks(_impressions_with_id(spark, tables_dir), click_log(spark, tables_dir))
+    saved = lost.where("reason is null").drop("reason")
+    accepted = _clicks(spark, tables_dir).join(saved.select("source_file", "record_no", "landed_at"), ["source_file", "record_no", "landed_at"], "left_anti")
+    both = accepted.select("impression_id", "revenue", "source_file", "record_no", "landed_at").unionByName(saved, allowMissingColumns=True)
+    write_tables_once(spark, {"clicks": both, "quarantine": lost.where("reason is not null")}, path)
+    repaired = spark.read.parquet(f"{path}/clicks").where("raw_impression_id is not null")
+    return repaired.select("impression_id", "revenue", "raw_impression_id", "raw_revenue", "source_file", "record_no", "landed_at")
 
 
 # Diagnostics
