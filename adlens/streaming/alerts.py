@@ -1,87 +1,51 @@
 """Continuous alerts when an impression id appears in a second segment.
 
-A stateful operator keeps, for each id and each segment the id occurred in,
-the first landing time; ids are grouped into hash buckets of state. When a second segment appears the id is reported once,
-with ``detected_at`` the landing time of that second segment; later segments
-update the count, and an earlier landing that arrives late corrects the time. State is bounded by the segments each id occurs in.
+A table remembers when each id first landed in each of its segments. An id is
+reported once, in the micro-batch that brings its second segment. How many
+segments it has by now, and when the second one landed, follows from the first
+table when alerts are read, so later segments and earlier landings that arrive
+late need no further alert.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from adlens import SEGMENT
 from adlens.operators.clean import clean_impressions
-from adlens.session import ship_package
+from adlens.operators.diagnostics import conflict_detection_times
 from adlens.streaming import sinks
 from adlens.streaming.sources import IMPRESSION_LOG_SCHEMA, landing_stream, run_until_caught_up
 
-ALERT_SCHEMA = "id string, segments long, detected_at long"
-
-
-def _segment_key(app, country) -> str:
-    return json.dumps([None if pd.isna(app) else int(app), None if pd.isna(country) else country])
-
+LANDINGS_SCHEMA = "id string, app_id int, country_code string, landed_at timestamp"
+ALERT_SCHEMA = "id string"
 
-def _alert(landings: dict) -> tuple | None:
-    """Segment count and second landing time of an id, once it has two segments."""
-    return (len(landings), sorted(landings.values())[1]) if len(landings) > 1 else None
 
+def _landings(spark: SparkSession, out_dir: str, ids: DataFrame, upto: int | None = None) -> DataFrame:
+    """First landings of ``ids`` in each segment, per micro-batch."""
+    rows = sinks.read_batches(spark, f"{out_dir}/landings", LANDINGS_SCHEMA, upto).drop(sinks.BATCH_COLUMN)
+    return rows.join(ids, "id", "left_semi")
 
-def _watch(key, batches, state):
-    """Alerts of one state bucket of ids for one micro-batch."""
-    parts = [pdf.groupby(["id", "app_id", "country_code"], dropna=False)["ts"].min().reset_index()
-             for pdf in batches if len(pdf)]
-    if not parts:
-        return
-    firsts = pd.concat(parts).groupby(["id", "app_id", "country_code"], dropna=False)["ts"].min()
-    saved = json.loads(state.get[0]) if state.exists else {}
-    before = {}
-    for (ident, app, country), ts in firsts.items():
-        entry = saved.setdefault(ident, {})
-        before.setdefault(ident, _alert(entry))
-        seg = _segment_key(app, country)
-        if seg not in entry or int(ts) < entry[seg]:
-            entry[seg] = int(ts)
-    state.update((json.dumps(saved),))
-    alerts = [(ident, *now) for ident, old in before.items() if (now := _alert(saved[ident])) and now != old]
-    if alerts:
-        yield pd.DataFrame.from_records(alerts, columns=["id", "segments", "detected_at"])
 
+def watch_conflicts(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None) -> None:
+    """Append each id that is found in a second segment to ``out_dir/alerts``, once."""
 
-def watch_conflicts(spark: SparkSession, landing_dir: str, out_dir: str, max_files: int | None = None,
-                    state_buckets: int | None = None) -> None:
-    """Append alerts (and later segment counts) to ``out_dir/alerts``.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        first = batch.groupBy("id", *SEGMENT).agg(F.min("landed_at").alias("landed_at"))
+        sinks.batch_folder_writer(f"{out_dir}/landings")(first, batch_id)
+        written = own.read.schema(LANDINGS_SCHEMA).parquet(f"{out_dir}/landings/{sinks.BATCH_COLUMN}={batch_id}")
+        conflicts = conflict_detection_times(_landings(own, out_dir, written.select("id").distinct(), batch_id)).select("id")
+        known = sinks.read_batches(own, f"{out_dir}/alerts", ALERT_SCHEMA, batch_id - 1).select("id")
+        sinks.batch_folder_writer(f"{out_dir}/alerts")(conflicts.join(known, "id", "left_anti"), batch_id)
 
-    Ids are grouped into ``state_buckets`` hash buckets, each holding the
-    first landing per segment of its ids, so one Python call serves many ids;
-    choose it so a bucket holds a few hundred ids. The first run records it
-    beside the checkpoint and later runs reuse it.
-    """
-    ship_package(spark)
-    buckets = sinks.pinned_setting(spark, f"{out_dir}/_checkpoints/state_buckets", state_buckets, 1024)
-    imps = clean_impressions(landing_stream(spark, landing_dir, IMPRESSION_LOG_SCHEMA, max_files))
-    rows = imps.where(F.col("id").isNotNull()).select(
-        F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket"),
-        "id", "app_id", "country_code", F.unix_micros("landed_at").alias("ts"),
-    )
-    alerts = rows.groupBy("bucket").applyInPandasWithState(
-        _watch, ALERT_SCHEMA, "ids string", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        alerts.writeStream.outputMode("append")
-        .foreachBatch(sinks.batch_folder_writer(f"{out_dir}/alerts", ALERT_SCHEMA, ["id"]))
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/alerts")
-    )
-    run_until_caught_up(writer)
+    rows = clean_impressions(landing_stream(spark, landing_dir, IMPRESSION_LOG_SCHEMA, max_files)).where("id is not null")
+    run_until_caught_up(rows.writeStream.outputMode("append").foreachBatch(write).option(
+        "checkpointLocation", f"{out_dir}/_checkpoints/alerts"))
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per conflicting id: segments so far and when it was detected."""
-    rows = sinks.read_batches(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
-    latest = sinks.latest_per_key(rows, ["id"])
-    return latest.select("id", "segments", F.timestamp_micros("detected_at").alias("detected_at"))
+    """One row per alert: segments so far and when the second one landed."""
+    alerts = sinks.read_batches(spark, f"{out_dir}/alerts", ALERT_SCHEMA).select("id")
+    return conflict_detection_times(_landings(spark, out_dir, alerts))

@@ -1,39 +1,33 @@
 """Continuous click attribution with late data on both sides.
 
 Impressions and clicks arrive in any order; a click may land days before its
-impression. One stateful operator, keyed by impression id, remembers for each
-id the (app, country, advertiser) triples it occurred under and its clicks so
-far (in total and per landing hour). Each micro-batch it emits only deltas:
+impression. Two tables remember what matters for later rows: under which
+segments and advertisers each id has occurred, and how many clicks it had in
+each landing hour. From them every micro-batch works out what it adds:
 
 * new impression rows add impressions to their segment and advertiser;
 * an id seen in a new segment (or under a new advertiser) brings all its
   earlier clicks there;
 * new clicks go to every segment and advertiser the id already occurs in.
 
-A streaming aggregation sums the deltas per (level, hour, segment,
-advertiser), so the result tables always equal the batch reports over what
-has landed, and nothing is dropped for lateness. State is one small record
-per id, kept in hash buckets of ids spread over the cluster; a bucket's rows
-are pre-aggregated per id before any per-id work. Null ids never match a
-click; they skip the state and are spread over buckets by segment so that no
-single task receives all of them.
+The additions go to running totals per (level, hour, segment, advertiser), so
+the result tables always equal the batch reports over what has landed, and
+nothing is dropped for lateness. Rows are added up per id before any join, so a
+hot id is a few rows however often it occurs. Each table gets one folder per
+micro-batch, written once, so a restart counts nothing twice.
 """
 
 from __future__ import annotations
 
-import json
-import math
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from adlens import SEGMENT
 from adlens.functions.time import hour_start
 from adlens.operators.clean import clean_clicks, clean_impressions
 from adlens.operators.recommend import DEFAULT_K, recommend_from_top, top_advertisers
-from adlens.session import ship_package
 from adlens.streaming import sinks
 from adlens.streaming.sources import CLICK_LOG_SCHEMA, IMPRESSION_LOG_SCHEMA, landing_stream, run_until_caught_up
 
@@ -41,16 +35,8 @@ SEGMENT_LEVEL = "segment"
 ADVERTISER_LEVEL = "advertiser"
 HOURLY_LEVEL = "hourly"
 
-NULL_ID_BUCKETS = 64
-
-# Hash buckets of impression ids; each bucket keeps the state of its ids.
-STATE_BUCKETS = 1024
-
-DELTA_SCHEMA = (
-    "level string, window_start long, app_id int, country_code string, advertiser_id int, "
-    "d_impressions long, d_clicks long, d_revenue double"
-)
-STATE_SCHEMA = "state string"
+PLACES_SCHEMA = "id string, app_id int, country_code string, advertiser_id int"
+CLICKS_SCHEMA = "id string, window_start long, clicks long, revenue double"
 TOTALS_SCHEMA = (
     "level string, window_start long, app_id int, country_code string, advertiser_id int, "
     "impressions long, clicks long, revenue double"
@@ -59,155 +45,73 @@ KEYS = ["level", "window_start", "app_id", "country_code", "advertiser_id"]
 RECOMMENDATIONS_SCHEMA = "app_id int, country_code string, recommended_advertiser_ids array<int>"
 
 
-def _value(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else int(v)
-    if v is pd.NA:
-        return None
-    return int(v) if hasattr(v, "__int__") and not isinstance(v, str) else v
-
-
-def _triple(app, country, adv):
-    country = None if country is None or (isinstance(country, float) and math.isnan(country)) else country
-    return (_value(app), country, _value(adv))
-
-
-class _Deltas:
-    def __init__(self):
-        self.rows = {}
-
-    def add(self, level, hour, seg, adv, imps=0, clicks=0, revenue=0.0):
-        key = (level, hour, seg[0], seg[1], adv)
-        cur = self.rows.get(key)
-        if cur is None:
-            self.rows[key] = [imps, clicks, revenue]
-        else:
-            cur[0] += imps
-            cur[1] += clicks
-            cur[2] += revenue
-
-    def frame(self) -> pd.DataFrame:
-        records = [(*k, *v) for k, v in self.rows.items()]
-        cols = ["level", "window_start", "app_id", "country_code", "advertiser_id",
-                "d_impressions", "d_clicks", "d_revenue"]
-        out = pd.DataFrame.from_records(records, columns=cols)
-        for c in ("window_start", "app_id", "advertiser_id"):
-            out[c] = out[c].astype("Int64")
-        return out
-
-
-def _bucket_rows(batches):
-    """Pre-aggregated impression triples and click hours of one bucket's batch."""
-    imp_parts, click_parts = [], []
-    for pdf in batches:
-        imps = pdf[pdf["kind"] == "i"]
-        if len(imps):
-            imp_parts.append(imps.groupby(["k", "app_id", "country_code", "advertiser_id"], dropna=False)
-                             .size().rename("n").reset_index())
-        clicks = pdf[pdf["kind"] == "c"]
-        if len(clicks):
-            click_parts.append(clicks.groupby(["k", "hour"]).agg(n=("revenue", "size"), r=("revenue", "sum"))
-                               .reset_index())
-    impressions: dict = {}
-    if imp_parts:
-        agg = pd.concat(imp_parts).groupby(["k", "app_id", "country_code", "advertiser_id"], dropna=False)["n"].sum()
-        for (k, app, country, adv), n in agg.items():
-            per_id = impressions.setdefault(k, {})
-            t = _triple(app, country, adv)
-            per_id[t] = per_id.get(t, 0) + int(n)
-    clicks: dict = {}
-    if click_parts:
-        agg = pd.concat(click_parts).groupby(["k", "hour"])[["n", "r"]].sum()
-        for (k, hour), row in agg.iterrows():
-            clicks.setdefault(k, {})[int(hour)] = [int(row["n"]), float(row["r"])]
-    return impressions, clicks
-
-
-def _attribute(key, batches, state):
-    """Delta rows of one state bucket for one micro-batch (see module doc)."""
-    impressions, new_clicks = _bucket_rows(batches)
-    out = _Deltas()
-    for per_id in impressions.values():
-        for t, n in per_id.items():
-            out.add(ADVERTISER_LEVEL, None, t[:2], t[2], imps=n)
-            out.add(SEGMENT_LEVEL, None, t[:2], None, imps=n)
-    if key[0] < 0:
-        if out.rows:
-            yield out.frame()
-        return
-
-    saved = json.loads(state.get[0]) if state.exists else {}
-    for k in set(impressions) | set(new_clicks):
-        entry = saved.get(k) or {"t": [], "n": 0, "r": 0.0, "h": {}}
-        old_triples = {tuple(t) for t in entry["t"]}
-        old_segments = {t[:2] for t in old_triples}
-        triples = old_triples | set(impressions.get(k, {}))
-        segments = {t[:2] for t in triples}
-        hours = new_clicks.get(k, {})
-        n_new = sum(v[0] for v in hours.values())
-        r_new = sum(v[1] for v in hours.values())
-        if entry["n"]:
-            for t in triples - old_triples:
-                out.add(ADVERTISER_LEVEL, None, t[:2], t[2], clicks=entry["n"], revenue=entry["r"])
-            for seg in segments - old_segments:
-                out.add(SEGMENT_LEVEL, None, seg, None, clicks=entry["n"], revenue=entry["r"])
-                for hour, (n, r) in entry["h"].items():
-                    out.add(HOURLY_LEVEL, int(hour), seg, None, clicks=n, revenue=r)
-        if n_new:
-            for t in triples:
-                out.add(ADVERTISER_LEVEL, None, t[:2], t[2], clicks=n_new, revenue=r_new)
-            for seg in segments:
-                out.add(SEGMENT_LEVEL, None, seg, None, clicks=n_new, revenue=r_new)
-                for hour, (n, r) in hours.items():
-                    out.add(HOURLY_LEVEL, hour, seg, None, clicks=n, revenue=r)
-        for hour, (n, r) in hours.items():
-            cur = entry["h"].setdefault(str(hour), [0, 0.0])
-            cur[0] += n
-            cur[1] += r
-        entry["t"] = [list(t) for t in sorted(triples, key=repr)]
-        entry["n"] += n_new
-        entry["r"] += r_new
-        saved[k] = entry
-    state.update((json.dumps(saved),))
-    if out.rows:
-        yield out.frame()
-
-
-def attribution_deltas(impression_log: DataFrame, click_log: DataFrame,
-                       state_buckets: int | None = None) -> DataFrame:
-    """Streaming delta rows from raw impression and click streams.
-
-    Ids are grouped into ``state_buckets`` hash buckets, each holding the
-    state of its ids, so one Python call serves many ids; choose it so a
-    bucket holds a few hundred ids; ``attribute_continuously`` records it
-    beside the checkpoint on the first run and reuses it. Null ids use
-    negative buckets by segment.
-    """
-    buckets = state_buckets or STATE_BUCKETS
-    imps = clean_impressions(impression_log)
-    id_bucket = F.pmod(F.xxhash64("id"), F.lit(buckets))
-    null_bucket = F.lit(-1) - F.pmod(F.hash(*SEGMENT, "advertiser_id"), F.lit(NULL_ID_BUCKETS))
-    imp_rows = imps.select(
-        F.col("id").alias("k"),
-        F.when(F.col("id").isNull(), null_bucket).otherwise(id_bucket).cast("int").alias("bucket"),
-        F.lit("i").alias("kind"), "app_id", "country_code", "advertiser_id",
-        F.lit(None).cast("double").alias("revenue"), F.lit(None).cast("long").alias("hour"),
-    )
-    clicks = clean_clicks(click_log)
-    click_rows = clicks.select(
-        F.col("impression_id").alias("k"),
-        F.pmod(F.xxhash64("impression_id"), F.lit(buckets)).cast("int").alias("bucket"),
-        F.lit("c").alias("kind"),
-        F.lit(None).cast("int").alias("app_id"), F.lit(None).cast("string").alias("country_code"),
-        F.lit(None).cast("int").alias("advertiser_id"), "revenue",
-        F.unix_micros(hour_start("landed_at")).alias("hour"),
-    )
-    rows = imp_rows.unionByName(click_rows)
-    return rows.groupBy("bucket").applyInPandasWithState(
-        _attribute, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def _rows(impression_log: DataFrame, click_log: DataFrame) -> DataFrame:
+    """Cleaned impressions and clicks as one stream; clicks have a revenue."""
+    clicks = clean_clicks(click_log).select(
+        F.col("impression_id").alias("id"), "revenue", F.unix_micros(hour_start("landed_at")).alias("window_start"))
+    impressions = clean_impressions(impression_log).select("id", *SEGMENT, "advertiser_id")
+    return impressions.unionByName(clicks, allowMissingColumns=True)
+
+
+def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]):
+    return [left[name].eqNullSafe(right[name]) for name in columns]
+
+
+def _attributed(dims: Sequence[str], places: DataFrame, old_places: DataFrame, clicks: DataFrame, old_clicks: DataFrame) -> DataFrame:
+    """Clicks per hour that a micro-batch adds to each combination of ``dims``."""
+    own, known = places.select("id", *dims).distinct(), old_places.select("id", *dims).distinct()
+    new = own.join(known, _same(own, known, ["id", *dims]), "left_anti")
+    # earlier clicks follow an id to its new places, new ones go to all its places
+    return new.join(old_clicks, "id").union(known.union(new).join(clicks, "id")).select(*dims, "window_start", "clicks", "revenue")
+
+
+def _additions(batch: DataFrame, places: DataFrame, old_places: DataFrame, clicks: DataFrame, old_clicks: DataFrame) -> DataFrame:
+    """What a micro-batch adds to the totals of every level."""
+    parts = []
+    for level, dims in ((SEGMENT_LEVEL, [*SEGMENT]), (ADVERTISER_LEVEL, [*SEGMENT, "advertiser_id"])):
+        shown = batch.where("revenue is null").groupBy(*dims).agg(F.count(F.lit(1)).alias("impressions"))
+        clicked = _attributed(dims, places, old_places, clicks, old_clicks)
+        if level == SEGMENT_LEVEL:
+            parts.append(clicked.withColumn("level", F.lit(HOURLY_LEVEL)))
+        parts += [part.withColumn("level", F.lit(level)) for part in (shown, clicked.drop("window_start"))]
+    empty = batch.sparkSession.createDataFrame([], TOTALS_SCHEMA)
+    for part in parts:
+        empty = empty.unionByName(part, allowMissingColumns=True)
+    return _summed(empty)
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*KEYS).agg(
+        F.coalesce(F.sum("impressions"), F.lit(0)).alias("impressions"), F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+
+
+def _attribute(out_dir: str, k: int):
+    """``foreachBatch`` writer: remember the batch's places and clicks, then update totals and recommendations."""
+    write_reports = _totals_and_recommendations(out_dir, k)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        try:
+            places = batch.where("revenue is null and id is not null").select("id", *SEGMENT, "advertiser_id").distinct()
+            clicks = batch.where("revenue is not null").groupBy("id", "window_start").agg(
+                F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue"))
+            sinks.batch_folder_writer(f"{out_dir}/places")(places, batch_id)
+            sinks.batch_folder_writer(f"{out_dir}/clicks")(clicks, batch_id)
+            ids = batch.select("id").distinct()
+            # only what is known of ids in this batch matters
+            old_places, old_clicks = (
+                sinks.read_batches(spark, f"{out_dir}/{name}", schema, upto=batch_id - 1).drop(sinks.BATCH_COLUMN).join(ids, "id", "left_semi")
+                for name, schema in (("places", PLACES_SCHEMA), ("clicks", CLICKS_SCHEMA)))
+            added = _additions(batch, places, old_places, clicks, old_clicks)
+            before = sinks.latest_per_key(sinks.read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA, upto=batch_id - 1), KEYS)
+            touched = before.join(added, _same(before, added, KEYS), "left_semi")
+            write_reports(_summed(touched.unionByName(added)), batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
 
 
 def _totals_and_recommendations(out_dir: str, k: int):
@@ -227,7 +131,8 @@ def _totals_and_recommendations(out_dir: str, k: int):
         write_totals(batch, batch_id)
         rows = sinks.read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA, upto=batch_id)
         current = sinks.latest_per_key(rows.where(F.col("level") == ADVERTISER_LEVEL), KEYS)
-        touched = batch.where(F.col("level") == ADVERTISER_LEVEL).select(*SEGMENT).distinct()
+        changed = rows.where((F.col(sinks.BATCH_COLUMN) == batch_id) & (F.col("level") == ADVERTISER_LEVEL))
+        touched = changed.select(*SEGMENT).distinct()
         cond = [current[c].eqNullSafe(touched[c]) for c in SEGMENT]
         write_recs(_recommend(current.join(touched, cond, "left_semi"), k), batch_id)
 
@@ -235,28 +140,15 @@ def _totals_and_recommendations(out_dir: str, k: int):
 
 
 def attribute_continuously(spark: SparkSession, impressions_dir: str, clicks_dir: str, out_dir: str,
-                           max_files: int | None = None, state_buckets: int | None = None,
-                           k: int = DEFAULT_K) -> None:
+                           max_files: int | None = None, k: int = DEFAULT_K) -> None:
     """Keep running totals per segment, advertiser and click hour in ``out_dir/totals``
     and the recommendation list of every segment in ``out_dir/recommendations``."""
-    ship_package(spark)
-    buckets = sinks.pinned_setting(spark, f"{out_dir}/_checkpoints/state_buckets", state_buckets, STATE_BUCKETS)
-    deltas = attribution_deltas(
+    rows = _rows(
         landing_stream(spark, impressions_dir, IMPRESSION_LOG_SCHEMA, max_files),
         landing_stream(spark, clicks_dir, CLICK_LOG_SCHEMA, max_files),
-        buckets,
-    )
-    totals = deltas.groupBy(*KEYS).agg(
-        F.sum("d_impressions").alias("impressions"),
-        F.sum("d_clicks").alias("clicks"),
-        F.sum("d_revenue").alias("revenue"),
-    )
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_totals_and_recommendations(out_dir, k))
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/totals")
     )
-    run_until_caught_up(writer)
+    run_until_caught_up(rows.writeStream.outputMode("append").foreachBatch(_attribute(out_dir, k)).option(
+        "checkpointLocation", f"{out_dir}/_checkpoints/totals"))
 
 
 def _recommend(advertiser_totals: DataFrame, k: int) -> DataFrame:

@@ -111,18 +111,3 @@ def multi_table_writer(writers: dict[str, Callable[[DataFrame], DataFrame]],
             batch.unpersist()
 
     return write
-
-
-def pinned_setting(spark: SparkSession, path: str, requested: int | None, default: int) -> int:
-    """A setting fixed by the first run of a stream and kept for its checkpoint.
-
-    The first run records ``requested`` (or ``default``) at ``path``; later
-    runs get the recorded value, and asking for a different one is an error,
-    since state already written depends on it.
-    """
-    if not _fs(spark, path)[0].exists(_fs(spark, path)[1]):
-        write_once(spark.createDataFrame([(requested or default,)], "value bigint"), path)
-    recorded = spark.read.parquet(path).first()["value"]
-    if requested is not None and requested != recorded:
-        raise ValueError(f"this stream was started with {recorded}, not {requested}: {path}")
-    return int(recorded)

@@ -27,14 +27,3 @@ def test_batches_without_success_files_are_read(spark, tmp_path):
     finally:
         conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     assert sinks.read_batches(spark, str(tmp_path / "table"), SCHEMA).count() == 1
-
-
-def test_pinned_setting(spark, tmp_path):
-    import pytest
-
-    path = str(tmp_path / "setting")
-    assert sinks.pinned_setting(spark, path, None, 64) == 64
-    assert sinks.pinned_setting(spark, path, None, 128) == 64
-    assert sinks.pinned_setting(spark, path, 64, 128) == 64
-    with pytest.raises(ValueError):
-        sinks.pinned_setting(spark, path, 32, 128)
