@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens import SEGMENT
+from adlens.functions.exact import exact_sum
 
 
 def clicks_per_impression(clicks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Accepted clicks and their revenue per impression id (exact match)."""
     return clicks.groupBy(*scope, "impression_id").agg(
-        F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue")
+        F.count(F.lit(1)).alias("clicks"), exact_sum("revenue").alias("revenue")
     )
 
 

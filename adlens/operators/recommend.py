@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens import SEGMENT
+from adlens.functions.exact import exact_sum
 from adlens.operators.attribution import attach_clicks, attribute_clicks, clicks_per_impression, impressions_per_id
 
 DEFAULT_K = 5
@@ -28,7 +29,7 @@ def advertiser_rates(impressions: DataFrame, clicks: DataFrame, scope: Sequence[
     dims = [*SEGMENT, "advertiser_id"]
     facts = attribute_clicks(impressions, clicks, dims, scope)
     return facts.groupBy(*scope, *dims).agg(
-        F.sum("impressions").alias("impressions"), F.sum("revenue").alias("revenue")
+        F.sum("impressions").alias("impressions"), exact_sum("revenue").alias("revenue")
     ).withColumn("rate", F.col("revenue") / F.col("impressions"))
 
 
@@ -165,14 +166,14 @@ def recommendations_as_of(impressions: DataFrame, clicks: DataFrame, cutoffs: Se
     imp = impressions.groupBy(*dims, "id", first.alias("first")).agg(F.count(F.lit(1)).alias("n"))
     imp = imp.where(F.col("first") < len(cutoffs))
     clk = clicks.groupBy("impression_id", first.alias("first")).agg(
-        F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue"))
+        F.count(F.lit(1)).alias("clicks"), exact_sum("revenue").alias("revenue"))
     clk = clk.where(F.col("first") < len(cutoffs))
     per_id = _spread(imp, cutoffs).groupBy(*scope, *dims, "id").agg(F.sum("n").alias("impressions"))
     per_click_id = _spread(clk, cutoffs).groupBy(*scope, "impression_id").agg(
-        F.sum("clicks").alias("clicks"), F.sum("revenue").alias("revenue"))
+        F.sum("clicks").alias("clicks"), exact_sum("revenue").alias("revenue"))
     facts = attach_clicks(per_id, per_click_id, scope)
     rates = facts.groupBy(*scope, *dims).agg(
-        F.sum("impressions").alias("impressions"), F.sum("revenue").alias("revenue")
+        F.sum("impressions").alias("impressions"), exact_sum("revenue").alias("revenue")
     ).withColumn("rate", F.col("revenue") / F.col("impressions"))
     recs = recommend_from_top(top_advertisers(rates, k, scope), scope)
     return recs.select("as_of", *SEGMENT, "recommended_advertiser_ids")

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens import SEGMENT
+from adlens.functions.exact import exact_sum
 from adlens.operators.attribution import attribute_clicks, clicks_per_impression, last_row_attribution
 
 
 def _totals(facts: DataFrame, keys: Sequence[str], zero_fill: bool = True) -> DataFrame:
     clicks = F.sum("clicks")
-    revenue = F.sum("revenue")
+    revenue = exact_sum("revenue")
     if zero_fill:
         clicks, revenue = F.coalesce(clicks, F.lit(0)), F.coalesce(revenue, F.lit(0.0))
     return facts.groupBy(*keys).agg(
