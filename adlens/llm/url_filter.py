@@ -15,7 +15,8 @@ from adlens.llm.components import connected_components
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 CANONICAL = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?url\s*=\s*([^"'\s>]+)"""
+REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?url\s*=\s*["']?([^"'\s>]+)"""
+AMPERSAND = "(?i)&(amp|#38|#x26);"
 
 
 def host_of(url: Column) -> Column:
@@ -42,7 +43,8 @@ def page_links(pages: DataFrame) -> DataFrame:
     that are no web addresses, such as mail addresses, are left out.
     """
     target = F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1)))
-    found = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select("url", target.alias("target")).where("target <> ''")
+    found = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select("url", target.alias("target"))
+    found = found.withColumn("target", F.regexp_replace("target", AMPERSAND, "&")).where("target <> ''")
     scheme, host = F.regexp_extract("url", "^([^:/?#]*:)//", 1), F.regexp_extract("url", "^([^:/?#]*://[^/?#]*)", 1)
     own, path, rest = path_of(F.col("url")), F.regexp_extract("target", "^[^?#]*", 0), F.regexp_extract("target", "[?#].*$", 0)
     folder = F.concat(F.lit("/"), F.regexp_extract(own, "(?s)^/(.*/)", 1))

@@ -67,6 +67,15 @@ def test_relative_links_join_addresses(spark):
     assert {page for page, verdict in verdicts.items() if verdict == "block"} == {1, 2, 3, 4}
 
 
+def test_quoted_and_escaped_link_targets(spark):
+    rows = [
+        (1, "http://a.org/", """<meta http-equiv="refresh" content="0; url='http://b.org/?x=1&amp;y=2'">"""), (2, "http://a.org/2", """<meta http-equiv='refresh' content='0;URL="/3"'>"""),
+        (3, "http://a.org/4", '<link rel="canonical" href="http://b.org/?x=1&#38;y=&lt;">'),
+    ]
+    links = {(r.a, r.b) for r in page_links(spark.createDataFrame([(*r, "clash") for r in rows], PAGES)).collect()}
+    assert links == {("http://a.org/", "http://b.org/?x=1&y=2"), ("http://a.org/2", "http://a.org/3"), ("http://a.org/4", "http://b.org/?x=1&y=&lt;")}
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = hilbert_keys(cells.copy(), 3)
