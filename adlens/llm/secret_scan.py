@@ -8,6 +8,7 @@ revision that holds the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,37 @@ RULES = (
     Rule("access", 1, r"AKIA[A-Z0-9]+", 18),
     Rule("hex", 1, r"[0-9a-f]{16,}", 16),
 )
-SPANS = "array<struct<start:int,end:int>>"
+SPAN = "struct<start:int,end:int>"
+BLOCK = 256  # items handled at a time, so that lists do not grow, and texts are not cut, one item after another
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_blocks(items: Column) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")), lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
+
+
+def _walk(items: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go along ``items``, which is not empty, from place 0: ``step`` gets the place and an item, and returns the next place and a span or null.
+
+    Returns the last ``at`` and all spans as ``found``. Time grows with the
+    number of items, up to millions.
+    """
+    state = lambda at, found: F.struct(at.alias("at"), found.alias("found"))
+
+    def one(done: Column, item: Column) -> Column:
+        at, span = step(done["at"], item)
+        return state(at, F.concat(done["found"], F.array(span.cast(SPAN))))
+
+    def block(done: Column, own: Column) -> Column:
+        walked = F.aggregate(own, state(done["at"], F.array().cast(f"array<{SPAN}>")), one)
+        return _with(walked, lambda end: state(end["at"], F.concat(done["found"], F.array(end["found"]))))
+
+    whole = _with(items, lambda held: F.aggregate(_in_blocks(held), state(F.lit(0), F.array().cast(f"array<array<{SPAN}>>")), block))
+    return _with(whole, lambda end: state(end["at"], F.array_compact(F.flatten(end["found"]))))
 
 
 def spans_of(text: Column, rule: Rule) -> Column:
@@ -44,19 +75,14 @@ def spans_of(text: Column, rule: Rule) -> Column:
     pattern = F.lit(rule.pattern)
     gaps, whole = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     part = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else whole
-    steps = F.arrays_zip(gaps.alias("gap"), whole.alias("match"), part.alias("part"))
-    walked = F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found")),
-        lambda done, step: F.struct(
-            (done.at + F.length(step.gap) + F.coalesce(F.length(step.match), F.lit(0))).alias("at"),
-            F.when(
-                F.length(step.part) >= rule.least,
-                F.concat(done.found, F.array(F.struct((done.at + F.length(step.gap)).alias("start"), (done.at + F.length(step.gap) + F.length(step.match)).alias("end")))),
-            ).otherwise(done.found).alias("found"),
-        ),
-    )
-    return F.when(text.rlike(rule.pattern), walked.found).otherwise(F.array().cast(SPANS))
+
+    def step(at: Column, item: Column) -> tuple[Column, Column]:
+        start = at + F.length(item.gap)
+        end = start + F.coalesce(F.length(item.match), F.lit(0))
+        return end, F.when(F.length(item.part) >= rule.least, F.struct(start.alias("start"), end.alias("end")))
+
+    walked = _walk(F.arrays_zip(gaps.alias("gap"), whole.alias("match"), part.alias("part")), step)
+    return F.when(text.rlike(rule.pattern), walked.found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def scan(versions: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -106,12 +132,14 @@ def find_secrets(versions: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: D
 
 def redact(text: Column, found: Column, mark: str = "[secret]") -> Column:
     """``text`` with ``mark`` in place of each secret; overlapping ones become one mark."""
-    walked = F.aggregate(
-        found,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("done")),
-        lambda seen, span: F.when(
-            span.start >= seen.at,
-            F.struct(span.end.alias("at"), F.concat(seen.done, F.substring(text, seen.at + 1, span.start - seen.at), F.lit(mark)).alias("done")),
-        ).otherwise(F.struct(F.greatest(seen.at, span.end).alias("at"), seen.done.alias("done"))),
-    )
-    return F.when(F.size(found) > 0, F.concat(walked.done, F.substring(text, walked["at"] + 1, F.length(text)))).otherwise(text)
+    # what stays before each mark
+    before = _walk(found, lambda at, span: (F.greatest(at, span.end), F.when(span.start >= at, F.struct(at.alias("start"), span.start.alias("end")))))
+
+    def pieces(block: Column) -> Column:
+        first = block[0].start
+        part = F.substring(text, first + 1, F.element_at(block, -1).end - first)
+        return _with(part, lambda own: F.array_join(F.transform(block, lambda gap: F.concat(F.substring(own, gap.start - first + 1, gap.end - gap.start), F.lit(mark))), ""))
+
+    joined = _with(before, lambda walked: F.concat(
+        F.array_join(F.transform(_in_blocks(walked.found), pieces), ""), F.substring(text, walked["at"] + 1, F.length(text))))
+    return F.when(F.size(found) > 0, joined).otherwise(text)
