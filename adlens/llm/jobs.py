@@ -91,9 +91,12 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archives(_table(spark, tables_dir, "pages"), path)
     records = warc.read_archives(spark, path).where("problem is null")
     page = lambda name: F.regexp_extract(F.col("headers")[name], "page:(-?[0-9]+)", 1).try_cast("long")
+    # a revisit has no payload of its own, only headers that describe it
+    stored = F.col("headers")["warc-type"] == "response"
     return records.select(
-        page("warc-record-id").alias("page_id"), F.col("http")["content-length"].cast("long").alias("payload_bytes"),
-        F.substring_index(F.col("headers")["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        page("warc-record-id").alias("page_id"),
+        F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.col("http")["content-length"].cast("long")).alias("payload_bytes"),
+        F.when(stored, F.col("digest")).otherwise(F.substring_index(F.col("headers")["warc-payload-digest"], ":", -1)).alias("payload_digest"),
         F.col("headers")["warc-type"].alias("record_type"), page("warc-refers-to").alias("refers_to"),
     )
 

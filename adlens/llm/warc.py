@@ -30,7 +30,7 @@ VERSION = b"WARC/1."
 STARTS = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
 DATE = "1970-01-01T00:00:00Z"
 CONTROL = re.compile(r"[\x00-\x20\x7f]")
-RECORDS = "file string, offset long, headers map<string,string>, http map<string,string>, payload binary, problem string, length long"
+RECORDS = "file string, offset long, headers map<string,string>, http map<string,string>, payload binary, digest string, problem string, length long"
 
 
 def digest_of(payload: bytes) -> str:
@@ -108,7 +108,9 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, bytes | None, str | None]]:
     """(offset, length, record, problem) of each record in an archive, and of each gap between sound ones.
 
     Members are checked by their checksum and length. Records that are not
-    compressed are read too, from a version line on.
+    compressed are read too, from a version line on. Records that share one
+    member, as in a file that was compressed as a whole, share its offset and
+    length; so do gaps between them.
     """
     at, gap, problem = 0, None, None
     while at < len(data):
@@ -123,13 +125,17 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, bytes | None, str | None]]:
         if gap is not None:
             yield gap, at - gap, None, problem
             gap = None
-        yield at, end - at, found, None
+        for record_bytes, fault in found:
+            yield at, end - at, record_bytes, fault
         at = end
     if gap is not None:
         yield gap, at - gap, None, problem
 
 
-def _member(data: bytes, at: int) -> tuple[int, bytes]:
+Found = list[tuple[bytes | None, str | None]]  # records, and problems of gaps between them
+
+
+def _member(data: bytes, at: int) -> tuple[int, Found]:
     reader = zlib.decompressobj(31)
     view, parts, end = memoryview(data), [], at
     while not reader.eof:
@@ -137,13 +143,13 @@ def _member(data: bytes, at: int) -> tuple[int, bytes]:
             raise ValueError("a member is cut short")
         parts.append(reader.decompress(view[end : end + (1 << 16)]))
         end += 1 << 16
-    found = b"".join(parts)
-    if _plain(found, 0)[0] != len(found):
-        raise ValueError("a member holds more than its record")
+    found = [(own, problem) for _, _, own, problem in salvage(b"".join(parts))]
+    if all(own is None for own, _ in found):
+        raise ValueError(found[0][1] if found else "a member is empty")
     return min(end, len(data)) - len(reader.unused_data), found
 
 
-def _plain(data: bytes, at: int) -> tuple[int, bytes]:
+def _plain(data: bytes, at: int) -> tuple[int, Found]:
     if not data.startswith(VERSION, at):
         raise ValueError("no record starts here")
     head = data.find(b"\r\n\r\n", at)
@@ -153,7 +159,7 @@ def _plain(data: bytes, at: int) -> tuple[int, bytes]:
     end = head + 4 + int(size[1])
     if data[end : end + 4] != b"\r\n\r\n":
         raise ValueError("a record does not end where it should")
-    return end + 4, data[at : end + 4]
+    return end + 4, [(data[at : end + 4], None)]
 
 
 def _headers(lines: bytes) -> dict[str, str]:
@@ -161,13 +167,25 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, value in pairs}
 
 
+def _altered(headers: dict[str, str], http: dict[str, str], digest: str) -> bool:
+    """Whether a response's payload differs from the SHA-1 in its headers.
+
+    Payloads sent in chunks are not judged, as some writers digest them
+    before and others after joining the chunks.
+    """
+    kind, _, stated = headers.get("warc-payload-digest", "").partition(":")
+    return headers.get("warc-type") == "response" and "transfer-encoding" not in http and kind.lower() == "sha1" and len(stated) == len(digest) and stated.upper() != digest
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row for each record of the archives in ``path``, and for each gap.
 
     A record has its ``headers`` and, if it is a response, its ``http``
-    headers and ``payload``; names are in lower case. A gap has the
-    ``problem`` that began it and, as ``length``, the bytes skipped. An empty
-    archive has no rows.
+    headers and ``payload``; names are in lower case. ``digest`` is the SHA-1
+    of the payload as read. A response whose headers state another one is
+    returned with a ``problem``. A gap has no headers, the ``problem`` that
+    began it and, as ``length``, the bytes skipped. An empty archive has no
+    rows.
     """
     ship_package(spark)
 
@@ -178,7 +196,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 for offset, length, found, problem in salvage(batch.column(1)[row].as_py()):
                     head, _, block = found[:-4].partition(b"\r\n\r\n") if found else (b"", b"", b"")
                     http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
-                    rows.append({"file": name, "offset": offset, "headers": list(_headers(head).items()), "http": list(_headers(http).items()), "payload": payload if found else None, "problem": problem, "length": length})
+                    named, sent, digest = _headers(head), _headers(http), digest_of(payload) if found else None
+                    if found and _altered(named, sent, digest):
+                        problem = "a payload does not match its digest"
+                    rows.append({"file": name, "offset": offset, "headers": list(named.items()), "http": list(sent.items()), "payload": payload if found else None, "digest": digest, "problem": problem, "length": length})
                     held += len(block)
                     if held > ARCHIVE_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, ROWS)
@@ -192,5 +213,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 ROWS = pa.schema([
     ("file", pa.string()), ("offset", pa.int64()), ("headers", pa.map_(pa.string(), pa.string())), ("http", pa.map_(pa.string(), pa.string())),
-    ("payload", pa.binary()), ("problem", pa.string()), ("length", pa.int64()),
+    ("payload", pa.binary()), ("digest", pa.string()), ("problem", pa.string()), ("length", pa.int64()),
 ])

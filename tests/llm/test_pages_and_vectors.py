@@ -1,6 +1,11 @@
+import base64
+import gzip
+import hashlib
+
 import numpy as np
 import pytest
 
+from adlens.llm.jobs import archived_pages
 from adlens.llm.neighbours import hilbert_keys, nearest
 from adlens.llm.url_filter import judge_pages, page_links
 from adlens.llm.warc import read_archives, record, salvage, write_archives
@@ -35,6 +40,29 @@ def test_salvage_after_damage():
     assert [(at, length) for at, length, found, problem in parts if problem] == [(starts[1], len(records[1])), (starts[3], len(records[3])), (starts[5], len(records[5]) - 5)]
 
 
+def test_whole_file_compression_and_altered_payloads(spark, tmp_path):
+    # one payload is altered on purpose
+    plain = b"".join(gzip.decompress(record(i, "u", bytes([65 + i]) * 50, None)) for i in range(4))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(plain))
+    (tmp_path / "altered.warc").write_bytes(plain.replace(b"CCCC", b"CCcC", 1))
+    found = {(r.file.rsplit("/")[-1], r.headers["warc-record-id"]): (bytes(r.payload)[:1], r.problem) for r in read_archives(spark, str(tmp_path)).collect()}
+    fault = "a payload does not match its digest"
+    assert found == {(name, f"<urn:page:{i}>"): (bytes([65 + i]), fault if (name, i) == ("altered.warc", 2) else None) for name in ("whole.warc.gz", "altered.warc") for i in range(4)}
+
+
+def test_archived_pages_like_brute_force(spark, small_dir):
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{small_dir}/pages.parquet").collect()}
+    first = {}
+    for page_id in sorted(pages):
+        first.setdefault(pages[page_id], page_id)
+    expected = {
+        (i, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode(), "response" if first[html] == i else "revisit", None if first[html] == i else first[html])
+        for i, html in pages.items()
+    }
+    rows = archived_pages(spark, small_dir).collect()
+    assert len(rows) == len(pages) and {tuple(r) for r in rows} == expected
+
+
 def test_blocks_reach_aliases_unless_allowed(spark):
     link = '<LINK href="{}" rel=canonical>'
     rows = [
