@@ -30,3 +30,13 @@ def remove(spark: SparkSession, path: str) -> None:
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``rows`` rows; otherwise as it is, for a shuffled join."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def large_side(df: DataFrame) -> DataFrame:
+    """``df`` marked for a shuffled join.
+
+    Spark guesses a table's size from its compressed files and does not count
+    the rows that ``explode`` adds, so it may broadcast, through the driver, a
+    side many times larger than its limit.
+    """
+    return df.hint("merge")

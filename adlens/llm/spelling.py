@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.scratch import remove, save, small_side
+from adlens.llm.scratch import large_side, remove, save, small_side
 
 RUN = "[A-Za-zÀ-ÿ]+"
 PREFIX = 3  # rarest grams of a word that other words' pivots are looked up in
@@ -45,10 +45,10 @@ def spelling_groups(occurrences: DataFrame, least_length: int = 5, least_count:
     counted = occurrences.where(F.char_length("word") >= least_length).groupBy("word").agg(F.count("*").alias("n"))
     counts, _ = save(counted.where(F.col("n") >= least_count), "words")
     near = _near_words(counts).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("n_other")).alias("n"), "other")).alias("best"))
-    judged = counts.join(near, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(-F.col("best.n") >= factor * F.col("n"), F.col("best")).alias("best"))
+    judged = counts.join(large_side(near), "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(-F.col("best.n") >= factor * F.col("n"), F.col("best")).alias("best"))
     forms, _ = save(judged.select("word", F.col("best.other").alias("form"), "n", "n_near", (-F.col("best.n")).alias("form_n")), "forms")
     roots = _roots(forms.where("form is not null").select("word", F.col("form").alias("root")))
-    return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(large_side(roots), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def _pivots(prefix: Column) -> Column:
@@ -104,7 +104,7 @@ def _near_words(counts: DataFrame) -> DataFrame:
     asked = asked.select("*", F.explode(F.expr("sequence(-1, 1)")).alias("longer")).select("word", "n", (F.col("length") + F.col("longer")).alias("length"), _keys("longer"))
     held = ranked.select("word", "n", "length", F.explode("places").alias("at")).select("*", F.explode(F.array(_view("at"), _view("at", True))).alias("view"))
     held = held.select(F.col("word").alias("other"), F.col("n").alias("n_other"), "length", _keys("0"))
-    found = asked.join(held, ["key", "length"]).where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1))
+    found = asked.join(large_side(held), ["key", "length"]).where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1))
     both = found.select("word", "other", "n_other").union(found.select("other", "word", "n"))
     pairs, _ = save(both.distinct(), "near-words")
     remove(counts.sparkSession, path)
@@ -116,7 +116,7 @@ def _roots(links: DataFrame) -> DataFrame:
     roots, path = save(links, "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved, moved_path = save(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        moved, moved_path = save(roots.join(large_side(further), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         remove(links.sparkSession, path)
         if moved.where("moved").isEmpty():
             return moved.select("word", "root")

@@ -47,6 +47,11 @@ def test_spelling_variants_like_brute_force(spark):
     assert spelling_groups(spark.createDataFrame([], "word string")).count() == 0
 
 
+def test_words_are_not_joined_through_broadcasts(spark):
+    plan = spelling_groups(spark.createDataFrame([("words",)] * 9 + [("wards",)] * 3, "word string"))
+    assert "BroadcastHashJoin" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 5000])
 def test_slots_have_no_gaps(size):
     own = np.random.default_rng(size).integers(0, 256, (size, 32), np.uint8)
