@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens import SEGMENT
@@ -35,7 +35,7 @@ SEGMENT_LEVEL = "segment"
 ADVERTISER_LEVEL = "advertiser"
 HOURLY_LEVEL = "hourly"
 
-PLACES_SCHEMA = "id string, app_id int, country_code string, advertiser_id int"
+PLACES_SCHEMA = "id string, app_id int, country_code string, advertiser_id int, impressions long"
 CLICKS_SCHEMA = "id string, window_start long, clicks long, revenue double"
 TOTALS_SCHEMA = (
     "level string, window_start long, app_id int, country_code string, advertiser_id int, "
@@ -53,63 +53,62 @@ def _rows(impression_log: DataFrame, click_log: DataFrame) -> DataFrame:
     return impressions.unionByName(clicks, allowMissingColumns=True)
 
 
-def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]):
-    return [left[name].eqNullSafe(right[name]) for name in columns]
+def _clicked_places(places: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Where ids with clicks have occurred, with the micro-batch that first saw them there."""
+    clicked = places.where("id is not null").join(clicks.select("id").distinct(), "id", "left_semi")
+    return clicked.groupBy("id", *SEGMENT, "advertiser_id").agg(F.min(sinks.BATCH_COLUMN).alias("since"))
 
 
-def _attributed(dims: Sequence[str], places: DataFrame, old_places: DataFrame, clicks: DataFrame, old_clicks: DataFrame) -> DataFrame:
-    """Clicks per hour that a micro-batch adds to each combination of ``dims``."""
-    own, known = places.select("id", *dims).distinct(), old_places.select("id", *dims).distinct()
-    new = own.join(known, _same(own, known, ["id", *dims]), "left_anti")
+def _attributed(dims: Sequence[str], places: DataFrame, clicks: DataFrame, batch_id: int, hours: Sequence[str] = ()) -> DataFrame:
+    """Clicks (per hour if ``hours`` names that column) that a micro-batch adds to each combination of ``dims``."""
+    own = places.groupBy("id", *dims).agg(F.min("since").alias("since"))
+    per_id = clicks.groupBy("id", *hours, (F.col(sinks.BATCH_COLUMN) == batch_id).alias("fresh")).agg(F.sum("clicks").alias("clicks"), F.sum("revenue").alias("revenue"))
     # earlier clicks follow an id to its new places, new ones go to all its places
-    return new.join(old_clicks, "id").union(known.union(new).join(clicks, "id")).select(*dims, "window_start", "clicks", "revenue")
+    return own.join(per_id, "id").where(F.col("fresh") | (F.col("since") == batch_id)).select(*dims, *hours, "clicks", "revenue")
 
 
-def _additions(batch: DataFrame, places: DataFrame, old_places: DataFrame, clicks: DataFrame, old_clicks: DataFrame) -> DataFrame:
+def _additions(places: DataFrame, clicked: DataFrame, clicks: DataFrame, batch_id: int) -> DataFrame:
     """What a micro-batch adds to the totals of every level."""
-    parts = []
+    shown = places.where(F.col(sinks.BATCH_COLUMN) == batch_id)
+    parts = [_attributed(SEGMENT, clicked, clicks, batch_id, ["window_start"]).withColumn("level", F.lit(HOURLY_LEVEL))]
     for level, dims in ((SEGMENT_LEVEL, [*SEGMENT]), (ADVERTISER_LEVEL, [*SEGMENT, "advertiser_id"])):
-        shown = batch.where("revenue is null").groupBy(*dims).agg(F.count(F.lit(1)).alias("impressions"))
-        clicked = _attributed(dims, places, old_places, clicks, old_clicks)
-        if level == SEGMENT_LEVEL:
-            parts.append(clicked.withColumn("level", F.lit(HOURLY_LEVEL)))
-        parts += [part.withColumn("level", F.lit(level)) for part in (shown, clicked.drop("window_start"))]
-    empty = batch.sparkSession.createDataFrame([], TOTALS_SCHEMA)
+        parts += [part.withColumn("level", F.lit(level)) for part in (shown.select(*dims, "impressions"), _attributed(dims, clicked, clicks, batch_id))]
+    added = places.sparkSession.createDataFrame([], TOTALS_SCHEMA)
     for part in parts:
-        empty = empty.unionByName(part, allowMissingColumns=True)
-    return _summed(empty)
-
-
-def _summed(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*KEYS).agg(
+        added = added.unionByName(part, allowMissingColumns=True)
+    return added.groupBy(*KEYS).agg(
         F.coalesce(F.sum("impressions"), F.lit(0)).alias("impressions"), F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
 
 
+def _raised(totals: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
+    """The new totals of the keys in ``added``; both tables meet in one shuffle."""
+    latest = Window.partitionBy(*KEYS).orderBy(F.col(sinks.BATCH_COLUMN).desc())
+    rows = totals.unionByName(added.withColumn(sinks.BATCH_COLUMN, F.lit(batch_id).cast("bigint")))
+    sums = [(F.col(name) + F.lead(name, 1, 0).over(latest)).alias(name) for name in ("impressions", "clicks", "revenue")]
+    raised = rows.select(*KEYS, *sums, sinks.BATCH_COLUMN)
+    return raised.where(F.col(sinks.BATCH_COLUMN) == batch_id).drop(sinks.BATCH_COLUMN)
+
+
 def _attribute(out_dir: str, k: int):
     """``foreachBatch`` writer: remember the batch's places and clicks, then update totals and recommendations."""
     write_reports = _totals_and_recommendations(out_dir, k)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
+        own_places = batch.where("revenue is null").groupBy("id", *SEGMENT, "advertiser_id").agg(F.count(F.lit(1)).alias("impressions"))
+        own_clicks = batch.where("revenue is not null").groupBy("id", "window_start").agg(
+            F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue"))
+        sinks.batch_folder_writer(f"{out_dir}/places")(own_places, batch_id)
+        sinks.batch_folder_writer(f"{out_dir}/clicks")(own_clicks, batch_id)
+        places, clicks = (sinks.read_batches(spark, f"{out_dir}/{name}", schema, upto=batch_id) for name, schema in (("places", PLACES_SCHEMA), ("clicks", CLICKS_SCHEMA)))
+        # few ids are ever clicked, so what is known of them is looked up once
+        clicked = _clicked_places(places, clicks).persist()
         try:
-            places = batch.where("revenue is null and id is not null").select("id", *SEGMENT, "advertiser_id").distinct()
-            clicks = batch.where("revenue is not null").groupBy("id", "window_start").agg(
-                F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue"))
-            sinks.batch_folder_writer(f"{out_dir}/places")(places, batch_id)
-            sinks.batch_folder_writer(f"{out_dir}/clicks")(clicks, batch_id)
-            ids = batch.select("id").distinct()
-            # only what is known of ids in this batch matters
-            old_places, old_clicks = (
-                sinks.read_batches(spark, f"{out_dir}/{name}", schema, upto=batch_id - 1).drop(sinks.BATCH_COLUMN).join(ids, "id", "left_semi")
-                for name, schema in (("places", PLACES_SCHEMA), ("clicks", CLICKS_SCHEMA)))
-            added = _additions(batch, places, old_places, clicks, old_clicks)
-            before = sinks.latest_per_key(sinks.read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA, upto=batch_id - 1), KEYS)
-            touched = before.join(added, _same(before, added, KEYS), "left_semi")
-            write_reports(_summed(touched.unionByName(added)), batch_id)
+            totals = sinks.read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA, upto=batch_id - 1)
+            write_reports(_raised(totals, _additions(places, clicked, clicks, batch_id), batch_id), batch_id)
         finally:
-            batch.unpersist()
+            clicked.unpersist()
 
     return write
 
