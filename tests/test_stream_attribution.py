@@ -28,3 +28,9 @@ def test_hot_id_in_any_order(spark, tmp_path):
     rows = lambda df: sorted(map(repr, df.collect()))
     assert rows(attribution.read_segment_summary(spark, folders[2])) == rows(segment_summary(imps, clks))
     assert rows(attribution.read_recommendations(spark, folders[2])) == rows(recommend_advertisers(imps, clks))
+
+
+def test_only_clicked_ids_are_looked_up(spark):
+    places = spark.createDataFrame([("a", 1, "IT", 7, 2, 0), ("a", 1, "IT", 7, 1, 3), ("b", 1, "IT", 7, 9, 3), (None, 1, "IT", 7, 9, 3)], attribution.PLACES_SCHEMA + ", batch_id long")
+    clicks = spark.createDataFrame([("a", 0, 1, 0.5, 2), ("c", 0, 1, 0.5, 3), (None, 0, 1, 0.5, 3)], attribution.CLICKS_SCHEMA + ", batch_id long")
+    assert [tuple(r) for r in attribution._clicked_places(places, clicks).collect()] == [("a", 1, "IT", 7, 0)]
