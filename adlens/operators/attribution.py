@@ -34,6 +34,12 @@ def impressions_per_id(impressions: DataFrame, dims: Sequence[str] = SEGMENT, sc
     return impressions.groupBy(*scope, *dims, "id").agg(F.count(F.lit(1)).alias("impressions"))
 
 
+def of_clicked_ids(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The impression rows whose id has a click; few have, so joins and sums per id stay small."""
+    ids = clicks.select(F.col("impression_id").alias("_id")).distinct()
+    return impressions.join(ids, impressions["id"] == ids["_id"], "left_semi")
+
+
 def attach_clicks(per_id: DataFrame, per_click_id: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Left join of per-id impression facts to per-id click facts.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adlens import SEGMENT
 from adlens.functions.exact import exact_sum
-from adlens.operators.attribution import attach_clicks, attribute_clicks, clicks_per_impression, impressions_per_id
+from adlens.operators.attribution import attribute_clicks, clicks_per_impression, impressions_per_id, of_clicked_ids
 
 DEFAULT_K = 5
 
@@ -27,8 +27,14 @@ DEFAULT_K = 5
 def advertiser_rates(impressions: DataFrame, clicks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Impressions, revenue and revenue per impression per segment and advertiser."""
     dims = [*SEGMENT, "advertiser_id"]
-    facts = attribute_clicks(impressions, clicks, dims, scope)
-    return facts.groupBy(*scope, *dims).agg(
+    shown = impressions.groupBy(*scope, *dims).agg(F.count(F.lit(1)).alias("impressions"))
+    return _rates(shown, attribute_clicks(of_clicked_ids(impressions, clicks), clicks, dims, scope), [*scope, *dims])
+
+
+def _rates(shown: DataFrame, clicked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rates from impressions, counted without their ids, and the revenue of each clicked id."""
+    facts = shown.select(*keys, "impressions").unionByName(clicked.select(*keys, "revenue"), allowMissingColumns=True)
+    return facts.groupBy(*keys).agg(
         F.sum("impressions").alias("impressions"), exact_sum("revenue").alias("revenue")
     ).withColumn("rate", F.col("revenue") / F.col("impressions"))
 
@@ -148,11 +154,9 @@ def recommendations_as_of(impressions: DataFrame, clicks: DataFrame, cutoffs: Se
     """The recommendations as computed over rows landed before each cutoff.
 
     Cutoffs are epoch microseconds (UTC instants). All cutoffs run in one
-    job: rows are first aggregated by the first cutoff they fall under
-    (impressions per advertiser, segment and id; clicks per id), so hot ids
-    and repeats collapse before anything is copied; each aggregated row is
-    then copied to every later cutoff and ``as_of`` joins the grouping and
-    join keys.
+    job: rows are first aggregated by the first cutoff they fall under, and
+    only then copied to every later cutoff. Impressions are counted per
+    advertiser and segment; ids are kept for those with clicks only.
     """
     scope = ["as_of"]
     dims = [*SEGMENT, "advertiser_id"]
@@ -163,17 +167,13 @@ def recommendations_as_of(impressions: DataFrame, clicks: DataFrame, cutoffs: Se
     before_last = F.col("landed_at") < F.timestamp_micros(F.lit(int(max(cutoffs))))
     impressions, clicks = impressions.where(before_last), clicks.where(before_last)
     first = _first_cutoff(cutoffs)
-    imp = impressions.groupBy(*dims, "id", first.alias("first")).agg(F.count(F.lit(1)).alias("n"))
-    imp = imp.where(F.col("first") < len(cutoffs))
+    shown = impressions.groupBy(*dims, first.alias("first")).agg(F.count(F.lit(1)).alias("impressions"))
+    places = of_clicked_ids(impressions, clicks).groupBy(*dims, "id").agg(F.min(first).alias("first"))
     clk = clicks.groupBy("impression_id", first.alias("first")).agg(
         F.count(F.lit(1)).alias("clicks"), exact_sum("revenue").alias("revenue"))
-    clk = clk.where(F.col("first") < len(cutoffs))
-    per_id = _spread(imp, cutoffs).groupBy(*scope, *dims, "id").agg(F.sum("n").alias("impressions"))
     per_click_id = _spread(clk, cutoffs).groupBy(*scope, "impression_id").agg(
         F.sum("clicks").alias("clicks"), exact_sum("revenue").alias("revenue"))
-    facts = attach_clicks(per_id, per_click_id, scope)
-    rates = facts.groupBy(*scope, *dims).agg(
-        F.sum("impressions").alias("impressions"), exact_sum("revenue").alias("revenue")
-    ).withColumn("rate", F.col("revenue") / F.col("impressions"))
+    clicked = _spread(places, cutoffs).join(per_click_id.withColumnRenamed("impression_id", "id"), [*scope, "id"])
+    rates = _rates(_spread(shown, cutoffs), clicked, [*scope, *dims])
     recs = recommend_from_top(top_advertisers(rates, k, scope), scope)
     return recs.select("as_of", *SEGMENT, "recommended_advertiser_ids")
