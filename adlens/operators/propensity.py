@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens import SEGMENT
-from adlens.operators.attribution import clicks_per_impression
+from adlens.operators.attribution import clicks_per_impression, of_clicked_ids
 from adlens.session import materialize
 
 TRIPLE = [*SEGMENT, "advertiser_id"]
@@ -41,20 +41,19 @@ def holdout_cutoff(impressions: DataFrame) -> int | None:
 
 
 def labelled_impressions(impressions: DataFrame, clicks: DataFrame, cutoff: int | None = None) -> DataFrame:
-    """Impressions per (combination, id, held-out flag) with clicked rows and revenue.
+    """Impressions (n), and per clicked id clicked rows (k) and revenue, per combination and held-out flag.
 
-    Rows landed at or after ``cutoff`` are held out. Revenue counts each
+    Impressions are counted without their ids, in rows of their own. Rows landed at or after ``cutoff`` are held out. Revenue counts each
     clicked id once per combination, as the advertiser rates do.
     """
     per_id = clicks_per_impression(clicks)
     held = F.lit(False) if cutoff is None else F.unix_micros("landed_at") >= F.lit(cutoff)
-    rows = impressions.groupBy(*TRIPLE, "id", held.alias("held_out")).agg(F.count(F.lit(1)).alias("n"))
-    joined = rows.join(per_id, rows["id"] == per_id["impression_id"], "left")
-    return joined.select(
-        *TRIPLE, "id", "held_out", "n",
-        F.when(F.col("clicks") > 0, F.col("n")).otherwise(F.lit(0)).alias("k"),
-        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
-    )
+    shown = impressions.groupBy(*TRIPLE, held.alias("held_out")).agg(F.count(F.lit(1)).alias("n"))
+    clicked = of_clicked_ids(impressions, clicks).groupBy(*TRIPLE, "id", held.alias("held_out")).agg(F.count(F.lit(1)).alias("k"))
+    joined = clicked.join(per_id, clicked["id"] == per_id["impression_id"])
+    nothing = F.lit(0).cast("bigint")
+    return shown.select(*TRIPLE, F.lit(None).cast("string").alias("id"), "held_out", "n", nothing.alias("k"), F.lit(0.0).alias("revenue")).union(
+        joined.select(*TRIPLE, "id", "held_out", nothing.alias("n"), "k", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
 
 
 def triple_stats(labelled: DataFrame) -> DataFrame:
