@@ -73,3 +73,10 @@ def test_registered_jobs_run_end_to_end(spark, small_dir):
     lists = reports.propensity_recommendations(spark, small_dir).collect()
     assert len(lists) == len({(r.app_id, r.country_code) for r in rows})
     assert max(len(r.recommended_advertiser_ids) for r in lists) <= 5
+
+
+def test_ids_without_clicks_are_only_counted(spark):
+    imps = spark.createDataFrame([(id_, 1, "IT", 7) for id_ in ("a", "a", "b", "c", None)], "id string, app_id int, country_code string, advertiser_id int")
+    labelled = propensity.labelled_impressions(imps, spark.createDataFrame([("a", 0.5), ("a", 1.0), ("x", 9.0)], "impression_id string, revenue double"))
+    assert sorted((r.id or "", r.n, r.k, r.revenue) for r in labelled.collect()) == [("", 5, 0, 0.0), ("a", 0, 2, 1.5)]
+    assert [tuple(r) for r in propensity.triple_stats(labelled).collect()] == [(1, "IT", 7, 5, 2, 1.5)]
