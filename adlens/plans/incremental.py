@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from adlens import SEGMENT
 from adlens.functions.time import utc_day
+from adlens.operators.attribution import of_clicked_ids
 from adlens.operators.clean import clean_clicks, clean_impressions
-from adlens.session import work_dir
+from adlens.session import materialize, work_dir
 from adlens.sources.atomic import write_tables_once
 from adlens.sources.tables import click_log, impression_log
 
@@ -68,36 +69,34 @@ def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _merge_day(spark: SparkSession, imps: DataFrame, clicks: DataFrame, table_dir: str, day: dt.date,
+def _additions(imps: DataFrame, clicks: DataFrame, old_pairs: DataFrame, old_clicks: DataFrame) -> DataFrame:
+    """What each ``step`` of new rows adds to each segment.
+
+    A click counts in a segment from the step in which both it and its id's
+    first impression there have landed, so one join serves all steps.
+    """
+    before = F.lit(-1).alias("step")
+    pairs = imps.select(*SEGMENT, "id", "step").unionByName(old_pairs.select(*SEGMENT, "id", before))
+    per_id = clicks.select("impression_id", "step", F.lit(1).cast("bigint").alias("clicks"), "revenue").unionByName(
+        old_clicks.select("impression_id", before, "clicks", "revenue"))
+    per_id = per_id.groupBy("impression_id", F.col("step").alias("clicked")).agg(F.sum("clicks").alias("clicks"), F.sum("revenue").alias("revenue"))
+    first = of_clicked_ids(pairs, per_id).groupBy(*SEGMENT, "id").agg(F.min("step").alias("shown"))
+    counted = first.join(per_id, first["id"] == per_id["impression_id"]).select(
+        F.greatest("shown", "clicked").alias("step"), *SEGMENT, F.lit(0).cast("bigint").alias("impressions"), "clicks", "revenue")
+    shown = imps.groupBy("step", *SEGMENT).agg(F.count(F.lit(1)).alias("impressions"))
+    return shown.withColumn("clicks", F.lit(0).cast("bigint")).withColumn("revenue", F.lit(0.0)).unionByName(counted.where("step >= 0")).groupBy(
+        "step", *SEGMENT).agg(F.sum("impressions").alias("d_imp"), F.sum("clicks").alias("d_clicks"), F.sum("revenue").alias("d_rev"))
+
+
+def _merge_day(spark: SparkSession, imps: DataFrame, clicks: DataFrame, deltas: DataFrame, table_dir: str, day: dt.date,
                note: DataFrame) -> None:
-    """Merge the rows ``imps`` and ``clicks``, all landed on ``day``."""
+    """Merge the rows ``imps`` and ``clicks``, all landed on ``day``, which add ``deltas`` to the summary."""
     done = _merges(spark, table_dir)
     folder = f"{table_dir}/merge={len(done):06d}"
-    old_pairs = _read(spark, [f"{merge}/pairs" for merge in done], PAIRS_SCHEMA)
-    old_clicks = _read(spark, [f"{merge}/clicks" for merge in done], CLICKS_SCHEMA).groupBy(
-        "impression_id").agg(F.sum("clicks").alias("clicks"), F.sum("revenue").alias("revenue"))
     prev_summary = _read(spark, [f"{merge}/summary" for merge in done[-1:]], SUMMARY_SCHEMA)
-
-    day_imps = imps
     day_clicks = clicks.groupBy("impression_id").agg(
         F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue"))
-    day_pairs = day_imps.where(F.col("id").isNotNull()).select(*SEGMENT, "id").distinct()
-    pair_key = [day_pairs[c].eqNullSafe(old_pairs[c]) for c in SEGMENT] + [day_pairs["id"] == old_pairs["id"]]
-    new_pairs = day_pairs.join(old_pairs, pair_key, "left_anti")
-    all_pairs = old_pairs.unionByName(new_pairs)
-
-    def clicks_to(pairs: DataFrame, per_id: DataFrame) -> DataFrame:
-        joined = pairs.join(per_id, pairs["id"] == per_id["impression_id"], "inner")
-        return joined.select(*SEGMENT, F.lit(0).cast("bigint").alias("impressions"), "clicks", "revenue")
-
-    deltas = (
-        day_imps.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("impressions"))
-        .withColumn("clicks", F.lit(0).cast("bigint")).withColumn("revenue", F.lit(0.0))
-        .unionByName(clicks_to(new_pairs, old_clicks))
-        .unionByName(clicks_to(all_pairs, day_clicks))
-        .groupBy(*SEGMENT).agg(F.sum("impressions").alias("d_imp"), F.sum("clicks").alias("d_clicks"),
-                               F.sum("revenue").alias("d_rev"))
-    )
+    day_pairs = imps.where(F.col("id").isNotNull()).select(*SEGMENT, "id").distinct()
     p, d = prev_summary.alias("p"), deltas.alias("d")
     cond = [F.col(f"p.{c}").eqNullSafe(F.col(f"d.{c}")) for c in SEGMENT]
     changed = F.coalesce(F.col("d.d_imp"), F.lit(0)) + F.coalesce(F.col("d.d_clicks"), F.lit(0)) > 0
@@ -108,7 +107,7 @@ def _merge_day(spark: SparkSession, imps: DataFrame, clicks: DataFrame, table_di
         (F.coalesce(F.col("p.revenue"), F.lit(0.0)) + F.coalesce(F.col("d.d_rev"), F.lit(0.0))).alias("revenue"),
         F.when(changed, F.lit(day)).otherwise(F.col("p.updated_day")).alias("updated_day"),
     )
-    write_tables_once(spark, {"pairs": new_pairs, "clicks": day_clicks, "summary": summary, "note": note}, folder)
+    write_tables_once(spark, {"pairs": day_pairs, "clicks": day_clicks, "summary": summary, "note": note}, folder)
 
 
 def _landings(spark: SparkSession, tables_dir: str) -> dict[dt.date, tuple[int, int]]:
@@ -138,15 +137,26 @@ def merge_days(spark: SparkSession, tables_dir: str, table_dir: str, until: dt.d
     """
     logs = impression_log(spark, tables_dir), click_log(spark, tables_dir)
     merged = merged_days(spark, table_dir)
+    pending = []
     for day, (rows, last) in _landings(spark, tables_dir).items():
         known, after = merged.get(day, (0, None))
         if (until is not None and day > until) or rows == known:
             continue
-        imps, clicks = (log.where(_landed(after, last, day)) for log in logs)
-        if known and imps.count() + clicks.count() != rows - known:
+        landed = _landed(after, last, day)
+        if known and sum(log.where(landed).count() for log in logs) != rows - known:
             raise ValueError(f"rows landed on {day} before its last merge have been added or removed since")
-        note = spark.createDataFrame([(day, rows - known, last)], NOTE_SCHEMA)
-        _merge_day(spark, clean_impressions(imps), clean_clicks(clicks), table_dir, day, note)
+        pending.append((day, landed, (day, rows - known, last)))
+    if not pending:
+        return
+    step = F.coalesce(*[F.when(landed, F.lit(i)) for i, (_, landed, _) in enumerate(pending)])
+    imps, clicks = (rows.withColumn("step", step).where("step is not null") for rows in (clean_impressions(logs[0]), clean_clicks(logs[1])))
+    done = _merges(spark, table_dir)
+    old_pairs, old_clicks = (_read(spark, [f"{merge}/{name}" for merge in done], schema) for name, schema in (("pairs", PAIRS_SCHEMA), ("clicks", CLICKS_SCHEMA)))
+    deltas = materialize(_additions(imps, clicks, old_pairs, old_clicks), "additions")
+    for i, (day, landed, note) in enumerate(pending):
+        imps, clicks = (log.where(landed) for log in logs)
+        _merge_day(spark, clean_impressions(imps), clean_clicks(clicks), deltas.where(F.col("step") == i), table_dir, day,
+                   spark.createDataFrame([note], NOTE_SCHEMA))
 
 
 def read_summary(spark: SparkSession, table_dir: str) -> DataFrame:
