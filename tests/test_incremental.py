@@ -47,3 +47,13 @@ def test_rows_landing_after_a_days_merge_are_counted(spark, tmp_path):
     imps.append(("b", "2", "7", "DE", "late", 1, at(first, 3)))
     with pytest.raises(ValueError):
         merge()
+
+
+def test_additions_of_several_steps_at_once(spark):
+    imps = spark.createDataFrame([(1, "IT", "a", 1), (1, "IT", "a", 2), (2, "IT", "b", 0), (1, "IT", None, 0)], "app_id int, country_code string, id string, step int")
+    clicks = spark.createDataFrame([("a", 0.5, 0), ("a", 1.0, 2), ("b", 2.0, 1), ("old", 4.0, 1), ("c", 8.0, 1)], "impression_id string, revenue double, step int")
+    old_pairs = spark.createDataFrame([(3, None, "old")], incremental.PAIRS_SCHEMA)
+    old_clicks = spark.createDataFrame([("old", 5, 5.0), ("b", 2, 1.0)], incremental.CLICKS_SCHEMA)
+    added = incremental._additions(imps, clicks, old_pairs, old_clicks).collect()
+    assert sorted(map(tuple, added), key=str) == [
+        (0, 1, "IT", 1, 0, 0.0), (0, 2, "IT", 1, 2, 1.0), (1, 1, "IT", 1, 1, 0.5), (1, 2, "IT", 0, 1, 2.0), (1, 3, None, 0, 1, 4.0), (2, 1, "IT", 1, 1, 1.0)]
