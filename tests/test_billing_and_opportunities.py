@@ -84,3 +84,11 @@ def test_changes_between_two_days(spark, data_root, tmp_path):
     assert incremental.summary_snapshot_diff(spark, folder, days[3], days[3], table).count() == 0
     before = incremental.read_summary_as_of(spark, table, days[0] - dt.timedelta(days=1))
     assert before.count() == 0 and incremental.summary_changes(before, later).count() == later.count()
+
+
+def test_rates_join_only_clicked_ids(spark):
+    from adlens.operators.attribution import of_clicked_ids
+
+    imps = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "id string, app_id int")
+    clicks = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "impression_id string")
+    assert sorted(r.app_id for r in of_clicked_ids(imps, clicks).collect()) == [1, 2]
