@@ -12,8 +12,10 @@ each landing hour. From them every micro-batch works out what it adds:
 
 The additions go to running totals per (level, hour, segment, advertiser), so
 the result tables always equal the batch reports over what has landed, and
-nothing is dropped for lateness. Rows are added up per id before any join, so a
-hot id is a few rows however often it occurs. Each table gets one folder per
+nothing is dropped for lateness. Impressions are remembered as they land, without
+a shuffle. Most ids are never clicked, and a small bitmap keeps their rows out of
+the lookup; the others are added up per id before any join, so a hot id is a few
+rows however often it occurs. Each table gets one folder per
 micro-batch, written once, so a restart counts nothing twice.
 """
 
@@ -41,6 +43,7 @@ TOTALS_SCHEMA = (
     "level string, window_start long, app_id int, country_code string, advertiser_id int, "
     "impressions long, clicks long, revenue double"
 )
+HASHES = 1 << 27  # bits of the bitmap of clicked ids
 KEYS = ["level", "window_start", "app_id", "country_code", "advertiser_id"]
 RECOMMENDATIONS_SCHEMA = "app_id int, country_code string, recommended_advertiser_ids array<int>"
 
@@ -53,10 +56,23 @@ def _rows(impression_log: DataFrame, click_log: DataFrame) -> DataFrame:
     return impressions.unionByName(clicks, allowMissingColumns=True)
 
 
+def _perhaps_clicked(places: DataFrame, clicks: DataFrame) -> DataFrame:
+    """``places`` of all ids with clicks and of few others, found without shuffling ``places``.
+
+    A bitmap of the clicked ids' hashes, 16 MB at most, goes to every executor.
+    """
+    hashed = F.pmod(F.xxhash64("id"), F.lit(HASHES))
+    bits = clicks.where("id is not null").groupBy(F.bitmap_bucket_number(hashed).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(hashed)).alias("bits"))
+    rows = places.where("id is not null").withColumns({"bucket": F.bitmap_bucket_number(hashed), "bit": F.bitmap_bit_position(hashed)})
+    byte = F.expr("cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    return rows.join(F.broadcast(bits), "bucket").where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(places.columns)
+
+
 def _clicked_places(places: DataFrame, clicks: DataFrame) -> DataFrame:
     """Where ids with clicks have occurred, with the micro-batch that first saw them there."""
-    clicked = places.where("id is not null").join(clicks.select("id").distinct(), "id", "left_semi")
-    return clicked.groupBy("id", *SEGMENT, "advertiser_id").agg(F.min(sinks.BATCH_COLUMN).alias("since"))
+    seen = _perhaps_clicked(places, clicks).groupBy("id", *SEGMENT, "advertiser_id").agg(F.min(sinks.BATCH_COLUMN).alias("since"))
+    return seen.join(clicks.select("id").distinct(), "id", "left_semi")
 
 
 def _attributed(dims: Sequence[str], places: DataFrame, clicks: DataFrame, batch_id: int, hours: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +112,7 @@ def _attribute(out_dir: str, k: int):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        own_places = batch.where("revenue is null").groupBy("id", *SEGMENT, "advertiser_id").agg(F.count(F.lit(1)).alias("impressions"))
+        own_places = batch.where("revenue is null").select("id", *SEGMENT, "advertiser_id", F.lit(1).cast("long").alias("impressions"))
         own_clicks = batch.where("revenue is not null").groupBy("id", "window_start").agg(
             F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue"))
         sinks.batch_folder_writer(f"{out_dir}/places")(own_places, batch_id)

@@ -34,3 +34,10 @@ def test_only_clicked_ids_are_looked_up(spark):
     places = spark.createDataFrame([("a", 1, "IT", 7, 2, 0), ("a", 1, "IT", 7, 1, 3), ("b", 1, "IT", 7, 9, 3), (None, 1, "IT", 7, 9, 3)], attribution.PLACES_SCHEMA + ", batch_id long")
     clicks = spark.createDataFrame([("a", 0, 1, 0.5, 2), ("c", 0, 1, 0.5, 3), (None, 0, 1, 0.5, 3)], attribution.CLICKS_SCHEMA + ", batch_id long")
     assert [tuple(r) for r in attribution._clicked_places(places, clicks).collect()] == [("a", 1, "IT", 7, 0)]
+
+
+def test_ids_without_clicks_are_left_out_before_the_lookup(spark):
+    places = spark.range(20_000).selectExpr("concat('id', id) as id", "1 as app_id", "'IT' as country_code", "7 as advertiser_id", "1L as impressions", "0L as batch_id")
+    clicks = spark.range(0, 20_000, 10).selectExpr("concat('id', id) as id", "0L as window_start", "1L as clicks", "0.5D as revenue", "0L as batch_id")
+    left = {r.id for r in attribution._perhaps_clicked(places, clicks).collect()}
+    assert {f"id{i}" for i in range(0, 20_000, 10)} <= left and len(left) < 2_100
