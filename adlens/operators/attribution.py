@@ -22,6 +22,28 @@ from adlens import SEGMENT
 from adlens.functions.exact import exact_sum
 
 
+HASHES = 1 << 27  # bits of a bitmap of ids
+
+
+def marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with a column ``perhaps``: true if their id is in ``ids`` and for few others, found without shuffling ``rows``.
+
+    A bitmap of the hashes of ``ids``, 16 MB at most, goes to every executor.
+    """
+    hashed = F.pmod(F.xxhash64("id"), F.lit(HASHES))
+    bits = ids.where("id is not null").groupBy(F.bitmap_bucket_number(hashed).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(hashed)).alias("_bits"))
+    placed = rows.withColumns({"_place": F.when(F.col("id").isNotNull(), F.bitmap_bucket_number(hashed)), "_bit": F.bitmap_bit_position(hashed)})
+    byte = F.expr("cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    there = F.coalesce(F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1, F.lit(False))
+    return placed.join(F.broadcast(bits), F.col("_place") == F.col("_bucket"), "left").select(*rows.columns, there.alias("perhaps"))
+
+
+def perhaps_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is in ``ids``, and few others."""
+    return marked(rows, ids).where("perhaps").drop("perhaps")
+
+
 def clicks_per_impression(clicks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Accepted clicks and their revenue per impression id (exact match)."""
     return clicks.groupBy(*scope, "impression_id").agg(
@@ -35,9 +57,13 @@ def impressions_per_id(impressions: DataFrame, dims: Sequence[str] = SEGMENT, sc
 
 
 def of_clicked_ids(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The impression rows whose id has a click; few have, so joins and sums per id stay small."""
+    """The impression rows whose id has a click; few have, so joins and sums per id stay small.
+
+    Most other rows are left out before anything is shuffled.
+    """
+    near = perhaps_among(impressions, clicks.select(F.col("impression_id").alias("id")))
     ids = clicks.select(F.col("impression_id").alias("_id")).distinct()
-    return impressions.join(ids, impressions["id"] == ids["_id"], "left_semi")
+    return near.join(ids, near["id"] == ids["_id"], "left_semi")
 
 
 def attach_clicks(per_id: DataFrame, per_click_id: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

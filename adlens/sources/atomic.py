@@ -9,9 +9,12 @@ ever overwritten or removed. A staging folder left by a crash is never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.session import remove_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -59,5 +62,28 @@ def write_tables_once(spark: SparkSession, tables: dict[str, DataFrame], path: s
         return False
     staging = _staging(spark, path)
     for name, df in tables.items():
-        df.write.parquet(f"{staging}/{name}" if name else staging)
+        # random ids take half the space that they do in Spark's default format
+        df.write.parquet(f"{staging}/{name}" if name else staging, compression="zstd")
     return _publish(spark, staging, path)
+
+
+def write_series_once(spark: SparkSession, tables: dict[str, DataFrame], column: str, paths: Sequence[str]) -> None:
+    """Write several tables, each in one pass, with the rows that have number n in ``column`` as subfolders of ``paths[n]``.
+
+    The paths appear one after the other, each in one step. Raises
+    ``FileExistsError`` if one is already there.
+    """
+    staging = _staging(spark, paths[0])
+    for name, df in tables.items():
+        df.write.partitionBy(column).parquet(f"{staging}/{name}", compression="zstd")
+    fs, _ = _fs(spark, staging)
+    for number, path in enumerate(paths):
+        whole = f"{staging}/{number}"
+        for name in tables:
+            (_, own), (_, target) = _fs(spark, f"{staging}/{name}/{column}={number}"), _fs(spark, f"{whole}/{name}")
+            fs.mkdirs(target.getParent() if fs.exists(own) else target)
+            if fs.exists(own) and not fs.rename(own, target):
+                raise OSError(f"cannot move {own} to {target}")
+        if not _publish(spark, whole, path):
+            raise FileExistsError(path)
+    remove_folder(spark, staging)

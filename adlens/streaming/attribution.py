@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 
 from adlens import SEGMENT
 from adlens.functions.time import hour_start
+from adlens.operators.attribution import perhaps_among as _perhaps_clicked
 from adlens.operators.clean import clean_clicks, clean_impressions
 from adlens.operators.recommend import DEFAULT_K, recommend_from_top, top_advertisers
 from adlens.streaming import sinks
-from adlens.streaming.sources import CLICK_LOG_SCHEMA, IMPRESSION_LOG_SCHEMA, landing_stream, run_until_caught_up
+from adlens.streaming.sources import CLICK_LOG_SCHEMA, IMPRESSION_LOG_SCHEMA, landing_stream, run_until_caught_up, shuffles_removed
 
 SEGMENT_LEVEL = "segment"
 ADVERTISER_LEVEL = "advertiser"
@@ -43,7 +44,6 @@ TOTALS_SCHEMA = (
     "level string, window_start long, app_id int, country_code string, advertiser_id int, "
     "impressions long, clicks long, revenue double"
 )
-HASHES = 1 << 27  # bits of the bitmap of clicked ids
 KEYS = ["level", "window_start", "app_id", "country_code", "advertiser_id"]
 RECOMMENDATIONS_SCHEMA = "app_id int, country_code string, recommended_advertiser_ids array<int>"
 
@@ -56,19 +56,6 @@ def _rows(impression_log: DataFrame, click_log: DataFrame) -> DataFrame:
     return impressions.unionByName(clicks, allowMissingColumns=True)
 
 
-def _perhaps_clicked(places: DataFrame, clicks: DataFrame) -> DataFrame:
-    """``places`` of all ids with clicks and of few others, found without shuffling ``places``.
-
-    A bitmap of the clicked ids' hashes, 16 MB at most, goes to every executor.
-    """
-    hashed = F.pmod(F.xxhash64("id"), F.lit(HASHES))
-    bits = clicks.where("id is not null").groupBy(F.bitmap_bucket_number(hashed).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(hashed)).alias("bits"))
-    rows = places.where("id is not null").withColumns({"bucket": F.bitmap_bucket_number(hashed), "bit": F.bitmap_bit_position(hashed)})
-    byte = F.expr("cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)")
-    return rows.join(F.broadcast(bits), "bucket").where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(places.columns)
-
-
 def _clicked_places(places: DataFrame, clicks: DataFrame) -> DataFrame:
     """Where ids with clicks have occurred, with the micro-batch that first saw them there."""
     seen = _perhaps_clicked(places, clicks).groupBy("id", *SEGMENT, "advertiser_id").agg(F.min(sinks.BATCH_COLUMN).alias("since"))
@@ -162,8 +149,9 @@ def attribute_continuously(spark: SparkSession, impressions_dir: str, clicks_dir
         landing_stream(spark, impressions_dir, IMPRESSION_LOG_SCHEMA, max_files),
         landing_stream(spark, clicks_dir, CLICK_LOG_SCHEMA, max_files),
     )
-    run_until_caught_up(rows.writeStream.outputMode("append").foreachBatch(_attribute(out_dir, k)).option(
-        "checkpointLocation", f"{out_dir}/_checkpoints/totals"))
+    with shuffles_removed(spark):
+        run_until_caught_up(rows.writeStream.outputMode("append").foreachBatch(_attribute(out_dir, k)).option(
+            "checkpointLocation", f"{out_dir}/_checkpoints/totals"))
 
 
 def _recommend(advertiser_totals: DataFrame, k: int) -> DataFrame:

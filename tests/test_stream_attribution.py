@@ -1,6 +1,7 @@
 """Continuous attribution where one id holds a third of all rows, in many segments."""
 
 import random
+from pathlib import Path
 
 from adlens.operators.clean import clean_clicks, clean_impressions
 from adlens.operators.recommend import recommend_advertisers
@@ -41,3 +42,17 @@ def test_ids_without_clicks_are_left_out_before_the_lookup(spark):
     clicks = spark.range(0, 20_000, 10).selectExpr("concat('id', id) as id", "0L as window_start", "1L as clicks", "0.5D as revenue", "0L as batch_id")
     left = {r.id for r in attribution._perhaps_clicked(places, clicks).collect()}
     assert {f"id{i}" for i in range(0, 20_000, 10)} <= left and len(left) < 2_100
+
+
+def test_finished_writes_remove_their_shuffle_files(spark, tmp_path):
+    import datetime as dt
+
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    folders = [str(tmp_path / name) for name in ("impressions", "clicks", "out")]
+    spark.createDataFrame([("a", "1", "7", "IT", "f", 1, at)], IMPRESSION_LOG_SCHEMA).write.parquet(folders[0])
+    spark.createDataFrame([("a", "0.5", "f", 1, at)], CLICK_LOG_SCHEMA).write.parquet(folders[1])
+    files = lambda: {path.name for path in Path(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0]).rglob("shuffle_*.data")}
+    before = files()
+    attribution.attribute_continuously(spark, *folders)
+    # only the cached lookup of clicked ids may keep its own
+    assert len(files() - before) <= 3
