@@ -1,11 +1,12 @@
 """A persistent summary table, merged one landing day at a time.
 
-For each UTC landing day, in order, only that day's rows are read. The day's
-new (segment, id) pairs pick up the clicks their id already had, and the
-day's clicks go to every segment their id occurs in, so the table after day D
-equals the summary over everything landed up to D. Each merge's folder (its
-new pairs, its clicks per id, the full summary and a note of the rows merged)
-appears in one atomic rename, and nothing is rewritten.
+Each UTC landing day is merged in order. The day's (segment, id) pairs pick up
+the clicks their id already had, and the day's clicks go to every segment their
+id occurs in, so the table after day D equals the summary over everything landed
+up to D. What all pending days add is worked out together, so the logs are not
+read again for each day. Each merge's folder (its pairs, its clicks per id, the
+full summary and a note of the rows merged) appears in one atomic rename, and
+nothing is rewritten.
 
 A day may still be open when it is merged. The note tells how many of its
 rows were there and when the last one landed; the next run merges the rows
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens import SEGMENT
@@ -24,7 +25,7 @@ from adlens.functions.time import utc_day
 from adlens.operators.attribution import of_clicked_ids
 from adlens.operators.clean import clean_clicks, clean_impressions
 from adlens.session import materialize, work_dir
-from adlens.sources.atomic import write_tables_once
+from adlens.sources.atomic import write_series_once
 from adlens.sources.tables import click_log, impression_log
 
 PAIRS_SCHEMA = "app_id int, country_code string, id string"
@@ -88,26 +89,18 @@ def _additions(imps: DataFrame, clicks: DataFrame, old_pairs: DataFrame, old_cli
         "step", *SEGMENT).agg(F.sum("impressions").alias("d_imp"), F.sum("clicks").alias("d_clicks"), F.sum("revenue").alias("d_rev"))
 
 
-def _merge_day(spark: SparkSession, imps: DataFrame, clicks: DataFrame, deltas: DataFrame, table_dir: str, day: dt.date,
-               note: DataFrame) -> None:
-    """Merge the rows ``imps`` and ``clicks``, all landed on ``day``, which add ``deltas`` to the summary."""
-    done = _merges(spark, table_dir)
-    folder = f"{table_dir}/merge={len(done):06d}"
-    prev_summary = _read(spark, [f"{merge}/summary" for merge in done[-1:]], SUMMARY_SCHEMA)
-    day_clicks = clicks.groupBy("impression_id").agg(
-        F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue"))
-    day_pairs = imps.where(F.col("id").isNotNull()).select(*SEGMENT, "id").distinct()
-    p, d = prev_summary.alias("p"), deltas.alias("d")
-    cond = [F.col(f"p.{c}").eqNullSafe(F.col(f"d.{c}")) for c in SEGMENT]
-    changed = F.coalesce(F.col("d.d_imp"), F.lit(0)) + F.coalesce(F.col("d.d_clicks"), F.lit(0)) > 0
-    summary = p.join(d, cond, "full_outer").select(
-        *[F.coalesce(F.col(f"p.{c}"), F.col(f"d.{c}")).alias(c) for c in SEGMENT],
-        (F.coalesce(F.col("p.impressions"), F.lit(0)) + F.coalesce(F.col("d.d_imp"), F.lit(0))).alias("impressions"),
-        (F.coalesce(F.col("p.clicks"), F.lit(0)) + F.coalesce(F.col("d.d_clicks"), F.lit(0))).alias("clicks"),
-        (F.coalesce(F.col("p.revenue"), F.lit(0.0)) + F.coalesce(F.col("d.d_rev"), F.lit(0.0))).alias("revenue"),
-        F.when(changed, F.lit(day)).otherwise(F.col("p.updated_day")).alias("updated_day"),
-    )
-    write_tables_once(spark, {"pairs": day_pairs, "clicks": day_clicks, "summary": summary, "note": note}, folder)
+def _states(before: DataFrame, deltas: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The full summary after each ``step``, from the one before them and what each adds; step n merges rows of ``days[n]``."""
+    day = F.element_at(F.array(*[F.lit(day) for day in days]), F.col("step") + 1)
+    rows = before.withColumn("step", F.lit(-1)).unionByName(deltas.select(
+        "step", *SEGMENT, F.col("d_imp").alias("impressions"), F.col("d_clicks").alias("clicks"), F.col("d_rev").alias("revenue"), day.alias("updated_day")))
+    in_order = Window.partitionBy(*SEGMENT).orderBy("step")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # a segment's figures hold until the step before the next one that changes them
+    until = F.lead("step", 1, len(days)).over(in_order) - 1
+    sums = rows.select("step", *SEGMENT, *[F.sum(name).over(so_far).alias(name) for name in ("impressions", "clicks", "revenue")], "updated_day", until.alias("until"))
+    steps = F.explode(F.sequence(F.greatest("step", F.lit(0)), "until")).alias("step")
+    return sums.where("until >= 0").select(steps, *SEGMENT, "impressions", "clicks", "revenue", "updated_day")
 
 
 def _landings(spark: SparkSession, tables_dir: str) -> dict[dt.date, tuple[int, int]]:
@@ -153,10 +146,14 @@ def merge_days(spark: SparkSession, tables_dir: str, table_dir: str, until: dt.d
     done = _merges(spark, table_dir)
     old_pairs, old_clicks = (_read(spark, [f"{merge}/{name}" for merge in done], schema) for name, schema in (("pairs", PAIRS_SCHEMA), ("clicks", CLICKS_SCHEMA)))
     deltas = materialize(_additions(imps, clicks, old_pairs, old_clicks), "additions")
-    for i, (day, landed, note) in enumerate(pending):
-        imps, clicks = (log.where(landed) for log in logs)
-        _merge_day(spark, clean_impressions(imps), clean_clicks(clicks), deltas.where(F.col("step") == i), table_dir, day,
-                   spark.createDataFrame([note], NOTE_SCHEMA))
+    notes = [(i, *note) for i, (_, _, note) in enumerate(pending)]
+    tables = {
+        "pairs": imps.where("id is not null").select("step", *SEGMENT, "id"),
+        "clicks": clicks.groupBy("step", "impression_id").agg(F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue")),
+        "summary": _states(read_summary(spark, table_dir), deltas, [day for day, _, _ in pending]),
+        "note": spark.createDataFrame(notes, f"step int, {NOTE_SCHEMA}"),
+    }
+    write_series_once(spark, tables, "step", [f"{table_dir}/merge={len(done) + i:06d}" for i in range(len(pending))])
 
 
 def read_summary(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -172,7 +169,10 @@ def read_summary_as_of(spark: SparkSession, table_dir: str, day: dt.date) -> Dat
     ``day``. Raises ``ValueError`` if rows of such a day were only merged
     after those of a later one, as no merge holds that state.
     """
-    notes = [(merge, _read(spark, [f"{merge}/note"], NOTE_SCHEMA).first()["day"]) for merge in _merges(spark, table_dir)]
+    done = _merges(spark, table_dir)
+    number = F.regexp_extract("_metadata.file_path", r"merge=(\d+)/note/", 1).cast("int")
+    known = dict(_read(spark, [f"{merge}/note" for merge in done], NOTE_SCHEMA).select(number, "day").collect()) if done else {}
+    notes = [(merge, known[i]) for i, merge in enumerate(done)]
     upto = [merge for merge, merged in notes if merged <= day]
     if upto != [merge for merge, _ in notes[: len(upto)]]:
         raise ValueError(f"rows landed up to {day} were merged after later ones")

@@ -57,3 +57,14 @@ def test_additions_of_several_steps_at_once(spark):
     added = incremental._additions(imps, clicks, old_pairs, old_clicks).collect()
     assert sorted(map(tuple, added), key=str) == [
         (0, 1, "IT", 1, 0, 0.0), (0, 2, "IT", 1, 2, 1.0), (1, 1, "IT", 1, 1, 0.5), (1, 2, "IT", 0, 1, 2.0), (1, 3, None, 0, 1, 4.0), (2, 1, "IT", 1, 1, 1.0)]
+
+
+def test_every_step_leaves_a_full_summary(spark):
+    old, days = dt.date(2026, 3, 1), [dt.date(2026, 3, day) for day in (2, 3, 4)]
+    before = spark.createDataFrame([(1, None, 5, 1, 0.5, old), (2, "IT", 1, 0, 0.0, old)], incremental.SUMMARY_SCHEMA)
+    deltas = spark.createDataFrame([(0, 1, None, 1, 0, 0.0), (2, 1, None, 0, 2, 1.0), (1, 3, "DE", 4, 0, 0.0)], "step int, app_id int, country_code string, d_imp long, d_clicks long, d_rev double")
+    states = incremental._states(before, deltas, days).collect()
+    assert sorted(map(tuple, states), key=str) == [
+        (0, 1, None, 6, 1, 0.5, days[0]), (0, 2, "IT", 1, 0, 0.0, old),
+        (1, 1, None, 6, 1, 0.5, days[0]), (1, 2, "IT", 1, 0, 0.0, old), (1, 3, "DE", 4, 0, 0.0, days[1]),
+        (2, 1, None, 6, 3, 1.5, days[2]), (2, 2, "IT", 1, 0, 0.0, old), (2, 3, "DE", 4, 0, 0.0, days[1])]
