@@ -8,17 +8,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens import SEGMENT
-from adlens.operators.attribution import attribute_clicks
+from adlens.operators.attribution import attribute_clicks, marked
 from adlens.operators.quality import segment_conflicts
 from adlens.operators.recommend import DEFAULT_K, advertiser_rates, recommendations_as_of
+from adlens.session import materialize
 
 WEEK_MICROS = 7 * 24 * 3_600_000_000
 
 
 def without_conflicts(impressions: DataFrame, conflicts: DataFrame | None = None) -> DataFrame:
-    """Impressions whose id is in one segment only, or null; ``conflicts`` may come from a larger log."""
-    ids = (segment_conflicts(impressions) if conflicts is None else conflicts).select(F.col("id").alias("_id"))
-    return impressions.join(ids, impressions["id"] == ids["_id"], "left_anti")
+    """Impressions whose id is in one segment only, or null; ``conflicts`` may come from a larger log.
+
+    Few ids are in several, so only rows that a bitmap of those cannot clear are shuffled.
+    """
+    ids = (segment_conflicts(impressions) if conflicts is None else conflicts).select("id")
+    rows = marked(impressions, ids)
+    suspects, ids = rows.where("perhaps"), ids.withColumnRenamed("id", "_id")
+    sound = suspects.join(ids, suspects["id"] == ids["_id"], "left_anti")
+    return rows.where("not perhaps").union(sound).drop("perhaps")
 
 
 def new_advertiser_opportunities(impressions: DataFrame, clicks: DataFrame, k: int = DEFAULT_K,
@@ -66,7 +73,8 @@ def backtest_recommendations(impressions: DataFrame, clicks: DataFrame, cutoffs:
     weeks = F.array(*[F.timestamp_micros(F.lit(int(cutoff))) for cutoff in cutoffs]).cast("array<timestamp>")
     age = lambda cutoff: F.unix_micros("landed_at") - F.unix_micros(cutoff)
     in_week = F.explode(F.filter(weeks, lambda cutoff: (age(cutoff) >= 0) & (age(cutoff) < WEEK_MICROS))).alias("as_of")
-    sound = without_conflicts(impressions)
+    conflicts = materialize(segment_conflicts(impressions), "conflicts")
+    sound = without_conflicts(impressions, conflicts)
     rates = advertiser_rates(sound.select("*", in_week), clicks.select("*", in_week), ["as_of"]).alias("r")
 
     l = lists.alias("l")

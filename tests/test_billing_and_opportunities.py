@@ -92,3 +92,15 @@ def test_rates_join_only_clicked_ids(spark):
     imps = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "id string, app_id int")
     clicks = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "impression_id string")
     assert sorted(r.app_id for r in of_clicked_ids(imps, clicks).collect()) == [1, 2]
+
+
+def test_few_rows_are_checked_for_conflicts(spark):
+    from adlens.operators.attribution import marked
+    from adlens.operators.opportunities import without_conflicts
+
+    imps = spark.range(20_000).selectExpr("concat('id', id) as id", "1 as app_id", "'IT' as country_code")
+    second = imps.where("id like '%00'").withColumn("app_id", F.lit(2))
+    nothing = spark.createDataFrame([(None, 3, None)], "id string, app_id int, country_code string")
+    rows = imps.union(second).union(nothing)
+    assert 2 * second.count() <= marked(rows, second).where("perhaps").count() < 450
+    assert without_conflicts(rows).count() == 20_000 - second.count() + 1
