@@ -19,9 +19,9 @@ statistics, so it scales with the number of combinations, not of rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens import SEGMENT
@@ -56,58 +56,68 @@ def labelled_impressions(impressions: DataFrame, clicks: DataFrame, cutoff: int
         joined.select(*TRIPLE, "id", "held_out", nothing.alias("n"), "k", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
 
 
-def triple_stats(labelled: DataFrame) -> DataFrame:
-    """Impressions, clicked impressions and revenue per combination."""
-    per_id = labelled.groupBy(*TRIPLE, "id").agg(
-        F.sum("n").alias("n"), F.sum("k").alias("k"), F.max("revenue").alias("revenue")
-    )
-    return per_id.groupBy(*TRIPLE).agg(
-        F.sum("n").alias("impressions"), F.sum("k").alias("clicked"), F.sum("revenue").alias("revenue")
-    )
-
+def triple_stats(labelled: DataFrame, parts: Mapping[str, Column] | None = None) -> DataFrame:
+    """Impressions, clicked impressions and revenue per combination.
 
-def _with_level_sums(stats: DataFrame) -> tuple[DataFrame, float, float]:
-    """Stats with app and segment totals beside each combination, and global rates."""
-    totals = stats.agg(F.sum("impressions").alias("n"), F.sum("clicked").alias("k"),
-                       F.sum("revenue").alias("r")).first()
-    n_all = totals["n"] or 0
-    p_global = (totals["k"] or 0) / n_all if n_all else 0.0
-    v_global = (totals["r"] or 0.0) / n_all if n_all else 0.0
-    sums = stats
-    for keys, level in (SEGMENT, "seg"), (["app_id"], "app"):
-        # aggregated and joined back, so that a busy app is not one task
-        above = stats.groupBy(*[F.col(c).alias(f"{c}_{level}") for c in keys]).agg(
-            F.sum("impressions").alias(f"n_{level}"), F.sum("clicked").alias(f"k_{level}"),
-            F.sum("revenue").alias(f"r_{level}"))
-        sums = sums.join(above, [F.col(c).eqNullSafe(F.col(f"{c}_{level}")) for c in keys])
-    return sums, p_global, v_global
-
-
-def _shrunk(prior: float, p_global: float, v_global: float) -> tuple[F.Column, F.Column]:
+    ``parts`` names conditions on the labelled rows; the figures of each part
+    then stand beside each other, with its name before theirs.
+    """
+    parts = parts or {"": F.lit(True)}
+    per_id = labelled.where("id is not null").groupBy(*TRIPLE, "id").agg(
+        *[F.sum(F.when(part, F.col("k"))).alias(f"{name}k") for name, part in parts.items()],
+        *[F.max(F.when(part, F.col("revenue"))).alias(f"{name}r") for name, part in parts.items()])
+    shown = labelled.select(*TRIPLE, *[F.when(part, F.col("n")).alias(f"{name}n") for name, part in parts.items()])
+    total = lambda name, nothing: F.coalesce(F.sum(name), F.lit(nothing))
+    figures = [column for name in parts for column in (
+        total(f"{name}n", 0).alias(f"{name}impressions"), total(f"{name}k", 0).alias(f"{name}clicked"), total(f"{name}r", 0.0).alias(f"{name}revenue"))]
+    return shown.unionByName(per_id.drop("id"), allowMissingColumns=True).groupBy(*TRIPLE).agg(*figures)
+
+
+def _with_level_sums(stats: DataFrame, parts: Sequence[str] = ("",)) -> DataFrame:
+    """Stats with the app and segment totals of each part beside each combination."""
+    names = {f"{part}{short}": f"{part}{name}" for part in parts for short, name in (("n", "impressions"), ("k", "clicked"), ("r", "revenue"))}
+    # aggregated and joined back, so that a busy app is not one task
+    segments = stats.groupBy(*[F.col(c).alias(f"{c}_seg") for c in SEGMENT]).agg(*[F.sum(name).alias(f"{short}_seg") for short, name in names.items()])
+    apps = segments.groupBy(F.col("app_id_seg").alias("app_id_app")).agg(*[F.sum(f"{short}_seg").alias(f"{short}_app") for short in names])
+    above = segments.join(apps, F.col("app_id_seg").eqNullSafe(F.col("app_id_app")))
+    return stats.join(above, [F.col(c).eqNullSafe(F.col(f"{c}_seg")) for c in SEGMENT])
+
+
+def _overall(stats: DataFrame, part: str = "") -> tuple[float, float]:
+    """Click probability and revenue per impression over everything."""
+    totals = stats.agg(F.sum(f"{part}impressions").alias("n"), F.sum(f"{part}clicked").alias("k"), F.sum(f"{part}revenue").alias("r")).first()
+    return ((totals["k"] or 0) / totals["n"], (totals["r"] or 0.0) / totals["n"]) if totals["n"] else (0.0, 0.0)
+
+
+def _shrunk(prior: float, p_global: float, v_global: float, part: str = "") -> tuple[Column, Column]:
     """Click probability and revenue per impression of a combination for one prior."""
     m = F.lit(float(prior))
 
     def shrink(count, total, parent):
         return (count + m * parent) / (total + m)
 
-    p_app = shrink(F.col("k_app"), F.col("n_app"), F.lit(p_global))
-    v_app = shrink(F.col("r_app"), F.col("n_app"), F.lit(v_global))
-    p_seg = shrink(F.col("k_seg"), F.col("n_seg"), p_app)
-    v_seg = shrink(F.col("r_seg"), F.col("n_seg"), v_app)
-    return shrink(F.col("clicked"), F.col("impressions"), p_seg), shrink(F.col("revenue"), F.col("impressions"), v_seg)
+    of = lambda name: F.col(f"{part}{name}")
+    p_app = shrink(of("k_app"), of("n_app"), F.lit(p_global))
+    v_app = shrink(of("r_app"), of("n_app"), F.lit(v_global))
+    p_seg = shrink(of("k_seg"), of("n_seg"), p_app)
+    v_seg = shrink(of("r_seg"), of("n_seg"), v_app)
+    return shrink(of("clicked"), of("impressions"), p_seg), shrink(of("revenue"), of("impressions"), v_seg)
 
 
 def fit(stats: DataFrame, prior: float) -> DataFrame:
     """Shrunk click probability and revenue per impression for every combination."""
-    sums, p_global, v_global = _with_level_sums(stats)
-    p, v = _shrunk(prior, p_global, v_global)
+    return _fitted(_with_level_sums(stats), prior)
+
+
+def _fitted(sums: DataFrame, prior: float) -> DataFrame:
+    p, v = _shrunk(prior, *_overall(sums))
     return sums.select(
         *TRIPLE, "impressions", "clicked", "revenue",
         p.alias("click_probability"), v.alias("expected_revenue"), F.lit(float(prior)).alias("prior_strength"),
     )
 
 
-def _clamped_loss(p: F.Column, clicked: F.Column, impressions: F.Column) -> F.Column:
+def _clamped_loss(p: Column, clicked: Column, impressions: Column) -> Column:
     p = F.least(F.greatest(p, F.lit(_EPS)), F.lit(1 - _EPS))
     return -(clicked * F.log(p) + (impressions - clicked) * F.log(1 - p))
 
@@ -130,17 +140,20 @@ def grid_log_loss(train: DataFrame, held_out: DataFrame, grid: Sequence[float])
     Held-out combinations unseen in training are scored with the training
     click rate.
     """
-    sums, p_global, v_global = _with_level_sums(train)
-    cols = [_shrunk(m, p_global, v_global)[0].alias(f"p{i}") for i, m in enumerate(grid)]
-    model = sums.select(*TRIPLE, *cols)
-    cond = [held_out[c].eqNullSafe(model[c]) for c in TRIPLE]
-    joined = held_out.join(model, cond, "left")
-    aggs = [F.sum(_clamped_loss(F.coalesce(model[f"p{i}"], F.lit(p_global)), held_out["clicked"],
-                                held_out["impressions"])).alias(f"l{i}") for i in range(len(grid))]
-    row = joined.agg(F.sum(held_out["impressions"]).alias("n"), *aggs).first()
-    if not row["n"]:
-        return {}
-    return {m: row[f"l{i}"] / row["n"] for i, m in enumerate(grid)}
+    figures = lambda stats, part: stats.select(*TRIPLE, *[F.col(name).alias(f"{part}{name}") for name in ("impressions", "clicked", "revenue")])
+    known = _with_level_sums(figures(train, "train_"), ["train_"])
+    held = figures(held_out, "held_")
+    joined = held.join(known, [held[c].eqNullSafe(known[c]) for c in TRIPLE], "left").drop(*[known[c] for c in TRIPLE])
+    return _grid_losses(joined, _overall(known, "train_"), grid)
+
+
+def _grid_losses(sums: DataFrame, overall: tuple[float, float], grid: Sequence[float]) -> dict[float, float]:
+    """Held-out log loss of every candidate, where each combination has its held-out and its training figures."""
+    clicked, impressions = F.col("held_clicked"), F.col("held_impressions")
+    chance = lambda prior: F.when(F.col("train_impressions") > 0, _shrunk(prior, *overall, "train_")[0]).otherwise(F.lit(overall[0]))
+    losses = [F.sum(_clamped_loss(chance(prior), clicked, impressions)).alias(f"l{i}") for i, prior in enumerate(grid)]
+    row = sums.where(impressions > 0).agg(F.sum(impressions).alias("n"), *losses).first()
+    return {prior: row[f"l{i}"] / row["n"] for i, prior in enumerate(grid)} if row["n"] else {}
 
 
 def click_propensity_model(impressions: DataFrame, clicks: DataFrame,
@@ -148,16 +161,12 @@ def click_propensity_model(impressions: DataFrame, clicks: DataFrame,
     """Per combination: click probability and expected revenue per impression."""
     cutoff = holdout_cutoff(impressions)
     labelled = materialize(labelled_impressions(impressions, clicks, cutoff), "labelled")
-    best = grid[0]
-    if cutoff is not None:
-        train = triple_stats(labelled.where(~F.col("held_out")))
-        held = triple_stats(labelled.where(F.col("held_out")))
-        losses = grid_log_loss(train, held, grid)
-        scored = {m: v for m, v in losses.items() if not math.isnan(v)}
-        if scored:
-            best = min(scored, key=scored.get)
-    model = fit(triple_stats(labelled), best)
-    return model
+    # all figures of a combination in one row, so that the log is added up once for training, scoring and the final fit
+    stats = materialize(triple_stats(labelled, {"": F.lit(True), "train_": ~F.col("held_out"), "held_": F.col("held_out")}), "figures")
+    sums = materialize(_with_level_sums(stats, ["", "train_"]), "combinations")
+    losses = _grid_losses(sums, _overall(sums, "train_"), grid)
+    scored = {m: v for m, v in losses.items() if not math.isnan(v)}
+    return _fitted(sums, min(scored, key=scored.get) if scored else grid[0])
 
 
 def recommend_by_expected_revenue(model: DataFrame, k: int = 5) -> DataFrame:

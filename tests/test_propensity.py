@@ -80,3 +80,12 @@ def test_ids_without_clicks_are_only_counted(spark):
     labelled = propensity.labelled_impressions(imps, spark.createDataFrame([("a", 0.5), ("a", 1.0), ("x", 9.0)], "impression_id string, revenue double"))
     assert sorted((r.id or "", r.n, r.k, r.revenue) for r in labelled.collect()) == [("", 5, 0, 0.0), ("a", 0, 2, 1.5)]
     assert [tuple(r) for r in propensity.triple_stats(labelled).collect()] == [(1, "IT", 7, 5, 2, 1.5)]
+
+
+def test_figures_of_several_parts_in_one_row(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(1, "IT", 7, None, False, 3, 0, 0.0), (1, "IT", 7, None, True, 2, 0, 0.0), (1, "IT", 7, "a", False, 0, 1, 1.5), (1, "IT", 7, "a", True, 0, 2, 1.5)]
+    labelled = spark.createDataFrame(rows, "app_id int, country_code string, advertiser_id int, id string, held_out boolean, n long, k long, revenue double")
+    stats = propensity.triple_stats(labelled, {"": F.lit(True), "train_": ~F.col("held_out")})
+    assert [tuple(r) for r in stats.collect()] == [(1, "IT", 7, 5, 3, 1.5, 3, 1, 1.5)]
