@@ -25,37 +25,52 @@ from adlens.sources.feed import InvalidFilesError, allow_duplicate_json_keys, ju
 from adlens.sources.records import RecordType
 
 PIECE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 18  # bytes of a piece looked at together
 _BOM = b"\xef\xbb\xbf"
 _CHANGE = "struct<deeper:bigint,lowest:bigint,commas:bigint>"
 _PIECES = f"start bigint, piece int, bytes bigint, quotes bigint, outside {_CHANGE}, inside {_CHANGE}, data binary"
 
 
-def structure(data: bytes, inside: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of a piece as numbers, which of them are outside strings, and the depth behind each.
+def structure(data: bytes, inside: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The structure of a piece, a slice at a time, as the arrays are many times larger than the text.
 
-    ``inside`` tells whether the piece starts inside a string. Depth is
-    counted from the start of the piece.
+    For each slice: where it starts, its bytes as numbers, which of them are
+    outside strings, and the depth behind each. ``inside`` tells whether the
+    piece starts inside a string. Depth is counted from the start of the piece.
     """
-    codes = np.frombuffer(data, np.uint8)
-    quotes = codes == ord('"')
-    slashes = codes == ord("\\")
-    if slashes.any():
-        # a quote behind an odd number of backslashes is part of the string
-        places = np.arange(len(codes))
-        last_other = np.maximum.accumulate(np.where(slashes, -1, places))
-        at = np.flatnonzero(quotes[1:]) + 1
-        quotes[at[(at - 1 - last_other[at - 1]) % 2 == 1]] = False
-    outside = (np.cumsum(quotes) + inside) % 2 == 0
-    outside &= ~quotes
-    opens, closes = (codes == ord("[")) | (codes == ord("{")), (codes == ord("]")) | (codes == ord("}"))
-    return codes, outside, np.cumsum(np.where(outside, opens.astype(np.int64) - closes, 0))
+    start, level = 0, 0
+    while start < len(data):
+        end = min(start + SLICE_BYTES, len(data))
+        while end < len(data) and data[end - 1] == ord("\\"):
+            end += 1  # backslashes stay with what they escape
+        codes = np.frombuffer(data, np.uint8, end - start, start)
+        quotes = codes == ord('"')
+        slashes = codes == ord("\\")
+        if slashes.any():
+            # a quote behind an odd number of backslashes is part of the string
+            places = np.arange(len(codes))
+            last_other = np.maximum.accumulate(np.where(slashes, -1, places))
+            at = np.flatnonzero(quotes[1:]) + 1
+            quotes[at[(at - 1 - last_other[at - 1]) % 2 == 1]] = False
+        outside = (np.cumsum(quotes) + inside) % 2 == 0
+        outside &= ~quotes
+        opens, closes = (codes == ord("[")) | (codes == ord("{")), (codes == ord("]")) | (codes == ord("}"))
+        depth = np.cumsum(np.where(outside, opens.astype(np.int64) - closes, 0)) + level
+        yield start, codes, outside, depth
+        start, level, inside = end, int(depth[-1]), bool((np.count_nonzero(quotes) + inside) % 2)
 
 
 def _change(data: bytes, inside: bool) -> dict[str, int | None]:
-    codes, outside, depth = structure(data, inside)
-    at_commas = depth[outside & (codes == ord(","))]
-    lowest = int(at_commas.min()) if len(at_commas) else None
-    return {"deeper": int(depth[-1]) if len(depth) else 0, "lowest": lowest, "commas": int((at_commas == lowest).sum())}
+    deeper, lowest, commas = 0, None, 0
+    for _, codes, outside, depth in structure(data, inside):
+        at_commas = depth[outside & (codes == ord(","))]
+        deeper = int(depth[-1])
+        if len(at_commas):
+            low = int(at_commas.min())
+            if lowest is None or low < lowest:
+                lowest, commas = low, 0
+            commas += int((at_commas == lowest).sum())
+    return {"deeper": deeper, "lowest": lowest, "commas": commas}
 
 
 def _quotes(data: bytes) -> int:
@@ -113,21 +128,27 @@ def _starting_states(pieces: DataFrame) -> DataFrame:
 def _split(pieces: DataFrame) -> DataFrame:
     """(number, start, piece, text, whole) for the parts of the array: 0 is what stands before it, 1 the first element."""
 
+    def found(row: dict, first: int, texts: list[bytes], whole: list[bool]) -> pa.RecordBatch:
+        return pa.record_batch(
+            [pa.array(np.arange(first, first + len(texts))), pa.array([row["start"]] * len(texts)), pa.array([row["piece"]] * len(texts), pa.int32()), pa.array(texts, pa.binary()), pa.array(whole)],
+            ["number", "start", "piece", "text", "whole"],
+        )
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                codes, outside, depth = structure(row["data"], row["quoted"])
-                depth += row["depth"]
-                ends = outside & (((codes == ord(",")) & (depth == 1)) | ((codes == ord("[")) & (depth == 1)) | ((codes == ord("]")) & (depth == 0)))
-                cuts = [-1, *np.flatnonzero(ends).tolist(), len(codes)]
-                texts = [row["data"][a + 1 : b] for a, b in zip(cuts, cuts[1:])]
-                first = row["before"] + (row["start"] > 0 or row["piece"] > 0)
-                whole = np.ones(len(texts), bool)
-                whole[[0, -1]] = False
-                yield pa.record_batch(
-                    [pa.array(np.arange(first, first + len(texts))), pa.array([row["start"]] * len(texts)), pa.array([row["piece"]] * len(texts), pa.int32()), pa.array(texts, pa.binary()), pa.array(whole)],
-                    ["number", "start", "piece", "text", "whole"],
-                )
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                data, done, number = row["data"], 0, row["before"] + (row["start"] > 0 or row["piece"] > 0)
+                whole = False  # what stands before the first cut began in an earlier piece
+                for offset, codes, outside, depth in structure(data, row["quoted"]):
+                    depth = depth + row["depth"]
+                    ends = outside & (((codes == ord(",")) & (depth == 1)) | ((codes == ord("[")) & (depth == 1)) | ((codes == ord("]")) & (depth == 0)))
+                    cuts = (np.flatnonzero(ends) + offset).tolist()
+                    if cuts:
+                        texts = [data[a:b] for a, b in zip([done, *[cut + 1 for cut in cuts]], cuts)]
+                        yield found(row, number, texts, [whole] + [True] * (len(texts) - 1))
+                        done, number, whole = cuts[-1] + 1, number + len(cuts), True
+                yield found(row, number, [data[done:]], [False])
 
     return pieces.mapInArrow(split, "number bigint, start bigint, piece int, text binary, whole boolean")
 

@@ -1,10 +1,11 @@
 """One large array, cut into ranges and pieces at awkward places, against the standard json module."""
 
 import random
+import tracemalloc
 
 import pytest
 
-from adlens.sources import feed
+from adlens.sources import feed, large_array
 from adlens.sources.large_array import load_large_array
 from adlens.sources.records import CLICK, IMPRESSION
 from tests import brute_feed
@@ -60,3 +61,16 @@ def test_broken_arrays_fail(spark, tmp_path, text):
     (tmp_path / "broken.json").write_text(text)
     with pytest.raises(feed.InvalidFilesError):
         load_large_array(spark, str(tmp_path / "broken.json"), feed.IMPRESSIONS, IMPRESSION)
+
+
+def test_memory_does_not_grow_with_the_piece(monkeypatch):
+    # made-up text whose strings hold escaped quotes and brackets
+    data = b'{"id":"a\\\\\\"]","app_id":[1,2]},' * 100_000
+    tracemalloc.start()
+    change = large_array._change(data, False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert change == {"deeper": 0, "lowest": 0, "commas": 100_000} and peak < 20 << 20
+    for size in (1, 2, 3, 7):
+        monkeypatch.setattr(large_array, "SLICE_BYTES", size)
+        assert large_array._change(data[: 31 * 100], False) == {"deeper": 0, "lowest": 0, "commas": 100}
